@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+
+    Beyond the bound the side is returned unmarked, so Spark plans a
+    shuffled join (and AQE may still pick a broadcast from runtime sizes).
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
