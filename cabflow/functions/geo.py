@@ -151,3 +151,33 @@ def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
 def usable(c: Column) -> Column:
     """Not NULL and not NaN."""
     return c.isNotNull() & ~F.isnan(c)
+
+
+def geohash_sql(lat: str, lon: str, precision: int = 7, single_precision: bool = False) -> str:
+    """The same geohash as ``geohash`` written as a plain SQL expression (for reference queries).
+
+    Bits are interleaved one at a time rather than by bit spreading, so the
+    two formulations check each other.
+    """
+    if single_precision:
+        lat = f"CAST(CAST({lat} AS FLOAT) AS DOUBLE)"
+        lon = f"CAST(CAST({lon} AS FLOAT) AS DOUBLE)"
+    total = 5 * precision
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+
+    def index(v: str, low: float, high: float, bits: int) -> str:
+        clamped = f"LEAST(GREATEST({v}, {low}), {high})"
+        return (f"LEAST(CAST(FLOOR(({clamped} - ({low})) / {high - low} * {float(1 << bits)}) AS BIGINT), "
+                f"{(1 << bits) - 1})")
+
+    x = index(lon, -180.0, 180.0, lon_bits)
+    y = index(lat, -90.0, 90.0, lat_bits)
+    lon_shift, lat_shift = (0, 1) if total % 2 else (1, 0)
+    terms = [f"(((x >> {i}) & 1) << {2 * i + lon_shift})" for i in range(lon_bits)]
+    terms += [f"(((y >> {i}) & 1) << {2 * i + lat_shift})" for i in range(lat_bits)]
+    code = " | ".join(terms)
+    chars = " || ".join(
+        f"substr('{GEOHASH_ALPHABET}', CAST(((h >> {5 * (precision - 1 - k)}) & 31) + 1 AS INTEGER), 1)"
+        for k in range(precision))
+    return (f"(SELECT {chars} FROM (SELECT {code} AS h FROM (SELECT CAST({x} AS BIGINT) AS x, "
+            f"CAST({y} AS BIGINT) AS y)))")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.geo import geohash_sql
 from cabflow.functions.messages import VALIDITY_RULES, decode_payments, has_all
 from cabflow.operators import drivers as ops
 from cabflow.session import prepare, run_dir
@@ -270,3 +271,90 @@ def start_socket_event_counts(spark: SparkSession, host: str, port: int, out: st
     prepare(spark)
     return sinks.run(event_counts(socket_lines(spark, host, port)), sinks.snapshot_sink(f"{out}/result"),
                      f"{out}/checkpoint", mode="complete", processing_time=every)
+
+
+def _json_field(v: str, field: str, kinds: tuple[str, ...], cast: str) -> str:
+    allowed = ", ".join(f"'{k}'" for k in kinds)
+    return f"CASE WHEN json_type({v}, '$.{field}') IN ({allowed}) THEN CAST(json_extract({v}, '$.{field}') AS {cast}) END"
+
+
+_INT = ("BIGINT", "UBIGINT")
+_NUM = ("BIGINT", "UBIGINT", "DOUBLE")
+
+PAYMENT_EVENT_DECODE_SQL = f"""
+WITH j AS (
+  SELECT "offset", "partition", CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM payment_events
+)
+SELECT "offset", "partition",
+       {_json_field("v", "id", _INT, "BIGINT")} AS id,
+       make_timestamp({_json_field("v", "event_date", _INT, "BIGINT")} * 1000) AS event_time,
+       {_json_field("v", "tour_value", _NUM, "DOUBLE")} AS tour_value,
+       {_json_field("v", "id_driver", _INT, "BIGINT")} AS id_driver,
+       {_json_field("v", "id_passenger", _INT, "BIGINT")} AS id_passenger,
+       CASE WHEN json_type(v, '$.location') = 'ARRAY'
+             AND list_bool_and([json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+                                FOR x IN json_extract(v, '$.location[*]')])
+            THEN CAST(json_extract(v, '$.location') AS DOUBLE[]) END AS location
+FROM j
+"""
+
+_COMPLETE = ("id IS NOT NULL AND event_time IS NOT NULL AND tour_value IS NOT NULL "
+             "AND id_driver IS NOT NULL AND id_passenger IS NOT NULL")
+
+PAYMENT_EVENT_VALIDATE_SQL = f"""
+SELECT "offset", id IS NOT NULL AS has_id, event_time IS NOT NULL AS has_event_date, ({_COMPLETE}) AS complete
+FROM ({PAYMENT_EVENT_DECODE_SQL})
+"""
+
+DRIVER_TRIP_COUNTS_SQL = f"""
+SELECT id_driver, COUNT(*) AS trip_count FROM ({PAYMENT_EVENT_DECODE_SQL}) WHERE {_COMPLETE} GROUP BY 1
+"""
+
+EVENT_DRIVER_COUNTS_SQL = f"""
+SELECT id, id_driver, COUNT(*) AS event_count FROM ({PAYMENT_EVENT_DECODE_SQL}) GROUP BY 1, 2
+"""
+
+DRIVER_EVENT_COUNTS_UNFILTERED_SQL = f"""
+SELECT id_driver, COUNT(*) AS event_count FROM ({PAYMENT_EVENT_DECODE_SQL}) GROUP BY 1
+"""
+
+
+def _windows_sql(minutes: int) -> str:
+    width = minutes * 60_000_000
+    return f"""
+SELECT *, make_timestamp(epoch_us(event_time) // {width} * {width}) AS window_start,
+       make_timestamp(epoch_us(event_time) // {width} * {width} + {width}) AS window_end
+FROM ({PAYMENT_EVENT_DECODE_SQL}) WHERE {_COMPLETE}
+"""
+
+
+DRIVER_WINDOW_COUNTS_SQL = f"""
+SELECT id_driver, window_start, window_end, COUNT(*) AS trip_count FROM ({_windows_sql(3)}) GROUP BY 1, 2, 3
+"""
+
+ORDERS_BY_WINDOW_SQL = f"""
+SELECT window_start, window_end, COUNT(*) AS orders FROM ({_windows_sql(3)}) GROUP BY 1, 2
+"""
+
+LATEST_TOP_DRIVER_SQL = f"""
+SELECT window_start, window_end, id_driver, trip_count FROM ({DRIVER_WINDOW_COUNTS_SQL})
+ORDER BY window_start DESC, trip_count DESC, id_driver LIMIT 1
+"""
+
+DRIVER_EARNINGS_PER_MINUTE_SQL = f"""
+SELECT id_driver, window_start, window_end, SUM(tour_value) AS tour_total, COUNT(*) AS tours
+FROM ({_windows_sql(1)}) GROUP BY 1, 2, 3
+"""
+
+TOP_DRIVERS_BY_AREA_SQL = f"""
+SELECT area, CAST(rank AS INTEGER) AS rank, id_driver, orders FROM (
+  SELECT area, id_driver, orders, row_number() OVER (PARTITION BY area ORDER BY orders DESC, id_driver) AS rank
+  FROM (SELECT {geohash_sql("location[2]", "location[1]", 7)} AS area, id_driver, COUNT(*) AS orders
+        FROM ({PAYMENT_EVENT_DECODE_SQL})
+        WHERE {_COMPLETE} AND len(location) = 2 AND location[1] IS NOT NULL AND location[2] IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+PAYMENT_TOPIC_REPLAY_SQL = 'SELECT "partition", "offset", publish_time, value FROM payment_events'

@@ -95,3 +95,55 @@ def arrival_upsert(spark: SparkSession, root: str, out: str | None = None,
     docs = as_index_documents(_arrival_stream(spark, root, max_files_per_trigger))
     sinks.run_to_end(docs, sink, f"{base}/checkpoint", mode="update")
     return sinks.read_upserted(spark, f"{base}/index").select("doc_id", "location", "time", "cnt")
+
+
+RIDE_PARSE_SQL = r"""
+SELECT source, line, f,
+       TRY_CAST(f[1] AS BIGINT) AS ride_id,
+       COALESCE(try_strptime(f[2], '%Y-%m-%d %H:%M:%S.%g'), try_strptime(f[2], '%Y-%m-%d %H:%M:%S')) AS event_time,
+       f[3] = 'START' AS is_start,
+       CASE WHEN f[4] = '' THEN 0.0 ELSE TRY_CAST(f[4] AS DOUBLE) END AS longitude,
+       CASE WHEN f[5] = '' THEN 0.0 ELSE TRY_CAST(f[5] AS DOUBLE) END AS latitude,
+       TRY_CAST(f[6] AS SMALLINT) AS passenger_cnt,
+       CASE WHEN f[7] = '' THEN CAST(0.0 AS FLOAT) ELSE TRY_CAST(f[7] AS FLOAT) END AS travel_distance,
+       CASE WHEN regexp_matches(line, '^\s*$') THEN 'blank'
+            WHEN len(f) <> 7 THEN 'field_count' END AS early_reason
+FROM (SELECT source, line, string_split(line, ',') AS f FROM ride_event_lines)
+"""
+
+RIDE_REASON_SQL = f"""
+SELECT *, COALESCE(early_reason,
+                   CASE WHEN ride_id IS NULL OR event_time IS NULL OR longitude IS NULL OR latitude IS NULL
+                          OR passenger_cnt IS NULL OR travel_distance IS NULL THEN 'bad_value' END) AS reason
+FROM ({RIDE_PARSE_SQL})
+"""
+
+RIDE_EVENT_LOAD_SQL = f"""
+SELECT ride_id, event_time, is_start, longitude, latitude, passenger_cnt, travel_distance
+FROM ({RIDE_REASON_SQL}) WHERE reason IS NULL
+"""
+
+RIDE_EVENT_REJECTS_SQL = f"SELECT source, line, reason FROM ({RIDE_REASON_SQL}) WHERE reason IS NOT NULL"
+
+_GRID_SQL = f"""
+SELECT *, FLOOR((74.05 - abs(longitude)) / 0.0014) AS gx, FLOOR((41.0 - latitude) / 0.00125) AS gy
+FROM ({RIDE_EVENT_LOAD_SQL})
+"""
+
+RIDE_GRID_CELLS_SQL = f"""
+SELECT ride_id, event_time, is_start,
+       longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0 AS in_city,
+       CAST(gx + 250 * gy AS INTEGER) AS cell,
+       CAST(CAST(-(74.05 - gx * 0.0014 - 0.0007) AS FLOAT) AS DOUBLE) AS centre_lon,
+       CAST(CAST(41.0 - gy * 0.00125 - 0.000625 AS FLOAT) AS DOUBLE) AS centre_lat
+FROM ({_GRID_SQL})
+"""
+
+ARRIVAL_TOTALS_SQL = f"""
+SELECT CAST(gx + 250 * gy AS INTEGER) AS cell, MAX(event_time) AS latest_time, SUM(passenger_cnt) AS passengers,
+       CAST(CAST(-(74.05 - gx * 0.0014 - 0.0007) AS FLOAT) AS DOUBLE) AS centre_lon,
+       CAST(CAST(41.0 - gy * 0.00125 - 0.000625 AS FLOAT) AS DOUBLE) AS centre_lat
+FROM ({_GRID_SQL})
+WHERE NOT is_start AND longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0
+GROUP BY gx, gy
+"""
