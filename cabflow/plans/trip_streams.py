@@ -18,6 +18,9 @@ from cabflow.streaming.index import bulk_index_sink, read_bulk_documents
 OLD_YELLOW = r"yellow_tripdata_20(09|1[0-4])-\d{2}\.csv$"
 YELLOW_2017 = r"yellow_tripdata_2017-\d{2}\.csv$"
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# CSV settings of the watched view files: header, plain times, and text kept with its spaces.
+CSV_OPTIONS = {"header": True, "timestampFormat": CSV_TIME_FORMAT, "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
 
 
 def geohash_trips(lines: DataFrame, precision: int = 7) -> DataFrame:
@@ -68,9 +71,9 @@ def trip_view_stream_index(spark: SparkSession, root: str, out: str | None = Non
     base = out or run_dir(spark, "trip_view_stream_index")
     stage = trip_files.canonical_trips(classified_lines(spark, root))
     view = wops.unified_view(_enriched(spark, root, "green", stage), _enriched(spark, root, "yellow", stage))
-    (view.select(*VIEW_SCHEMA.fieldNames()).write.mode("overwrite").option("header", True)
-     .option("timestampFormat", CSV_TIME_FORMAT).partitionBy("pickup_year").csv(f"{base}/watched"))
-    stream = (spark.readStream.schema(VIEW_SCHEMA).option("header", True).option("timestampFormat", CSV_TIME_FORMAT)
+    (view.select(*VIEW_SCHEMA.fieldNames()).repartition("pickup_year", "pickup_month")
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}/watched"))
+    stream = (spark.readStream.schema(VIEW_SCHEMA).options(**CSV_OPTIONS)
               .option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", True)
               .option("pathGlobFilter", "*.csv").csv(f"{base}/watched"))
     sinks.run_to_end(stream, bulk_index_sink(f"{base}/index", index), f"{base}/checkpoint")
