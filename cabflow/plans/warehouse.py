@@ -37,16 +37,16 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_stage(classified: DataFrame, stage: str, quarantine: str | None = None) -> None:
-    """Write accepted trips per fleet, partitioned by trip year and month, replacing only the partitions written.
+    """Write accepted trips partitioned by fleet, trip year and month, replacing only the partitions written.
 
-    Rejected lines go to ``quarantine`` with path, line number and reason.
-    Input splits of one monthly file hold that month's rows, so each task
-    writes to few partitions and no shuffle is needed.
+    One folder per fleet (``taxi_type=<fleet>``) holds ``trip_year`` and
+    ``trip_month`` partitions. Input splits of one monthly file hold that
+    month's rows, so each task writes to few partitions and no shuffle is
+    needed. Rejected lines go to ``quarantine`` with path, line number and
+    reason.
     """
-    trips = trip_files.canonical_trips(classified)
-    for fleet in FLEETS:
-        (trips.where(F.col("taxi_type") == F.lit(fleet)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*STAGE_PARTITIONS).parquet(f"{stage}/{fleet}"))
+    (trip_files.canonical_trips(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("taxi_type", *STAGE_PARTITIONS).parquet(stage))
     if quarantine:
         trip_files.rejected_lines(classified).write.mode("overwrite").parquet(quarantine)
 
@@ -60,19 +60,11 @@ STAGE_SCHEMA = T.StructType(
     + [T.StructField("trip_year", T.StringType()), T.StructField("trip_month", T.StringType())])
 
 
-def read_stage(spark: SparkSession, stage: str, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
-    """The written stage of the given fleets, with partition columns typed as text ("01" stays "01")."""
-    parts = []
-    for fleet in fleets:
-        path = f"{stage}/{fleet}"
-        if fs.exists(spark, path):
-            parts.append(spark.read.schema(STAGE_SCHEMA).parquet(path).select(*STAGE_SCHEMA.fieldNames()))
-    if not parts:
+def read_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """The written stage, with partition columns typed as text ("01" stays "01")."""
+    if not fs.exists(spark, stage):
         return spark.createDataFrame([], STAGE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.schema(STAGE_SCHEMA).parquet(stage).select(*STAGE_SCHEMA.fieldNames())
 
 
 def trip_file_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -192,13 +184,22 @@ def external_trip_tables(spark: SparkSession, root: str, stage: str | None = Non
         stage = f"{base}/stage"
         write_stage(classified_lines(spark, root), stage)
     prefix = prefix or f"stage_{base.rsplit('/', 1)[-1]}"
-    data_schema = T.StructType([f for f in STAGE_SCHEMA.fields if f.name not in STAGE_PARTITIONS]
+    data_schema = T.StructType([f for f in STAGE_SCHEMA.fields if f.name not in ("taxi_type",) + STAGE_PARTITIONS]
                                + [f for f in STAGE_SCHEMA.fields if f.name in STAGE_PARTITIONS])
     counts = []
     for fleet in FLEETS:
-        t = catalog.register_external(spark, f"{prefix}_{fleet}", f"{stage}/{fleet}", data_schema, STAGE_PARTITIONS)
-        counts.append(t.groupBy("taxi_type", "trip_year", "trip_month").agg(F.count(F.lit(1)).alias("trips")))
-    return counts[0].unionByName(counts[1])
+        path = f"{stage}/taxi_type={fleet}"
+        if not fs.exists(spark, path):
+            continue
+        t = catalog.register_external(spark, f"{prefix}_{fleet}", path, data_schema, STAGE_PARTITIONS)
+        counts.append(t.groupBy("trip_year", "trip_month").agg(F.count(F.lit(1)).alias("trips"))
+                      .select(F.lit(fleet).alias("taxi_type"), "trip_year", "trip_month", "trips"))
+    if not counts:
+        return spark.createDataFrame([], "taxi_type string, trip_year string, trip_month string, trips bigint")
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 # ---- incremental load ----------------------------------------------------------------------------------------
@@ -213,27 +214,21 @@ def merge_into_stage(spark: SparkSession, new_lines: DataFrame, stage: str, scra
     dynamic partition overwrite, so the stage is never read and
     overwritten by the same job.
     """
-    new = trip_files.canonical_trips(trip_files.classify_lines(new_lines)).persist()
-    try:
-        for fleet in FLEETS:
-            incoming = new.where(F.col("taxi_type") == F.lit(fleet))
-            target = f"{stage}/{fleet}"
-            if fs.exists(spark, target):
-                touched = incoming.select(*STAGE_PARTITIONS).distinct()
-                current = spark.read.schema(STAGE_SCHEMA).parquet(target).select(*STAGE_SCHEMA.fieldNames())
-                current = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in STAGE_PARTITIONS],
-                                       "left_semi")
-                kept = current.join(incoming.select("path", "line_no"), ["path", "line_no"], "left_anti")
-                merged = kept.unionByName(incoming)
-            else:
-                merged = incoming
-            tmp = f"{scratch}/{fleet}"
-            merged.write.mode("overwrite").partitionBy(*STAGE_PARTITIONS).parquet(tmp)
-            (spark.read.schema(STAGE_SCHEMA).parquet(tmp).select(*STAGE_SCHEMA.fieldNames())
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*STAGE_PARTITIONS).parquet(target))
-    finally:
-        new.unpersist()
+    keys = ["taxi_type", *STAGE_PARTITIONS]
+    incoming = trip_files.canonical_trips(trip_files.classify_lines(new_lines))
+    incoming.write.mode("overwrite").parquet(f"{scratch}/incoming")
+    incoming = spark.read.schema(STAGE_SCHEMA).parquet(f"{scratch}/incoming")
+    if fs.exists(spark, stage):
+        touched = incoming.select(*keys).distinct()
+        current = read_stage(spark, stage)
+        current = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in keys], "left_semi")
+        kept = current.join(incoming.select("path", "line_no"), ["path", "line_no"], "left_anti")
+        merged = kept.unionByName(incoming)
+    else:
+        merged = incoming
+    merged.write.mode("overwrite").partitionBy(*keys).parquet(f"{scratch}/merged")
+    (read_stage(spark, f"{scratch}/merged").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(stage))
 
 
 def stage_counts(stage_df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import bounded_broadcast
+from cabflow.operators.partitioning import spread
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FILE_NAME_PATTERN = r"(green|yellow)_tripdata_(\d{4})-(\d{2})\.csv$"
@@ -120,30 +121,32 @@ def strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r$", "")
 
 
+PERIOD_COLUMNS = ["fleet", "file_year", "file_month", "layout_id"]
+
+
 def with_file_period(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
     """Add fleet, file year and month and the layout id taken from the file name.
 
     With ``strict`` a file whose fleet and month match no layout stops the
-    job with an error naming the path.
+    job with an error naming the path. The steps are separate projections,
+    so each name part is extracted once.
     """
     name = F.col("path")
-    fleet = F.regexp_extract(name, FILE_NAME_PATTERN, 1)
-    year = F.regexp_extract(name, FILE_NAME_PATTERN, 2)
-    month = F.regexp_extract(name, FILE_NAME_PATTERN, 3)
-    ym = F.when(year != F.lit(""), year.cast("int") * 100 + month.cast("int"))
+    df = lines.withColumns({f"_p{i}": F.regexp_extract(name, FILE_NAME_PATTERN, i) for i in (1, 2, 3)})
+    df = df.withColumns({
+        "fleet": F.when(F.col("_p1") != F.lit(""), F.col("_p1")),
+        "file_year": F.when(F.col("_p2") != F.lit(""), F.col("_p2").cast("int")),
+        "file_month": F.when(F.col("_p3") != F.lit(""), F.col("_p3").cast("int")),
+    }).drop("_p1", "_p2", "_p3")
+    df = df.withColumn("_ym", F.col("file_year") * 100 + F.col("file_month"))
     layout_id = F.lit(None).cast("int")
     for i in reversed(range(len(layouts))):
         lo = layouts[i]
-        layout_id = F.when((fleet == F.lit(lo.fleet)) & ym.between(lo.first, lo.last), F.lit(i)).otherwise(layout_id)
+        hit = (F.col("fleet") == F.lit(lo.fleet)) & F.col("_ym").between(lo.first, lo.last)
+        layout_id = F.when(hit, F.lit(i)).otherwise(layout_id)
     if strict:
-        layout_id = F.when(layout_id.isNull(), F.raise_error(F.concat(F.lit("unknown trip file period: "), name))) \
-            .otherwise(layout_id)
-    return lines.withColumns({
-        "fleet": F.when(fleet != F.lit(""), fleet),
-        "file_year": F.when(year != F.lit(""), year.cast("int")),
-        "file_month": F.when(month != F.lit(""), month.cast("int")),
-        "layout_id": layout_id.cast("int"),
-    })
+        layout_id = F.coalesce(layout_id, F.raise_error(F.concat(F.lit("unknown trip file period: "), name)))
+    return df.withColumn("layout_id", layout_id.cast("int")).drop("_ym")
 
 
 def _typed(raw: Column, typ: str) -> Column:
@@ -159,26 +162,19 @@ def _per_layout(values: list[Column], layout_id: Column) -> Column:
     return F.element_at(F.array(*values), layout_id + 1)
 
 
-def _failed(raw: Column, typ: str) -> Column:
-    return (raw != F.lit("")) & _typed(raw, typ).isNull()
-
-
-def _fails_as(raw: Column, typ: str):
-    return lambda k: _failed(F.get(raw, k), typ)
-
-
 def parse_fields(df: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, text: str = "text") -> DataFrame:
     """Type every canonical column of ``text`` under the row's layout and add a ``reason``.
 
     ``reason`` is ``field_count`` when the number of fields differs from the
     layout, ``bad_value`` when a non-empty field fails its type, else NULL.
     Empty fields are NULL; columns a layout lacks take ``ABSENT_DEFAULTS``.
-
-    Each layout is a literal array of field positions (-1 when absent). One
-    ``transform`` gathers the raw text of all canonical columns into an
-    array, and one ``exists`` per type checks them, so the expression size
-    does not grow with the number of layouts or columns.
     Existing columns of the typed names are replaced.
+
+    Each layout is a literal array of field positions (-1 when absent); one
+    ``transform`` gathers the raw text of all canonical columns. The typed
+    row is produced by a one-row generator, which evaluates each conversion
+    once and keeps later filters from being rewritten in terms of the whole
+    typing expression.
     """
     lid = F.col("layout_id")
     names = [c for c, _ in CANONICAL]
@@ -193,40 +189,46 @@ def parse_fields(df: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, text: str
                             lambda p, i: F.when(p >= 0, F.get(fields, p)).otherwise(F.element_at(defaults, i + 1))),
     })
     raw = F.col("_raw")
-    bad = F.lit(False)
-    for typ in sorted({t for _, t in CANONICAL} - {"string"}):
-        idx = [k for k, (_, t) in enumerate(CANONICAL) if t == typ]
-        bad = bad | F.exists(F.array(*[F.lit(k) for k in idx]), _fails_as(raw, typ))
     typed = {name: F.when(F.get(raw, F.lit(k)) != F.lit(""), _typed(F.get(raw, F.lit(k)), typ)).cast(typ)
              for k, (name, typ) in enumerate(CANONICAL)}
+    keep = [c for c in df.columns if c not in typed]
+    df = df.select(*keep, F.inline(F.array(F.struct(*[v.alias(k) for k, v in typed.items()]))))
+    bad = F.lit(False)
+    for k, (name, typ) in enumerate(CANONICAL):
+        if typ != "string":
+            bad = bad | ((F.get(raw, F.lit(k)) != F.lit("")) & F.col(name).isNull())
     reason = (F.when(F.col("_nfields") != F.col("expected_fields"), F.lit("field_count"))
               .when(bad, F.lit("bad_value")))
-    # A one-row generator evaluates the typed row once and stops later filters from
-    # being rewritten in terms of the whole typing expression.
-    row = F.struct(*[v.alias(k) for k, v in typed.items()], reason.alias("reason"))
-    keep = [c for c in df.columns if c not in ("_raw", "_nfields")]
-    return df.select(*keep, F.inline(F.array(row)))
+    return df.withColumn("reason", reason).drop("_raw", "_nfields")
+
 
+def file_table(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
+    """One row per file: its header (line 1 without a trailing CR, NULL if absent), period and layout.
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The first line of every file, without its trailing carriage return; one small row per file."""
-    return lines.where(F.col("line_no") == 1).select("path", strip_cr(F.col("line")).alias("header")).distinct()
+    File-name parsing runs once per file instead of once per line. Listing
+    the paths reads only the path column, and the header lookup's filter on
+    ``line_no`` reaches the Parquet scan.
+    """
+    paths = lines.select("path").distinct()
+    first = (lines.where(F.col("line_no") == 1).select("path", strip_cr(F.col("line")).alias("header"))
+             .dropDuplicates(["path"]))
+    return with_file_period(paths.join(first, "path", "left"), layouts, strict)
 
 
 def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
     """Tag each line as ``header``, ``blank`` or ``data`` and type the data lines.
 
-    The header of each file is joined back by path; the header table has one
-    row per file and is broadcast only after its size is checked.
+    The per-file table is broadcast after its size is checked (it has one
+    row per file) and joined back by path. A file's lines stay in one task
+    when a small input is spread, so a partitioned write of the result
+    opens few files per task.
     """
-    headers = bounded_broadcast(file_headers(lines), max_rows=500_000)
-    t = lines.withColumn("text", strip_cr(F.col("line")))
-    t = t.join(headers, "path", "left")
+    files = bounded_broadcast(file_table(lines, layouts, strict), max_rows=500_000)
+    t = spread(lines, "path").withColumn("text", strip_cr(F.col("line"))).join(files, "path", "left")
     kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), F.lit("header"))
             .when(F.col("text").rlike(r"^\s*$"), F.lit("blank"))
             .otherwise(F.lit("data")))
-    t = with_file_period(t.withColumn("kind", kind), layouts, strict)
-    parsed = parse_fields(t, layouts)
+    parsed = parse_fields(t.withColumn("kind", kind), layouts)
     return parsed.withColumn("reason", F.when(F.col("kind") == F.lit("data"), F.col("reason")))
 
 
