@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import bounded_broadcast
 
 FLEETS = ("yellow", "green")
 # Default analysis period: pickups strictly after the first and strictly before the second instant.
@@ -32,9 +31,13 @@ def with_minute_rate(trips: DataFrame) -> DataFrame:
 
 
 def attach_zone(rides: DataFrame, zones: DataFrame) -> DataFrame:
-    """Inner join of the pickup location to its zone; rides without a zone drop out."""
+    """Inner join of the pickup location to its zone; rides without a zone drop out.
+
+    The zone lookup is a few kilobytes, so Spark broadcasts it from its own
+    size estimate.
+    """
     z = zones.select(F.col("location_id").try_cast("int").alias("location_id"), "borough", "zone")
-    z = bounded_broadcast(z.where(F.col("location_id").isNotNull()))
+    z = z.where(F.col("location_id").isNotNull())
     return rides.join(z, rides["pickup_location_id"] == z["location_id"], "inner")
 
 

@@ -204,12 +204,25 @@ def external_trip_tables(spark: SparkSession, root: str, stage: str | None = Non
 
 # ---- incremental load ----------------------------------------------------------------------------------------
 
+def _partition_filter(keys: list[str], values: list[tuple]):
+    """A predicate selecting the given partitions; Spark prunes the other folders before reading."""
+    cond = F.lit(False)
+    for vals in values:
+        one = F.lit(True)
+        for k, v in zip(keys, vals):
+            one = one & F.col(k).eqNullSafe(F.lit(v))
+        cond = cond | one
+    return cond
+
+
 def merge_into_stage(spark: SparkSession, new_lines: DataFrame, stage: str, scratch: str) -> None:
     """Merge one batch of raw lines into the stage, rewriting only the partitions it touches.
 
     Rows are identified by (path, line_no): a touched partition keeps its
     rows from other files and takes this batch's rows in place of any
-    earlier copy, so reloading a batch changes nothing. The merged
+    earlier copy, so reloading a batch changes nothing. Only the touched
+    partitions are read: their key values (one row per fleet and month)
+    become a partition filter. The merged
     partitions are written to ``scratch`` first and then swapped in with a
     dynamic partition overwrite, so the stage is never read and
     overwritten by the same job.
@@ -218,10 +231,9 @@ def merge_into_stage(spark: SparkSession, new_lines: DataFrame, stage: str, scra
     incoming = trip_files.canonical_trips(trip_files.classify_lines(new_lines))
     incoming.write.mode("overwrite").parquet(f"{scratch}/incoming")
     incoming = spark.read.schema(STAGE_SCHEMA).parquet(f"{scratch}/incoming")
-    if fs.exists(spark, stage):
-        touched = incoming.select(*keys).distinct()
-        current = read_stage(spark, stage)
-        current = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in keys], "left_semi")
+    touched = [tuple(r) for r in incoming.select(*keys).distinct().collect()]
+    if fs.exists(spark, stage) and touched:
+        current = read_stage(spark, stage).where(_partition_filter(keys, touched))
         kept = current.join(incoming.select("path", "line_no"), ["path", "line_no"], "left_anti")
         merged = kept.unionByName(incoming)
     else:
