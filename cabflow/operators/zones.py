@@ -85,3 +85,20 @@ def write_ride_rates(rates: DataFrame, path: str) -> None:
 def write_sorted_report(report: DataFrame, path: str, order: tuple[str, ...] = ("pickup_hour", "location_id")) -> None:
     """One Parquet file sorted by ``order``, replacing the last. The report is bounded by zones x hours."""
     report.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+
+
+def combine_fleets(**fleets: DataFrame) -> DataFrame:
+    """Union trips of several fleets, tagging each with its fleet name; repeated rows are kept.
+
+    Fleet-specific pickup and drop-off time names (``tpep_``, ``lpep_``
+    prefixes) become ``pickup_datetime`` and ``dropoff_datetime``.
+    """
+    parts = []
+    for fleet, df in fleets.items():
+        renames = {c: c.split("_", 1)[1] for c in df.columns
+                   if c.lower().startswith(("tpep_", "lpep_")) and c.lower().endswith("_datetime")}
+        parts.append(df.withColumnsRenamed(renames).withColumn("taxi_type", F.lit(fleet)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

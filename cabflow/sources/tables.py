@@ -113,3 +113,27 @@ def stream_folder(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] = INPUT_TABLES) -> list[str]:
+    """Expose input tables as temporary views for ad hoc SQL, including CTEs."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
+
+
+def read_csv_inferred(spark: SparkSession, paths: str | list[str], timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+                      error_column: str = "error") -> DataFrame:
+    """Read CSV files with a header, inferring types, checking headers and keeping malformed rows.
+
+    Malformed rows keep their raw text in ``error_column``; the column is
+    added to the inferred schema so that Spark fills it. Prefer an explicit
+    schema for large inputs: inference reads the data once more.
+    """
+    base = (spark.read.option("header", True).option("inferSchema", True).option("enforceSchema", False)
+            .option("timestampFormat", timestamp_format))
+    inferred = base.csv(paths).schema
+    schema = T.StructType(inferred.fields + [T.StructField(error_column, T.StringType())])
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("timestampFormat", timestamp_format).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", error_column).csv(paths))

@@ -319,3 +319,73 @@ def extract_fields(lines: DataFrame, spec: dict[str, tuple[int, str]] = DEFAULT_
         typed[name] = F.when(raw != F.lit(""), _typed(raw, typ)).cast(typ)
     out = lines.select("path", "line_no", *[v.alias(k) for k, v in typed.items()])
     return out.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec]))
+
+
+def read_trip_csv(spark, paths: str | list[str], fleet: str, year: int, month: int) -> tuple[DataFrame, DataFrame]:
+    """Read raw trip CSV files of one fleet and month by position, returning ``(trips, rejects)``.
+
+    The layout is chosen from fleet and month; each file's first line is its
+    header and blank lines are skipped. Rows with the wrong number of fields
+    or a field that fails its type are returned as rejects with their raw
+    text. ``trips`` has the canonical stage columns (``line_no`` is NULL).
+    """
+    from pyspark.sql import types as T
+
+    layout = layout_for(fleet, year, month)
+    schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(layout.field_count)]
+                          + [T.StructField("_corrupt", T.StringType())])
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt").option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(paths))
+    raw = raw.withColumn("path", F.col("_metadata.file_path"))
+    cols, bad = {}, F.lit(False)
+    for name, typ in CANONICAL:
+        if name in layout.fields:
+            r = strip_cr(F.col(f"_f{layout.fields.index(name)}"))
+            v = F.when(r != F.lit(""), _typed(r, typ)).cast(typ)
+            bad = bad | ((r != F.lit("")) & v.isNull())
+        else:
+            default = ABSENT_DEFAULTS.get(name)
+            v = F.lit(default).cast(typ) if default is not None else F.lit(None).cast(typ)
+        cols[name] = v
+    reason = F.when(F.col("_corrupt").isNotNull(), F.lit("field_count")).when(bad, F.lit("bad_value"))
+    typed = raw.select("path", "_corrupt", *[v.alias(k) for k, v in cols.items()], reason.alias("reason"))
+    trips = with_partition_keys(typed.where(F.col("reason").isNull()).withColumns(
+        {"taxi_type": F.lit(fleet), "line_no": F.lit(None).cast("int")})).select(*STAGE_COLUMNS)
+    rejects = typed.where(F.col("reason").isNotNull()).select("path", F.col("_corrupt").alias("line"), "reason")
+    return trips, rejects
+
+
+def backfill_trips(spark, root: str, fleet: str, start: tuple[int, int], end: tuple[int, int],
+                   on_missing: str = "error") -> DataFrame:
+    """Accepted trips of every ``<fleet>_tripdata_YYYY-MM.csv`` under ``root`` in an inclusive month range.
+
+    Months sharing a layout are read in one multi-path scan. A missing month
+    raises with ``on_missing="error"`` and is skipped with ``"skip"``.
+    """
+    from cabflow import fs
+
+    groups: dict[Layout, list[str]] = {}
+    y, m = start
+    while (y, m) <= end:
+        path = f"{root}/{fleet}_tripdata_{y:04d}-{m:02d}.csv"
+        if fs.exists(spark, path):
+            groups.setdefault(layout_for(fleet, y, m), []).append(path)
+        elif on_missing == "error":
+            raise FileNotFoundError(path)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    parts = []
+    for layout, paths in groups.items():
+        first = int(layout.first)
+        parts.append(read_trip_csv(spark, paths, fleet, first // 100, first % 100)[0])
+    if not parts:
+        raise FileNotFoundError(f"no {fleet} trip files under {root}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_text_trips(lines: DataFrame) -> DataFrame:
+    """Typed trips from raw lines whose file names carry fleet and month, headers and blanks dropped."""
+    return typed_data_lines(lines)
