@@ -32,11 +32,8 @@ _SPREAD_STEPS = (
 )
 
 
-def _spread_bits(v: Column) -> Column:
-    """Move bit i of a non-negative value below 2^32 to bit 2i."""
-    for shift, mask in _SPREAD_STEPS:
-        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
-    return v
+def _spread_step(v: Column, shift: int, mask: int) -> Column:
+    return v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
 
 
 def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
@@ -45,29 +42,33 @@ def _cell_index(value: Column, low: float, high: float, bits: int) -> Column:
     return F.least(idx, F.lit((1 << bits) - 1)).cast("long")
 
 
-def geohash(lat: Column, lon: Column, precision: int = 7, single_precision: bool = False) -> Column:
-    """Standard base-32 geohash of (lat, lon), computed without a UDF.
+def with_geohash(df, lat: str, lon: str, out: str, precision: int = 7, single_precision: bool = False):
+    """Add ``out``, the standard base-32 geohash of (lat, lon), computed without a UDF.
 
     Bits alternate starting with longitude, so longitude holds the extra bit
-    at odd precisions. Out-of-range values are clamped to the valid range.
-    ``single_precision`` rounds both inputs to float32 first.
+    at odd precisions; out-of-range values are clamped to the valid range.
+    ``single_precision`` rounds both inputs to float32 first. The cell
+    indexes are interleaved by bit spreading, one projection per step, so
+    every intermediate value is computed once.
     """
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
+    la, lo = F.col(lat), F.col(lon)
     if single_precision:
-        lat = lat.cast("float").cast("double")
-        lon = lon.cast("float").cast("double")
+        la, lo = la.cast("float").cast("double"), lo.cast("float").cast("double")
     total = 5 * precision
     lon_bits, lat_bits = (total + 1) // 2, total // 2
-    x = _cell_index(lon, -180.0, 180.0, lon_bits)
-    y = _cell_index(lat, -90.0, 90.0, lat_bits)
+    df = df.withColumns({"_gh_x": _cell_index(lo, -180.0, 180.0, lon_bits),
+                         "_gh_y": _cell_index(la, -90.0, 90.0, lat_bits)})
+    for shift, mask in _SPREAD_STEPS:
+        df = df.withColumns({"_gh_x": _spread_step(F.col("_gh_x"), shift, mask),
+                             "_gh_y": _spread_step(F.col("_gh_y"), shift, mask)})
     lon_shift, lat_shift = (0, 1) if total % 2 else (1, 0)
-    code = F.shiftleft(_spread_bits(x), lon_shift).bitwiseOR(F.shiftleft(_spread_bits(y), lat_shift))
-    chars = [
-        F.substr(F.lit(GEOHASH_ALPHABET), F.shiftright(code, 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1, F.lit(1))
-        for k in range(precision)
-    ]
-    return F.concat(*chars)
+    df = df.withColumn("_gh_code", F.shiftleft(F.col("_gh_x"), lon_shift).bitwiseOR(F.shiftleft(F.col("_gh_y"), lat_shift)))
+    code = F.col("_gh_code")
+    chars = [F.substr(F.lit(GEOHASH_ALPHABET), F.shiftright(code, 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1,
+                      F.lit(1)) for k in range(precision)]
+    return df.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")
 
 
 def time_slot(ts: Column) -> Column:
@@ -154,7 +155,7 @@ def usable(c: Column) -> Column:
 
 
 def geohash_sql(lat: str, lon: str, precision: int = 7, single_precision: bool = False) -> str:
-    """The same geohash as ``geohash`` written as a plain SQL expression (for reference queries).
+    """The same geohash as ``with_geohash`` written as a plain SQL expression (for reference queries).
 
     Bits are interleaved one at a time rather than by bit spreading, so the
     two formulations check each other.

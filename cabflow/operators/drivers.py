@@ -65,7 +65,8 @@ def top_drivers_by_area(events: DataFrame, k: int = 3, precision: int = 7) -> Da
     """
     e = complete_events(events).where(
         (F.size("location") == 2) & F.col("location")[0].isNotNull() & F.col("location")[1].isNotNull())
-    e = e.withColumn("area", geo.geohash(F.col("location")[1], F.col("location")[0], precision))
+    e = e.withColumns({"_lat": F.col("location")[1], "_lon": F.col("location")[0]})
+    e = geo.with_geohash(e, "_lat", "_lon", "area", precision).drop("_lat", "_lon")
     c = e.groupBy("area", "id_driver").agg(F.count(F.lit(1)).alias("orders"))
     w = Window.partitionBy("area").orderBy(F.desc("orders"), F.asc("id_driver"))
     r = c.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -29,10 +29,10 @@ def geohash_trips(lines: DataFrame, precision: int = 7) -> DataFrame:
     ends = ["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"]
     for c in ends:
         t = t.where(geo.usable(F.col(c)))
-    return t.select(
-        "path", "line_no", "pickup_datetime", "dropoff_datetime", "passenger_count",
-        geo.geohash(F.col("pickup_latitude"), F.col("pickup_longitude"), precision, True).alias("pickup_geohash"),
-        geo.geohash(F.col("dropoff_latitude"), F.col("dropoff_longitude"), precision, True).alias("dropoff_geohash"))
+    t = geo.with_geohash(t, "pickup_latitude", "pickup_longitude", "pickup_geohash", precision, True)
+    t = geo.with_geohash(t, "dropoff_latitude", "dropoff_longitude", "dropoff_geohash", precision, True)
+    return t.select("path", "line_no", "pickup_datetime", "dropoff_datetime", "passenger_count", "pickup_geohash",
+                    "dropoff_geohash")
 
 
 def geohash_trip_stream(spark: SparkSession, root: str, path_pattern: str = OLD_YELLOW, out: str | None = None,

@@ -15,7 +15,8 @@ def spark():
     builder = (SparkSession.builder.master("local[4]").appName("cabflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cabflow-warehouse-")))
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cabflow-tests-"))

@@ -1,6 +1,7 @@
 """File, catalog and database sources and sinks, with rows made up for the tests."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def test_fleets_combine_under_common_time_names(spark):
 def test_bulk_load_appends_on_each_load(spark, scratch):
     zones = tables.read_table(spark, data_dir("sf0.001"), "taxi_zones")
     zones.write.option("header", True).csv(f"{scratch}/z")
-    name = "zones_twice_" + os.path.basename(scratch).replace("-", "_")
+    name = "zones_twice_" + uuid.uuid4().hex[:10]
     first = catalog.bulk_load(spark, f"{scratch}/z", name, tables.SCHEMAS["taxi_zones"]).count()
     second = catalog.bulk_load(spark, f"{scratch}/z", name, tables.SCHEMAS["taxi_zones"]).count()
     assert (first, second) == (265, 530)

@@ -33,7 +33,7 @@ def bisection_geohash(lat: float, lon: float, precision: int) -> str:
 
 def test_geohash_known_value(spark):
     df = spark.createDataFrame([(40.75501251220703, -73.99101257324219)], "lat double, lon double")
-    got = df.select(geo.geohash(F.col("lat"), F.col("lon"), 7, single_precision=True)).first()[0]
+    got = geo.with_geohash(df, "lat", "lon", "g", 7, single_precision=True).first().g
     assert got == "dr5ru71"
 
 
@@ -43,21 +43,21 @@ def test_geohash_matches_bisection_at_several_precisions(spark):
     pts += [(40.5, -74.25), (0.0, 0.0), (-90.0, -180.0), (89.999, 179.999)]
     df = spark.createDataFrame(pts, "lat double, lon double")
     for p in (1, 4, 6, 7, 9, 12):
-        got = [r[0] for r in df.select(geo.geohash(F.col("lat"), F.col("lon"), p)).collect()]
+        got = [r.g for r in geo.with_geohash(df, "lat", "lon", "g", p).collect()]
         want = [bisection_geohash(lat, lon, p) for lat, lon in pts]
         assert got == want, p
 
 
 def test_geohash_prefixes_nest(spark):
     df = spark.createDataFrame([(40.7, -73.9), (-33.9, 151.2)], "lat double, lon double")
-    for r in df.select(geo.geohash(F.col("lat"), F.col("lon"), 5).alias("a"),
-                       geo.geohash(F.col("lat"), F.col("lon"), 8).alias("b")).collect():
+    both = geo.with_geohash(geo.with_geohash(df, "lat", "lon", "a", 5), "lat", "lon", "b", 8)
+    for r in both.collect():
         assert r.b.startswith(r.a)
 
 
 def test_geohash_clamps_out_of_range(spark):
     df = spark.createDataFrame([(95.0, 200.0)], "lat double, lon double")
-    assert df.select(geo.geohash(F.col("lat"), F.col("lon"), 7)).first()[0] == bisection_geohash(90.0, 180.0, 7)
+    assert geo.with_geohash(df, "lat", "lon", "g", 7).first().g == bisection_geohash(90.0, 180.0, 7)
 
 
 def test_city_grid_laws(spark):
