@@ -29,6 +29,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()

@@ -160,20 +160,24 @@ def payment_relay_to_topic(spark: SparkSession, root: str, topic_root: str | Non
 
 
 def payment_topic_replay(spark: SparkSession, root: str, starting_offsets: dict[int, int] | None = None,
-                         out: str | None = None) -> DataFrame:
+                         subscribe: list[str] | None = None, pattern: str | None = None, out: str | None = None,
+                         kafka_servers: str | None = None) -> DataFrame:
     """Re-read the payment topic from per-partition starting offsets (earliest when not given).
 
-    The table is the topic; the stream resumes after the last processed
-    offset when restarted on the same checkpoint.
+    Subscribes by topic name, list or glob pattern: on a broker with
+    ``kafka_servers``, else to the folder topics under ``root`` (the payment
+    table is the topic ``payment_events``). The stream's checkpoint makes a
+    restart resume after the last processed offset.
     """
     prepare(spark)
     base = out or run_dir(spark, "payment_topic_replay")
-    s = stream_table(spark, root, "payment_events")
-    if starting_offsets:
-        cond = F.lit(True)
-        for part, start in starting_offsets.items():
-            cond = cond & ~((F.col("partition") == F.lit(int(part))) & (F.col("offset") < F.lit(int(start))))
-        s = s.where(cond)
+    subscribed = subscribe or ([] if pattern else ["payment_events"])
+    if kafka_servers:
+        offsets = ({"payment_events": {str(p): o for p, o in starting_offsets.items()}} if starting_offsets
+                   else "earliest")
+        s = topics.kafka_stream(spark, kafka_servers, subscribed, pattern, offsets)
+    else:
+        s = topics.read_folder_topics(spark, root, subscribed, pattern, starting_offsets, stream=True)
     s = s.select("partition", "offset", "publish_time", F.col("value").cast("string").alias("value"))
     sinks.run_to_end(s, sinks.batch_append_sink(f"{base}/messages"), f"{base}/checkpoint")
     return sinks.read_batches(spark, f"{base}/messages", s.schema)

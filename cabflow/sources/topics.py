@@ -37,32 +37,53 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str] | None = N
 
 
 def topic_names(spark: SparkSession, root: str, topics: list[str] | None = None, pattern: str | None = None) -> list[str]:
-    """Folder topics chosen by a name list or a glob pattern."""
-    names = fs.list_dirs(spark, root)
+    """Folder topics chosen by a name list or a glob pattern.
+
+    A topic is a sub-folder of ``root`` or a Parquet table ``<name>.parquet``
+    in it; either way its name is the part before ``.parquet``.
+    """
+    names = {n[: -len(".parquet")] if n.endswith(".parquet") else n: n for n in fs.list_entries(spark, root)}
     if pattern:
-        return [n for n in names if fnmatch.fnmatch(n, pattern)]
+        return sorted(n for n in names if fnmatch.fnmatch(n, pattern))
     wanted = set(topics or [])
-    return [n for n in names if n in wanted]
+    return sorted(n for n in names if n in wanted)
+
+
+def _topic_location(spark: SparkSession, root: str, name: str) -> str:
+    for candidate in (f"{root}/{name}", f"{root}/{name}.parquet"):
+        if fs.exists(spark, candidate):
+            return candidate
+    raise FileNotFoundError(f"topic {name} under {root}")
+
+
+def _read_topic(spark: SparkSession, path: str, stream: bool) -> DataFrame:
+    if not stream:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    parent, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def read_folder_topics(spark: SparkSession, root: str, topics: list[str] | None = None, pattern: str | None = None,
                        starting_offsets: dict[int, int] | None = None, stream: bool = False) -> DataFrame:
-    """Messages of the chosen folder topics from per-partition starting offsets (earliest when absent)."""
+    """Messages of the chosen folder topics from per-partition starting offsets (earliest when absent).
+
+    As a stream, the file source's checkpoint remembers what was read, so a
+    restart resumes after the last processed message.
+    """
     names = topic_names(spark, root, topics, pattern)
     if not names:
         raise ValueError(f"no topic under {root} matches {topics or pattern}")
-    paths = [f"{root}/{n}" for n in names]
-    parts = []
-    for n, p in zip(names, paths):
-        src = (spark.readStream if stream else spark.read).schema(MESSAGE_SCHEMA).parquet(p)
-        parts.append(src.withColumn("topic", F.lit(n)))
+    parts = [_read_topic(spark, _topic_location(spark, root, n), stream).withColumn("topic", F.lit(n)) for n in names]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
     if starting_offsets:
         cond = F.lit(True)
         for part, start in starting_offsets.items():
-            cond = cond & ~((F.col("partition") == F.lit(part)) & (F.col("offset") < F.lit(start)))
+            cond = cond & ~((F.col("partition") == F.lit(int(part))) & (F.col("offset") < F.lit(int(start))))
         df = df.where(cond)
     return df
 

@@ -123,3 +123,16 @@ def test_event_log_fields_hold_json_text(spark):
     assert (f["id"], float(f["tour_value"]), f["note"], f["gone"]) == ("5", 55.7, "x", None)
     assert json.loads(f["location"]) == [-74.0, 40.5]
     assert out[3].fields is None and out[4].fields is None and out[1].source_type == "taxi_event"
+
+
+def test_topic_replay_subscribes_by_name_or_pattern_from_offsets(spark):
+    root = data_dir("sf0.001")
+    table = spark.read.parquet(f"{root}/payment_events.parquet")
+    starts = {0: 100, 1: 0, 2: 250}
+    by_name = payments.payment_topic_replay(spark, root, starting_offsets=starts)
+    by_pattern = payments.payment_topic_replay(spark, root, starting_offsets=starts, pattern="payment_*")
+    cond = ((F.col("partition") == 0) & (F.col("offset") >= 100)) | (F.col("partition") == 1) | \
+        ((F.col("partition") == 2) & (F.col("offset") >= 250))
+    want = sorted(map(tuple, table.where(cond).select("partition", "offset", "publish_time", "value").collect()))
+    assert sorted(map(tuple, by_name.collect())) == want
+    assert sorted(map(tuple, by_pattern.collect())) == want
