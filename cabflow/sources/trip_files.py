@@ -283,7 +283,11 @@ def audit(classified: DataFrame) -> DataFrame:
         n(is_data & F.col("reason").isNotNull()).alias("rejected_lines"),
         n(stray).alias("out_of_month_lines"),
         n(F.col("line").endswith("\r")).alias("crlf_lines"))
-    copies = (classified.where(is_data).groupBy("path", "text").agg(F.count(F.lit(1)).alias("c"))
+    # Repeated lines are found by a fingerprint of the text (two independent 64- and 32-bit hashes and the
+    # length), so the shuffle moves 16 bytes per line instead of the line.
+    fingerprint = [F.xxhash64("text").alias("_h1"), F.hash("text").alias("_h2"), F.length("text").alias("_len")]
+    copies = (classified.where(is_data).select("path", *fingerprint).groupBy("path", "_h1", "_h2", "_len")
+              .agg(F.count(F.lit(1)).alias("c"))
               .groupBy("path").agg(F.sum(F.col("c") - 1).alias("duplicate_lines")))
     out = stats.join(copies, "path", "left")
     return out.select(
