@@ -136,3 +136,40 @@ def test_topic_replay_subscribes_by_name_or_pattern_from_offsets(spark):
     want = sorted(map(tuple, table.where(cond).select("partition", "offset", "publish_time", "value").collect()))
     assert sorted(map(tuple, by_name.collect())) == want
     assert sorted(map(tuple, by_pattern.collect())) == want
+
+
+def test_recommendations_resume_without_losing_or_repeating_pings(spark, scratch):
+    from cabflow.plans import hotspots
+    from cabflow.sources import jdbc
+
+    src = data_dir("sf0.001")
+    root = f"{scratch}/tables"
+    trips = spark.read.parquet(f"{src}/taxi_trips.parquet")
+    trips.write.parquet(f"{root}/taxi_trips.parquet")
+    pings = spark.read.parquet(f"{src}/vehicle_pings.parquet")
+    pings.where(F.col("offset") < 150).write.mode("append").parquet(f"{root}/vehicle_pings.parquet")
+    url = jdbc.embedded_url(scratch, "rec")
+    cp = f"{scratch}/cp"
+    hotspots.hotspot_recommendations(spark, root, db_url=url, checkpoint=cp).collect()
+    pings.where(F.col("offset") >= 150).write.mode("append").parquet(f"{root}/vehicle_pings.parquet")
+    got = hotspots.hotspot_recommendations(spark, root, db_url=url, checkpoint=cp)
+    once = hotspots.ping_hotspot_match(spark, src)
+    assert sorted(r.offset for r in got.collect()) == sorted(r.offset for r in once.collect())
+    for r in got.collect():
+        assert len(r.spot_lon) == len(r.spot_lat) <= 3
+        assert r.vehicle_pos is not None and len(r.vehicle_pos) == 2
+
+
+def test_trip_file_messages_hold_the_typed_rows(spark):
+    from cabflow.plans import trip_streams, warehouse
+
+    root = data_dir("sf0.001")
+    msgs = trip_streams.trip_file_to_topic(spark, root)
+    stage = warehouse.trip_file_ingest(spark, root).where(F.col("path").rlike(r"yellow_tripdata_2017-\d{2}\.csv$"))
+    got = msgs.collect()
+    assert all(m.key is None for m in got)
+    values = sorted(json.dumps(json.loads(m.value), sort_keys=True) for m in got)
+    fields = [c for c in stage.columns if c not in ("path", "line_no")]
+    rows = stage.select(F.to_json(F.struct(*fields), {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("v")).collect()
+    want = sorted(json.dumps(json.loads(r.v), sort_keys=True) for r in rows)
+    assert values == want
