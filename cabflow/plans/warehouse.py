@@ -18,6 +18,9 @@ from cabflow.sources import catalog, jdbc, lookups, trip_files
 from cabflow.sources.tables import SCHEMAS, read_table
 
 FLEETS = ("green", "yellow")
+# Text stage files: a header, plain times, and text kept with its surrounding spaces.
+STAGE_CSV_OPTIONS = {"header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreLeadingWhiteSpace": False,
+                     "ignoreTrailingWhiteSpace": False}
 STAGE_PARTITIONS = ("trip_year", "trip_month")
 
 
@@ -36,19 +39,59 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return trip_files.classify_lines(read_table(spark, root, "trip_file_lines"))
 
 
-def write_stage(classified: DataFrame, stage: str, quarantine: str | None = None) -> None:
+def _writer(df: DataFrame, mode: str, fmt: str, keys: tuple[str, ...]):
+    w = df.write.mode(mode).format(fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+    return w.options(**STAGE_CSV_OPTIONS) if fmt == "csv" else w
+
+
+def write_stage(classified: DataFrame, stage: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write accepted trips partitioned by fleet, trip year and month, replacing only the partitions written.
 
     One folder per fleet (``taxi_type=<fleet>``) holds ``trip_year`` and
     ``trip_month`` partitions. Input splits of one monthly file hold that
     month's rows, so each task writes to few partitions and no shuffle is
-    needed. Rejected lines go to ``quarantine`` with path, line number and
-    reason.
+    needed. ``fmt="csv"`` writes text files with a header; ``mode="append"``
+    adds instead of replacing.
+    """
+    _writer(trip_files.canonical_trips(classified), mode, fmt, ("taxi_type", *STAGE_PARTITIONS)).save(stage)
+
+
+def stage_path(root: str) -> str:
+    """The stage folder inside an ingest output written by ``write_ingest``."""
+    return f"{root}/output=stage"
+
+
+def quarantine_path(root: str) -> str:
+    """The quarantine folder inside an ingest output written by ``write_ingest``."""
+    return f"{root}/output=quarantine"
+
+
+def write_ingest(classified: DataFrame, root: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write the stage and the quarantine of rejected lines in one pass over the raw lines.
+
+    Accepted and rejected data lines share one write partitioned by
+    ``output`` (``stage`` or ``quarantine``), fleet, trip year and month, so
+    the raw text is read and typed once. Stage rows carry the canonical
+    columns; quarantine rows carry path, line number, the unchanged line and
+    the reason. Dynamic partition overwrite replaces only what a run writes.
     """
-    (trip_files.canonical_trips(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("taxi_type", *STAGE_PARTITIONS).parquet(stage))
-    if quarantine:
-        trip_files.rejected_lines(classified).write.mode("overwrite").parquet(quarantine)
+    data = classified.where(F.col("kind") == F.lit("data"))
+    ok = F.col("reason").isNull()
+    data = trip_files.with_partition_keys(data.withColumn("taxi_type", F.col("fleet")))
+    cols = [F.col(c) if c in ("path", "line_no", "taxi_type") else F.when(ok, F.col(c)).alias(c)
+            for c in trip_files.STAGE_COLUMNS]
+    out = data.select(*cols, F.when(~ok, F.col("line")).alias("line"), "reason",
+                      F.when(ok, F.lit("stage")).otherwise(F.lit("quarantine")).alias("output"))
+    _writer(out, mode, fmt, ("output", "taxi_type", *STAGE_PARTITIONS)).save(root)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of an ingest output: path, line number, unchanged line and reason."""
+    path = quarantine_path(root)
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], "path string, line_no int, line string, reason string")
+    return (spark.read.schema("path string, line_no int, line string, reason string").parquet(path)
+            .select("path", "line_no", "line", "reason"))
 
 
 _SPARK_TYPES = {"string": T.StringType(), "timestamp": T.TimestampType(), "int": T.IntegerType(),
@@ -60,19 +103,22 @@ STAGE_SCHEMA = T.StructType(
     + [T.StructField("trip_year", T.StringType()), T.StructField("trip_month", T.StringType())])
 
 
-def read_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """The written stage, with partition columns typed as text ("01" stays "01")."""
+def read_stage(spark: SparkSession, stage: str, fmt: str = "parquet") -> DataFrame:
+    """The written stage read from its root under the stage schema, so partition columns stay text ("01")."""
     if not fs.exists(spark, stage):
         return spark.createDataFrame([], STAGE_SCHEMA)
-    return spark.read.schema(STAGE_SCHEMA).parquet(stage).select(*STAGE_SCHEMA.fieldNames())
+    r = spark.read.schema(STAGE_SCHEMA).format(fmt)
+    if fmt == "csv":
+        r = r.options(**STAGE_CSV_OPTIONS)
+    return r.load(stage).select(*STAGE_SCHEMA.fieldNames())
 
 
 def trip_file_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Conform every raw trip file to the canonical stage; rejects are quarantined. Returns the written stage."""
+    """Conform every raw trip file to the canonical stage, quarantining rejects in the same pass; returns the stage."""
     prepare(spark)
     out = out or run_dir(spark, "trip_file_ingest")
-    write_stage(classified_lines(spark, root), f"{out}/stage", f"{out}/quarantine")
-    return read_stage(spark, f"{out}/stage")
+    write_ingest(classified_lines(spark, root), out)
+    return read_stage(spark, stage_path(out))
 
 
 def trip_file_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +227,8 @@ def external_trip_tables(spark: SparkSession, root: str, stage: str | None = Non
     prepare(spark)
     base = run_dir(spark, "external_trip_tables")
     if stage is None:
-        stage = f"{base}/stage"
-        write_stage(classified_lines(spark, root), stage)
+        write_ingest(classified_lines(spark, root), f"{base}/ingest")
+        stage = stage_path(f"{base}/ingest")
     prefix = prefix or f"stage_{base.rsplit('/', 1)[-1]}"
     data_schema = T.StructType([f for f in STAGE_SCHEMA.fields if f.name not in ("taxi_type",) + STAGE_PARTITIONS]
                                + [f for f in STAGE_SCHEMA.fields if f.name in STAGE_PARTITIONS])
@@ -290,10 +336,9 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
         fs.touch(spark, marker)
 
     stage("lookups", lambda p: lookups.load_lookups(spark, root, f"{p}/tables").collect())
-    stage("ingest", lambda p: write_stage(trip_files.classify_lines(read_table(spark, root, "trip_file_lines")),
-                                          f"{p}/stage", f"{p}/quarantine"))
+    stage("ingest", lambda p: write_ingest(trip_files.classify_lines(read_table(spark, root, "trip_file_lines")), p))
     lk = lookups.read_lookups(spark, f"{out}/lookups/tables")
-    staged = read_stage(spark, f"{out}/ingest/stage")
+    staged = read_stage(spark, stage_path(f"{out}/ingest"))
     stage("green", lambda p: ops.write_monthly_files(ops.enrich_green(staged, lk), f"{p}/trips"))
     stage("yellow", lambda p: ops.write_monthly_files(ops.enrich_yellow(staged, lk), f"{p}/trips"))
     stage("view", lambda p: write_view(ops.unified_view(_read_monthly(spark, f"{out}/green/trips"),
@@ -301,7 +346,7 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
     view = read_view(spark, f"{out}/view/trips")
     stage("extract", lambda p: serve(ops.serving_extract(view), db_url, "serving_extract", name)
           .write.mode("overwrite").parquet(f"{p}/rows"))
-    rejected = spark.read.parquet(f"{out}/ingest/quarantine").select(
+    rejected = read_quarantine(spark, f"{out}/ingest").select(
         F.regexp_extract("path", trip_files.FILE_NAME_PATTERN, 1).alias("taxi_type")) \
         .groupBy("taxi_type").agg(F.count(F.lit(1)).alias("rejected_lines"))
     rows = view.groupBy("taxi_type").agg(F.count(F.lit(1)).alias("view_rows"))

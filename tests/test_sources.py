@@ -104,3 +104,15 @@ def test_warehouse_restart_redoes_only_unfinished_stages(spark, scratch):
     assert first == again == full
     assert spark.read.parquet(f"{out}/view/trips").count() == view_rows
     assert spark.read.parquet(f"{out}/extract/rows").count() == 100
+
+
+def test_stage_round_trips_as_csv(spark, scratch):
+    root = data_dir("sf0.001")
+    classified = warehouse.classified_lines(spark, root)
+    warehouse.write_stage(classified, f"{scratch}/csv", fmt="csv")
+    warehouse.write_ingest(classified, f"{scratch}/pq")
+    a = warehouse.read_stage(spark, f"{scratch}/csv", fmt="csv")
+    b = warehouse.read_stage(spark, warehouse.stage_path(f"{scratch}/pq"))
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    rejects = warehouse.read_quarantine(spark, f"{scratch}/pq")
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, trip_files.rejected_lines(classified).collect()))
