@@ -230,7 +230,7 @@ def payment_event_profile(spark: SparkSession, root: str, every: str = "3 second
     lines = stream_table(spark, root, "payment_events", max_files_per_trigger).select("value")
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        profile_batch(batch, batch_id).write.mode("overwrite").parquet(f"{base}/report/batch_id={batch_id}")
+        profile_batch(batch, batch_id).write.mode("overwrite").parquet(f"{base}/report/trigger={batch_id}")
 
     q = (lines.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(report)
          .trigger(processingTime=every).start())

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cabflow.functions import geo
 from cabflow.operators import warehouse as wops
-from cabflow.plans.warehouse import classified_lines, _enriched, write_view
+from cabflow.plans.warehouse import classified_lines, enriched_fleet
 from cabflow.session import prepare, run_dir
 from cabflow.sources import topics, trip_files
 from cabflow.sources.tables import read_table, stream_table
@@ -70,7 +70,7 @@ def trip_view_stream_index(spark: SparkSession, root: str, out: str | None = Non
     prepare(spark)
     base = out or run_dir(spark, "trip_view_stream_index")
     stage = trip_files.canonical_trips(classified_lines(spark, root))
-    view = wops.unified_view(_enriched(spark, root, "green", stage), _enriched(spark, root, "yellow", stage))
+    view = wops.unified_view(enriched_fleet(spark, root, "green", stage), enriched_fleet(spark, root, "yellow", stage))
     (view.select(*VIEW_SCHEMA.fieldNames()).repartition("pickup_year", "pickup_month")
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{base}/watched"))
     stream = (spark.readStream.schema(VIEW_SCHEMA).options(**CSV_OPTIONS)

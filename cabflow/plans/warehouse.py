@@ -147,7 +147,8 @@ def _lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: lookups.typed(read_table(spark, root, n), n) for n in SCHEMAS if n in lookups.LOOKUP_TABLES}
 
 
-def _enriched(spark: SparkSession, root: str, fleet: str, stage: DataFrame | None = None) -> DataFrame:
+def enriched_fleet(spark: SparkSession, root: str, fleet: str, stage: DataFrame | None = None) -> DataFrame:
+    """One fleet's enriched trips from ``stage`` (default: the raw trip files under ``root``, typed)."""
     stage = stage if stage is not None else trip_files.canonical_trips(classified_lines(spark, root))
     lk = _lookups(spark, root)
     return ops.enrich_green(stage, lk) if fleet == "green" else ops.enrich_yellow(stage, lk)
@@ -157,7 +158,7 @@ def green_trip_enrich(spark: SparkSession, root: str, out: str | None = None) ->
     """Green trips with decoded labels and calendar parts, repeated trips removed; one file per pickup month."""
     prepare(spark)
     out = out or run_dir(spark, "green_trip_enrich")
-    ops.write_monthly_files(_enriched(spark, root, "green"), out)
+    ops.write_monthly_files(enriched_fleet(spark, root, "green"), out)
     return _read_monthly(spark, out)
 
 
@@ -165,7 +166,7 @@ def yellow_trip_enrich(spark: SparkSession, root: str, out: str | None = None) -
     """Yellow trips with labels matched by abbreviation before 2015 and by id after; one file per pickup month."""
     prepare(spark)
     out = out or run_dir(spark, "yellow_trip_enrich")
-    ops.write_monthly_files(_enriched(spark, root, "yellow"), out)
+    ops.write_monthly_files(enriched_fleet(spark, root, "yellow"), out)
     return _read_monthly(spark, out)
 
 
@@ -189,7 +190,7 @@ def unified_trip_view(spark: SparkSession, root: str, out: str | None = None) ->
     prepare(spark)
     out = out or run_dir(spark, "unified_trip_view")
     stage = trip_files.canonical_trips(classified_lines(spark, root))
-    view = ops.unified_view(_enriched(spark, root, "green", stage), _enriched(spark, root, "yellow", stage))
+    view = ops.unified_view(enriched_fleet(spark, root, "green", stage), enriched_fleet(spark, root, "yellow", stage))
     write_view(view, out)
     return read_view(spark, out)
 
