@@ -223,7 +223,8 @@ def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, stri
     when a small input is spread, so a partitioned write of the result
     opens few files per task.
     """
-    files = bounded_broadcast(file_table(lines, layouts, strict), max_rows=500_000)
+    # One row per file: kept in memory so the size check and the join share one computation.
+    files = bounded_broadcast(file_table(lines, layouts, strict).persist(), max_rows=500_000)
     t = spread(lines, "path").withColumn("text", strip_cr(F.col("line"))).join(files, "path", "left")
     kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), F.lit("header"))
             .when(F.col("text").rlike(r"^\s*$"), F.lit("blank"))
