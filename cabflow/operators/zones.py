@@ -74,10 +74,11 @@ def zone_value(rates: DataFrame, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
 def write_ride_rates(rates: DataFrame, path: str) -> None:
     """Parquet partitioned by year and month, sorted by day inside each file, replacing the last run.
 
-    Range partitioning on the calendar and time spreads a busy month or day
-    over several tasks instead of sending a whole month through one task.
+    The rebalance hint groups each month into few tasks, and adaptive
+    execution splits a busy month over several tasks instead of sending it
+    through one, without a sampling pass over the input.
     """
-    (rates.repartitionByRange("year", "month", "day", "pickup_datetime")
+    (rates.hint("rebalance", "year", "month")
      .sortWithinPartitions("year", "month", "day")
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
 

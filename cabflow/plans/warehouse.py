@@ -176,8 +176,13 @@ def _read_monthly(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_view(view: DataFrame, path: str) -> None:
-    """The unified view as Parquet partitioned by pickup year and month, replacing the previous view."""
-    (view.repartitionByRange("pickup_year", "pickup_month", "pickup_datetime")
+    """The unified view as Parquet partitioned by pickup year and month, replacing the previous view.
+
+    The rebalance hint groups each month's rows into few tasks (few files
+    per folder), and adaptive execution splits a month that is too large
+    for one task, without the sampling pass a range partitioning needs.
+    """
+    (view.hint("rebalance", "pickup_year", "pickup_month")
      .write.mode("overwrite").partitionBy("pickup_year", "pickup_month").parquet(path))
 
 
