@@ -7,6 +7,8 @@ no duplicates.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -326,13 +328,14 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
 
     Each stage writes its output under ``out`` and then a ``_DONE`` marker;
     with ``resume`` a rerun skips stages already marked and redoes the
-    rest, each replacing its own output. Returns per fleet the view's rows
-    and the lines the ingest rejected.
+    rest, each replacing its own output. The served catalog table is named
+    from ``out`` unless given, so reruns into one folder replace one table.
+    Returns per fleet the view's rows and the lines the ingest rejected.
     """
     prepare(spark)
     out = out or run_dir(spark, "warehouse_rebuild")
     db_url = db_url or jdbc.embedded_url(out)
-    name = catalog_table or f"served_{out.rsplit('/', 1)[-1]}"
+    name = catalog_table or f"served_{hashlib.sha1(out.encode()).hexdigest()[:12]}"
 
     def stage(step: str, fn) -> None:
         marker = f"{out}/{step}/_DONE"
