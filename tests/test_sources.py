@@ -116,3 +116,14 @@ def test_stage_round_trips_as_csv(spark, scratch):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
     rejects = warehouse.read_quarantine(spark, f"{scratch}/pq")
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, trip_files.rejected_lines(classified).collect()))
+
+
+def test_point_tables_are_stored_in_the_database(spark, scratch):
+    from cabflow.plans import geohash
+
+    url = jdbc.embedded_url(scratch, "points")
+    points = geohash.geohash_point_tables(spark, data_dir("sf0.001"), db_url=url)
+    for side in ("pickup", "dropoff"):
+        stored = jdbc.read_table(spark, url, f"{side}_points", points.schema)
+        mine = points.where(F.col("side") == side)
+        assert stored.count() == mine.count() and stored.exceptAll(mine).count() == 0
