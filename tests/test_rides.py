@@ -61,3 +61,19 @@ def test_arrivals_keep_end_events_inside_the_box(spark):
     assert len(totals) == 1
     t = totals[0]
     assert t.passengers == 5 and t.cell == 71 + 250 * 400
+
+
+def test_exported_gzip_files_hold_every_line(spark, scratch):
+    import glob
+
+    from tests.conftest import data_dir
+
+    out = f"{scratch}/export"
+    rows = plan.ride_event_export(spark, data_dir("sf0.001"), out=out).collect()
+    files = glob.glob(os.path.join(out, "text", "*.gz"))
+    assert files
+    lines = []
+    for f in files:
+        with gzip.open(f, "rt") as fh:
+            lines += fh.read().splitlines()
+    assert sorted(lines) == sorted(r.line for r in rows)
