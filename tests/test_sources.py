@@ -127,3 +127,18 @@ def test_point_tables_are_stored_in_the_database(spark, scratch):
         stored = jdbc.read_table(spark, url, f"{side}_points", points.schema)
         mine = points.where(F.col("side") == side)
         assert stored.count() == mine.count() and stored.exceptAll(mine).count() == 0
+
+
+def test_lookups_load_from_delimited_files_and_reruns_replace(spark, scratch):
+    from cabflow.sources import lookups
+
+    root = data_dir("sf0.001")
+    src = f"{scratch}/csv"
+    for name in tables.LOOKUP_TABLES:
+        lookups.write_lookup_csv(tables.read_table(spark, root, name), f"{src}/{name}", sep="|")
+    first = {r.lookup: r.rows for r in lookups.load_lookups(spark, src, f"{scratch}/out", fmt="csv", sep="|").collect()}
+    again = {r.lookup: r.rows for r in lookups.load_lookups(spark, src, f"{scratch}/out", fmt="csv", sep="|").collect()}
+    want = {n: tables.read_table(spark, root, n).count() for n in tables.LOOKUP_TABLES}
+    assert first == again == want
+    vendors = spark.read.parquet(f"{scratch}/out/vendor_codes")
+    assert sorted(map(tuple, vendors.collect())) == sorted(map(tuple, tables.read_table(spark, root, "vendor_codes").collect()))
