@@ -142,3 +142,12 @@ def test_lookups_load_from_delimited_files_and_reruns_replace(spark, scratch):
     assert first == again == want
     vendors = spark.read.parquet(f"{scratch}/out/vendor_codes")
     assert sorted(map(tuple, vendors.collect())) == sorted(map(tuple, tables.read_table(spark, root, "vendor_codes").collect()))
+
+
+def test_serving_extract_lands_in_database_and_catalog_alike(spark, scratch):
+    url = jdbc.embedded_url(scratch, "serve")
+    name = "serve_" + uuid.uuid4().hex[:10]
+    served = warehouse.serving_extract(spark, data_dir("sf0.001"), db_url=url, catalog_table=name)
+    stored = jdbc.read_table(spark, url, "serving_extract", served.schema)
+    assert served.count() == stored.count() == 100
+    assert stored.exceptAll(spark.table(name)).count() == 0
