@@ -24,6 +24,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Each histogram level splits a bucket into 2 ** LEVEL_BITS finer ones; the levels cover the whole hash.
 LEVEL_BITS = 12
 HASH_BITS = 60
+#: Weights that the sources have in turn, words to take per word there is, and the most that a source is repeated.
+WEIGHTS = (5, 2, 1)
+SHARE = 1.5
+MOST_REPEATS = 2
 
 
 def word_count(text: Column) -> Column:
@@ -85,26 +89,47 @@ def _thresholds(sized: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/level=end")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2,
-                folder: str | None = None) -> DataFrame:
-    """How often to take each document: doc_id, source, size, source_size, target and ``copies``.
+def _hash(doc_id: str = "doc_id") -> Column:
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - HASH_BITS)
 
-    ``docs`` holds doc_id, source and text. The text is read once; later passes read ids, hashes and sizes only,
-    which are kept in ``folder``.
-    """
-    spark = docs.sparkSession
-    folder = folder or run_dir(spark, "source_mix")
-    hashed = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
-    docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), hashed.alias("hash")).write.parquet(f"{folder}/sized")
-    sized = spark.read.parquet(f"{folder}/sized")
+
+def _sized(docs: DataFrame, folder: str) -> DataFrame:
+    """Ids, sources, sizes and hashes, kept in ``folder``, so that the text is read once."""
+    (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash().alias("hash"))
+     .write.parquet(f"{folder}/sized"))
+    return docs.sparkSession.read.parquet(f"{folder}/sized")
+
+
+def _limits(sized: DataFrame, weights: Sequence[float], share: float, most_repeats: float, folder: str) -> DataFrame:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     limits = _thresholds(sized, source_targets(totals, weights, share, most_repeats), f"{folder}/thresholds")
-    limits = limits.withColumnRenamed("source", "of")
+    return limits.withColumnRenamed("source", "of")
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_repeats: float = MOST_REPEATS,
+                folder: str | None = None) -> DataFrame:
+    """How often to take each document: doc_id, source, size, source_size, target and ``copies``."""
+    folder = folder or run_dir(docs.sparkSession, "source_mix")
+    sized = _sized(docs, folder)
+    limits = _limits(sized, weights, share, most_repeats, folder)
     copies = F.col("whole") + F.when(F.col("hash") < F.col("start"), 1).otherwise(0)
     return (sized.join(limits, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies")))
 
 
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_repeats: float = MOST_REPEATS,
+             folder: str | None = None) -> DataFrame:
+    """The mixed corpus itself: rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+    Documents meet one row per source, so their texts are not shuffled.
+    """
+    folder = folder or run_dir(docs.sparkSession, "source_mix")
+    limits = _limits(_sized(docs, folder), weights, share, most_repeats, folder)
+    copies = (F.col("whole") + F.when(_hash("row.doc_id") < F.col("start"), 1).otherwise(0)).cast("int")
+    return (docs.select(F.struct("*").alias("row")).join(limits, F.col("row.source").eqNullSafe(F.col("of")))
+            .select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*"))
+
+
 def mixed_documents(spark: SparkSession, tables_root: str) -> DataFrame:
     """Mix all documents so that sources weigh 5, 2, 1 in turn, and report the words taken of each."""
     mix = mix_sources(read_table(spark, tables_root, "documents"))
