@@ -12,6 +12,7 @@ Rows with a null text count as empty documents. A null ``doc_id`` comes first; r
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ BLOCK_IDS = 1 << 16
 #: Ids are packed in groups of 64, which fill a whole number of 64-bit words at any width.
 GROUP = 64
 END_MARKS = ".,;:!?|"
-#: Words a Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words a Python worker learns before it forgets those it has not met since as many words ago.
+CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 64
 
 
@@ -73,24 +74,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        model = self.tokenizer.model
+        self._plain_ids = lambda word: array("I", [t.id for t in model.tokenize(word.lower())]).tobytes()
+        #: Whether the tokenizer does no more to a word of ASCII letters than to lower its case.
+        self.lowers = self._ids(["Words"])[0] == self._plain_ids("Words")
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        known = self.known
-        parts = {w: w.rstrip(END_MARKS) for w in words}
-        parts = {w: (core, w[len(core):]) if core.isalpha() else (w, "") for w, core in parts.items()}
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
+        known, before = self.known, self.before
+        parts = {}
+        for word in words:
+            if word in before:
+                known[word] = before[word]
+            else:
+                core = word.rstrip(END_MARKS)
+                parts[word] = (core, word[len(core):]) if core.isalpha() else (word, "")
+        pieces = {p for pair in parts.values() for p in pair if p and p not in known}
+        known.update((p, before[p]) for p in pieces if p in before)
+        new = [p for p in pieces if p not in before]
+        if self.lowers:
+            known.update((p, self._plain_ids(p)) for p in new if p.isascii() and p.isalpha())
+            new = [p for p in new if p not in known]
         known.update(zip(new, self._ids(new)))
         for word, (core, marks) in parts.items():
-            known[word] = known[core] + (known[marks] if marks else b"")
+            if marks:
+                known[word] = known[core] + known[marks]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; at most the words of these texts are added to the cache."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known, self.before = {}, self.known
         odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
         words = [[] if o else t.split() for t, o in zip(texts, odd)]
         self._learn({w for ws in words for w in ws if w not in self.known})
@@ -174,7 +191,8 @@ ARROW_BLOCKS = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("block_
 def read_token_blocks(blocks: DataFrame) -> DataFrame:
     """Documents of stored blocks: doc_id, start, n_tokens and ids (little-endian unsigned 32-bit integers).
 
-    ``start`` counts the ids of all documents before this one. Only one row per shard is summed up for it.
+    ``start`` counts the ids of all documents before this one. Each shard adds one row of totals, so at most one row per
+    task that wrote blocks is broadcast.
     """
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
@@ -192,7 +210,7 @@ def read_token_blocks(blocks: DataFrame) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    placed = blocks.join(shards, "shard").select(
+    placed = blocks.join(F.broadcast(shards), "shard").select(
         (F.col("shard_start") + F.col("block_start")).alias("start"), "bits", "doc_ids", "doc_lengths", "packed")
     return placed.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
 
