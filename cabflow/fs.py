@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,16 @@ def list_entries(spark: SparkSession, path: str) -> list[str]:
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the names, sizes and times of all files below ``paths``; changes when any of them does."""
+    seen = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]

@@ -77,16 +77,16 @@ def time_slot(ts: Column) -> Column:
 
 
 def sub_block_x(lon: Column) -> Column:
-    return F.floor((lon - F.lit(BLOCK_ORIGIN_LON)) / F.lit(SUB_BLOCK_SIZE)).cast("int")
+    return F.floor((lon - F.lit(BLOCK_ORIGIN_LON)) / F.lit(SUB_BLOCK_SIZE)).try_cast("int")
 
 
 def sub_block_y(lat: Column) -> Column:
-    return F.floor((lat - F.lit(BLOCK_ORIGIN_LAT)) / F.lit(SUB_BLOCK_SIZE)).cast("int")
+    return F.floor((lat - F.lit(BLOCK_ORIGIN_LAT)) / F.lit(SUB_BLOCK_SIZE)).try_cast("int")
 
 
 def block_of(sub: Column) -> Column:
     """Block id of a sub-block id, rounding down below zero too."""
-    return F.floor(sub / F.lit(float(SUB_BLOCKS_PER_BLOCK))).cast("int")
+    return F.floor(sub / F.lit(float(SUB_BLOCKS_PER_BLOCK))).try_cast("int")
 
 
 def sub_block_centre_lon(sub_x: Column) -> Column:
@@ -117,8 +117,8 @@ def grid_y(lat: Column) -> Column:
 
 
 def grid_cell(lon: Column, lat: Column) -> Column:
-    """City grid cell ``x + 250 * y``, numbered from the north-west corner."""
-    return (grid_x(lon) + F.lit(GRID_COLUMNS) * grid_y(lat)).cast("int")
+    """City grid cell ``x + 250 * y``, numbered from the north-west corner; NULL if too far off to number."""
+    return F.try_add(grid_x(lon), F.try_multiply(F.lit(GRID_COLUMNS), grid_y(lat))).try_cast("int")
 
 
 def cell_centre_lon_from_x(x: Column) -> Column:

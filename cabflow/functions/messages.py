@@ -18,20 +18,34 @@ PING_JSON_SCHEMA = "latitude double, longitude double, datetime string, vehicle_
 PING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# Event times are years 1 to 9999, the range of a timestamp.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def one_object(value: Column, schema: str) -> Column:
+    """The fields of a message that is exactly one JSON object; NULL for any other text.
+
+    Read as the only entry of an array, so text after the object counts.
+    """
+    entries = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", {"allowNonNumericNumbers": "false"})
+    return F.when(F.size(entries) == 1, F.get(entries, F.lit(0)))
+
+
 def decode_payments(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
     """Parse each message as one JSON object into typed, flat columns.
 
     A missing, null or wrongly typed field becomes NULL; an empty or malformed
     message gives NULL in every field. Nothing is dropped. ``event_time`` is
-    the instant of the epoch-millisecond ``event_date``.
+    the instant of the epoch-millisecond ``event_date``, NULL outside the
+    years 1 to 9999.
     """
-    e = F.from_json(F.col(value), PAYMENT_JSON_SCHEMA)
+    e = one_object(F.col(value), PAYMENT_JSON_SCHEMA)
     keep_cols = [F.col(c) for c in keep if c in messages.columns]
     return messages.select(
         *keep_cols,
         e["id"].alias("id"),
         e["event_date"].alias("event_date"),
-        F.timestamp_millis(e["event_date"]).alias("event_time"),
+        F.timestamp_millis(F.when(e["event_date"].between(FIRST_MILLIS, LAST_MILLIS), e["event_date"])).alias("event_time"),
         e["tour_value"].alias("tour_value"),
         e["id_driver"].alias("id_driver"),
         e["id_passenger"].alias("id_passenger"),
@@ -68,7 +82,7 @@ def decode_pings(messages: DataFrame, value: str = "value") -> DataFrame:
     latitude and longitude must be JSON numbers and datetime must match
     ``yyyy-MM-dd HH:mm:ss``; anything else gives NULL. Nothing is dropped here.
     """
-    p = F.from_json(F.col(value), PING_JSON_SCHEMA)
+    p = one_object(F.col(value), PING_JSON_SCHEMA)
     keep = [F.col(c) for c in ("offset",) if c in messages.columns]
     return messages.select(
         *keep,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 FLEETS = ("yellow", "green")
 # Default analysis period: pickups strictly after the first and strictly before the second instant.
-PERIOD = (dt.datetime(2017, 1, 1), dt.datetime(2019, 1, 1))
+PERIOD = (dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc))
 
 
 def filter_period(trips: DataFrame, after: dt.datetime = PERIOD[0], before: dt.datetime = PERIOD[1],

@@ -17,7 +17,7 @@ from cabflow import fs
 from cabflow.operators import warehouse as ops
 from cabflow.session import prepare, run_dir
 from cabflow.sources import catalog, jdbc, lookups, trip_files
-from cabflow.sources.tables import SCHEMAS, read_table
+from cabflow.sources.tables import SCHEMAS, read_table, table_path
 
 FLEETS = ("green", "yellow")
 # Text stage files: a header, plain times, and text kept with its surrounding spaces.
@@ -37,8 +37,10 @@ def lookup_load(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 # ---- ingest --------------------------------------------------------------------------------------------------
 
-def classified_lines(spark: SparkSession, root: str) -> DataFrame:
-    return trip_files.classify_lines(read_table(spark, root, "trip_file_lines"))
+def classified_lines(spark: SparkSession, root: str, fleet: str | None = None) -> DataFrame:
+    """Typed lines of the raw trip files, of one fleet if given."""
+    lines = read_table(spark, root, "trip_file_lines")
+    return trip_files.classify_lines(lines.where(F.col("path").contains(f"{fleet}_tripdata_")) if fleet else lines)
 
 
 def _writer(df: DataFrame, mode: str, fmt: str, keys: tuple[str, ...]):
@@ -88,12 +90,16 @@ def write_ingest(classified: DataFrame, root: str, fmt: str = "parquet", mode: s
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines of an ingest output: path, line number, unchanged line and reason."""
+    """Rejected lines of an ingest output: path, line number, unchanged line and reason.
+
+    A line that a later load accepted is no longer among them.
+    """
     path = quarantine_path(root)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], "path string, line_no int, line string, reason string")
-    return (spark.read.schema("path string, line_no int, line string, reason string").parquet(path)
+    rows = (spark.read.schema("path string, line_no int, line string, reason string").parquet(path)
             .select("path", "line_no", "line", "reason"))
+    return rows.join(read_stage(spark, stage_path(root)).select("path", "line_no"), ["path", "line_no"], "left_anti")
 
 
 _SPARK_TYPES = {"string": T.StringType(), "timestamp": T.TimestampType(), "int": T.IntegerType(),
@@ -151,7 +157,7 @@ def _lookups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def enriched_fleet(spark: SparkSession, root: str, fleet: str, stage: DataFrame | None = None) -> DataFrame:
     """One fleet's enriched trips from ``stage`` (default: the raw trip files under ``root``, typed)."""
-    stage = stage if stage is not None else trip_files.canonical_trips(classified_lines(spark, root))
+    stage = stage if stage is not None else trip_files.canonical_trips(classified_lines(spark, root, fleet))
     lk = _lookups(spark, root)
     return ops.enrich_green(stage, lk) if fleet == "green" else ops.enrich_yellow(stage, lk)
 
@@ -196,7 +202,10 @@ def unified_trip_view(spark: SparkSession, root: str, out: str | None = None) ->
     """Enriched green and yellow trips in one 48-column view, written partitioned by pickup year and month."""
     prepare(spark)
     out = out or run_dir(spark, "unified_trip_view")
-    stage = trip_files.canonical_trips(classified_lines(spark, root))
+    # stored first, so that the text is read once and each fleet reads its own folder
+    ingest = run_dir(spark, "unified_trip_view_ingest")
+    write_ingest(classified_lines(spark, root), ingest)
+    stage = read_stage(spark, stage_path(ingest))
     view = ops.unified_view(enriched_fleet(spark, root, "green", stage), enriched_fleet(spark, root, "yellow", stage))
     write_view(view, out)
     return read_view(spark, out)
@@ -326,9 +335,10 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
                       catalog_table: str | None = None, resume: bool = True) -> DataFrame:
     """Rebuild the warehouse from raw files to the served extract, stage by stage.
 
-    Each stage writes its output under ``out`` and then a ``_DONE`` marker;
-    with ``resume`` a rerun skips stages already marked and redoes the
-    rest, each replacing its own output. The served catalog table is named
+    Each stage writes its output under ``out`` and then a marker that names
+    the state of the input files; with ``resume`` a rerun over unchanged files
+    skips stages already marked and redoes the rest, each replacing its own
+    output. The served catalog table is named
     from ``out`` unless given, so reruns into one folder replace one table.
     Returns per fleet the view's rows and the lines the ingest rejected.
     """
@@ -337,8 +347,10 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
     db_url = db_url or jdbc.embedded_url(out)
     name = catalog_table or f"served_{hashlib.sha1(out.encode()).hexdigest()[:12]}"
 
+    inputs = fs.fingerprint(spark, [table_path(root, t) for t in ("trip_file_lines", *lookups.LOOKUP_TABLES)])
+
     def stage(step: str, fn) -> None:
-        marker = f"{out}/{step}/_DONE"
+        marker = f"{out}/{step}/_DONE-{inputs}"
         if resume and fs.exists(spark, marker):
             return
         fn(f"{out}/{step}")

@@ -106,15 +106,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None, **options) -> DataFrame:
-    """Watch a folder of files of one format under a fixed schema."""
-    reader = spark.readStream.schema(schema).format(fmt).options(**options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
-
-
 def register_views(spark: SparkSession, root: str, names: list[str] = INPUT_TABLES) -> list[str]:
     """Expose input tables as temporary views for ad hoc SQL, including CTEs."""
     for name in names:
@@ -137,3 +128,9 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str], timestamp_for
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
             .option("timestampFormat", timestamp_format).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", error_column).csv(paths))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that several uses share one computation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,9 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import bounded_broadcast
-from cabflow.operators.partitioning import spread
-
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FILE_NAME_PATTERN = r"(green|yellow)_tripdata_(\d{4})-(\d{2})\.csv$"
 JUNK = "_junk"
@@ -118,7 +115,7 @@ def layout_for(fleet: str, year: int, month: int) -> Layout:
 
 def strip_cr(c: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 PERIOD_COLUMNS = ["fleet", "file_year", "file_month", "layout_id"]
@@ -218,14 +215,12 @@ def file_table(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict:
 def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
     """Tag each line as ``header``, ``blank`` or ``data`` and type the data lines.
 
-    The per-file table is broadcast after its size is checked (it has one
-    row per file) and joined back by path. A file's lines stay in one task
-    when a small input is spread, so a partitioned write of the result
-    opens few files per task.
+    Lines are gathered by file first, so a partitioned write of the result
+    opens few files per task; adaptive execution splits a file too large for
+    one task. The per-file table is joined back by path.
     """
-    # One row per file: kept in memory so the size check and the join share one computation.
-    files = bounded_broadcast(file_table(lines, layouts, strict).persist(), max_rows=500_000)
-    t = spread(lines, "path").withColumn("text", strip_cr(F.col("line"))).join(files, "path", "left")
+    gathered = lines.hint("rebalance", "path").withColumn("text", strip_cr(F.col("line")))
+    t = gathered.join(file_table(lines, layouts, strict), "path", "left")
     kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), F.lit("header"))
             .when(F.col("text").rlike(r"^\s*$"), F.lit("blank"))
             .otherwise(F.lit("data")))
@@ -354,10 +349,12 @@ def read_trip_csv(spark, paths: str | list[str], fleet: str, year: int, month: i
             v = F.lit(default).cast(typ) if default is not None else F.lit(None).cast(typ)
         cols[name] = v
     reason = F.when(F.col("_corrupt").isNotNull(), F.lit("field_count")).when(bad, F.lit("bad_value"))
-    typed = raw.select("path", "_corrupt", *[v.alias(k) for k, v in cols.items()], reason.alias("reason"))
+    fields = [F.coalesce(F.col(f"_f{i}"), F.lit("")) for i in range(layout.field_count)]
+    text = F.coalesce("_corrupt", F.concat_ws(",", *fields))
+    typed = raw.select("path", text.alias("line"), *[v.alias(k) for k, v in cols.items()], reason.alias("reason"))
     trips = with_partition_keys(typed.where(F.col("reason").isNull()).withColumns(
         {"taxi_type": F.lit(fleet), "line_no": F.lit(None).cast("int")})).select(*STAGE_COLUMNS)
-    rejects = typed.where(F.col("reason").isNotNull()).select("path", F.col("_corrupt").alias("line"), "reason")
+    rejects = typed.where(F.col("reason").isNotNull()).select("path", "line", "reason")
     return trips, rejects
 
 
@@ -389,8 +386,3 @@ def backfill_trips(spark, root: str, fleet: str, start: tuple[int, int], end: tu
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def read_text_trips(lines: DataFrame) -> DataFrame:
-    """Typed trips from raw lines whose file names carry fleet and month, headers and blanks dropped."""
-    return typed_data_lines(lines)

@@ -55,18 +55,6 @@ def batch_append_sink(path: str, fmt: str = "parquet") -> BatchFn:
     return write
 
 
-def fan_out(*sinks: BatchFn) -> BatchFn:
-    """Send one micro-batch to several sinks, computing it once."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for s in sinks:
-                s(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """All rows written by ``batch_append_sink`` (without the batch id column)."""
     reader = spark.read.format(fmt)
