@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.sources.tables import read_table
+from cabflow.session import run_dir
+from cabflow.sources.tables import read_table, stored
 
 #: A slot is template if it has the reference page's text on this share of the pages, of which there are so many.
 CONSTANT_SHARE = 0.8
@@ -214,7 +215,11 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text)`` of every page."""
+    """``(page_id, url, text)`` of every page.
+
+    The wrappers are stored first: their size is then known, and few enough reach the pages without a shuffle.
+    """
+    wrappers = stored(learn_wrappers(pages), run_dir(pages.sparkSession, "page_wrappers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +227,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(h or "", r, frozenset(t or ())) for h, r, t in zip(html, reference, template)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    wrapped = (pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(learn_wrappers(pages), "host", "left")
+    wrapped = (pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(wrappers, "host", "left")
                .select("page_id", "url", "html", "reference", "template"))
     return wrapped.mapInArrow(run, "page_id long, url string, text string")
 
