@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.session import local_path, run_dir
-from cabflow.sources.tables import read_table
+from cabflow.sources.tables import read_table, stored
 
 CHUNK_BYTES = 1 << 20
 SEGMENT_BYTES = 128 << 20
@@ -37,7 +37,8 @@ URL_MARKS = ":/?#[]@!$&'()*+,;=%~"
 def record_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Chunks of every page's record, in order, each with what its record header says.
 
-    The first page of those with equal payloads is a response; the others refer to it and have one empty chunk.
+    The first page of those with equal payloads is a response; the others refer to it and have one empty chunk. Digests
+    that occur twice are stored first: their size is then known, and few enough reach the pages without a shuffle.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     size = F.octet_length("payload").cast("long")
@@ -45,6 +46,7 @@ def record_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
              .select("*", F.sha2("payload", 256).alias("digest"), size.alias("size")))
     shared = (named.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
+    shared = stored(shared, run_dir(pages.sparkSession, "shared_payloads"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     own = F.when(refers.isNull(), F.col("payload")).otherwise(F.lit(b""))
     begins = F.sequence(F.lit(0).cast("long"), F.greatest(F.octet_length(own) - 1, F.lit(0)).cast("long"), F.lit(chunk_bytes).cast("long"))
