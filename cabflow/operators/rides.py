@@ -83,6 +83,54 @@ def arrival_totals(arrival_events: DataFrame) -> DataFrame:
                     geo.cell_centre_lat(F.col("cell")).alias("centre_lat"))
 
 
+def windowed_arrivals(events: DataFrame, size: str = "3 minutes", lateness: str = "60 seconds") -> DataFrame:
+    """Passengers arrived per cell and event-time window, for a stream of all accepted ride events.
+
+    Events that are no arrival count under a NULL cell, so that they move
+    the watermark too; leave that cell out of the result.
+    """
+    arrived = ~F.col("is_start") & geo.in_city(F.col("longitude"), F.col("latitude"))
+    cell = F.when(arrived, geo.grid_cell(F.col("longitude"), F.col("latitude")))
+    g = (events.withWatermark("event_time", lateness).groupBy(F.window("event_time", size).alias("w"), cell.alias("cell"))
+         .agg(F.sum("passenger_cnt").cast("long").alias("passengers")))
+    return g.select("cell", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "passengers")
+
+
+def completed_rides(events: DataFrame) -> DataFrame:
+    """One record per ride from its earliest start and latest end event; a ride may lack either.
+
+    Between events at the same time the smallest longitude, then latitude, decides.
+    """
+    is_start, micros = F.col("is_start"), F.unix_micros("event_time")
+    g = events.groupBy("ride_id").agg(
+        F.min(F.when(is_start, F.struct(micros.alias("at"), "longitude", "latitude"))).alias("s"),
+        # negative times put the latest end first
+        F.min(F.when(~is_start, F.struct((-micros).alias("at"), "longitude", "latitude"))).alias("e"),
+        F.max("passenger_cnt").alias("passengers"),
+        F.max(F.when(~is_start, F.col("travel_distance"))).alias("travel_distance"))
+    start, end = F.timestamp_micros("s.at"), F.timestamp_micros(-F.col("e.at"))
+    return g.select("ride_id", start.alias("start_time"), end.alias("end_time"),
+                    (F.unix_millis(end) - F.unix_millis(start)).alias("duration_ms"),
+                    F.col("s.longitude").alias("start_lon"), F.col("s.latitude").alias("start_lat"),
+                    F.col("e.longitude").alias("end_lon"), F.col("e.latitude").alias("end_lat"),
+                    "passengers", "travel_distance")
+
+
+def supply_and_demand(pings: DataFrame, rides: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Different vehicles and started rides per block and window inside the city, and rides per vehicle.
+
+    Repeats are removed before counting, so a busy block is spread over many tasks.
+    """
+    seen = pings.where("vehicle_id is not null").select(
+        F.col("ping_time").alias("event_time"), "longitude", "latitude", "vehicle_id", F.lit(None).cast("long").alias("ride_id"))
+    started = rides.where("is_start").select("event_time", "longitude", "latitude", F.lit(None).cast("string").alias("vehicle_id"), "ride_id")
+    placed = geo.with_blocks(seen.unionByName(started).where(geo.in_city(F.col("longitude"), F.col("latitude"))))
+    keys = ["block_x", "block_y", "window_start"]
+    different = placed.withColumn("window_start", F.window("event_time", size)["start"]).select(*keys, "vehicle_id", "ride_id").distinct()
+    return (different.groupBy(*keys).agg(F.count("vehicle_id").alias("vehicles"), F.count("ride_id").alias("ride_starts"))
+            .withColumn("pressure", F.try_divide("ride_starts", "vehicles")))
+
+
 def export_lines(rides: DataFrame) -> DataFrame:
     """Seven-field ride log lines; numbers print so that they read back to the same values."""
     line = F.concat_ws(

@@ -30,6 +30,15 @@ def with_minute_rate(trips: DataFrame) -> DataFrame:
     return trips.withColumn("minute_rate", F.try_divide(F.col("total_amount"), duration) * F.lit(60))
 
 
+def from_local_clock(trips: DataFrame, zone: str) -> DataFrame:
+    """Trips whose times hold the readings of a local clock, with the instants at which it showed them.
+
+    A reading that occurs twice in autumn means the first time; one that is
+    skipped in spring moves an hour later.
+    """
+    return trips.withColumns({c: F.to_utc_timestamp(c, zone) for c in ("pickup_datetime", "dropoff_datetime")})
+
+
 def attach_zone(rides: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner join of the pickup location to its zone; rides without a zone drop out.
 

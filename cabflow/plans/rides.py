@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions.messages import decode_pings
 from cabflow.operators import rides as ops
+from cabflow.operators.hotspots import keyable_pings
+from cabflow.plans.hotspots import PING_DECODE_SQL
 from cabflow.session import prepare, run_dir
 from cabflow.sources.tables import read_table, stream_table
 from cabflow.streaming import sinks
@@ -97,6 +100,48 @@ def arrival_upsert(spark: SparkSession, root: str, out: str | None = None,
     return sinks.read_upserted(spark, f"{base}/index").select("doc_id", "location", "time", "cnt")
 
 
+def _ride_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+    return ops.accepted_rides(ops.parse_ride_lines(stream_table(spark, root, "ride_event_lines", max_files_per_trigger)))
+
+
+def _landed(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
+    """Rows of a stream kept by micro-batch in ``folder``; a restart adds only what has arrived since."""
+    sinks.run_to_end(stream, sinks.batch_append_sink(f"{folder}/rows"), f"{folder}/checkpoint")
+    return sinks.read_batches(spark, f"{folder}/rows", stream.schema)
+
+
+def arrival_totals_windowed(spark: SparkSession, root: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Passengers arrived per city cell in three-minute windows, each emitted once, when it closes.
+
+    A window closes when an event of any kind is a minute past its end; its
+    state is dropped then, and events that come later are left out.
+    """
+    prepare(spark)
+    base = out or run_dir(spark, "arrival_totals_windowed")
+    result = ops.windowed_arrivals(_ride_stream(spark, root, max_files_per_trigger))
+    append = sinks.batch_append_sink(f"{base}/result")
+    sinks.run_to_end(result, lambda batch, n: append(batch.where("cell is not null"), n), f"{base}/checkpoint")
+    return sinks.read_batches(spark, f"{base}/result", result.schema)
+
+
+def completed_rides(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One record per ride from all start and end events of the stream, however late they came."""
+    prepare(spark)
+    base = out or run_dir(spark, "completed_rides")
+    return ops.completed_rides(_landed(spark, _ride_stream(spark, root, max_files_per_trigger), f"{base}/events"))
+
+
+def live_supply_demand(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reporting vehicles against started rides per block and ten minutes, from both live streams."""
+    prepare(spark)
+    base = out or run_dir(spark, "live_supply_demand")
+    pings = keyable_pings(decode_pings(stream_table(spark, root, "vehicle_pings", max_files_per_trigger)))
+    return ops.supply_and_demand(
+        _landed(spark, pings.select("vehicle_id", "ping_time", "longitude", "latitude"), f"{base}/pings"),
+        _landed(spark, _ride_stream(spark, root, max_files_per_trigger), f"{base}/rides"))
+
+
 RIDE_PARSE_SQL = r"""
 SELECT source, line, f,
        TRY_CAST(f[1] AS BIGINT) AS ride_id,
@@ -147,3 +192,34 @@ FROM ({_GRID_SQL})
 WHERE NOT is_start AND longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0
 GROUP BY gx, gy
 """
+
+ARRIVAL_TOTALS_WINDOWED_SQL = f"""
+SELECT cell, w AS window_start, w + INTERVAL 3 MINUTE AS window_end, SUM(passenger_cnt) AS passengers
+FROM (SELECT CAST(gx + 250 * gy AS INTEGER) AS cell, make_timestamp(epoch_us(event_time) // 180000000 * 180000000) AS w, passenger_cnt
+      FROM ({_GRID_SQL})
+      WHERE NOT is_start AND longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0)
+WHERE w + INTERVAL 3 MINUTE <= (SELECT MAX(event_time) - INTERVAL 1 MINUTE FROM ({RIDE_EVENT_LOAD_SQL}))
+GROUP BY 1, 2
+"""
+
+COMPLETED_RIDES_SQL = f"""
+WITH e AS ({RIDE_EVENT_LOAD_SQL}),
+s AS (SELECT * FROM e WHERE is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY event_time, longitude, latitude) = 1),
+f AS (SELECT * FROM e WHERE NOT is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY event_time DESC, longitude, latitude) = 1),
+m AS (SELECT ride_id, MAX(passenger_cnt) AS passengers, MAX(travel_distance) FILTER (WHERE NOT is_start) AS travel_distance FROM e GROUP BY 1)
+SELECT m.ride_id, s.event_time AS start_time, f.event_time AS end_time, epoch_ms(f.event_time) - epoch_ms(s.event_time) AS duration_ms,
+       s.longitude AS start_lon, s.latitude AS start_lat, f.longitude AS end_lon, f.latitude AS end_lat, m.passengers, m.travel_distance
+FROM m LEFT JOIN s USING (ride_id) LEFT JOIN f USING (ride_id)
+"""
+
+LIVE_SUPPLY_DEMAND_SQL = f"""
+SELECT CAST(FLOOR(FLOOR((longitude + 74.25) / 0.00025) / 20) AS INTEGER) AS block_x,
+       CAST(FLOOR(FLOOR((latitude - 40.5) / 0.00025) / 20) AS INTEGER) AS block_y,
+       make_timestamp(epoch_us(t) // 600000000 * 600000000) AS window_start,
+       COUNT(DISTINCT vehicle_id) AS vehicles, COUNT(DISTINCT ride_id) AS ride_starts,
+       CASE WHEN COUNT(DISTINCT vehicle_id) > 0 THEN COUNT(DISTINCT ride_id) / COUNT(DISTINCT vehicle_id) END AS pressure
+FROM (SELECT ping_time AS t, longitude, latitude, vehicle_id, NULL AS ride_id FROM ({PING_DECODE_SQL}) WHERE vehicle_id IS NOT NULL
+      UNION ALL SELECT event_time, longitude, latitude, NULL, ride_id FROM ({RIDE_EVENT_LOAD_SQL}) WHERE is_start)
+WHERE longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0
+GROUP BY 1, 2, 3
+"""

@@ -89,17 +89,20 @@ def write_ingest(classified: DataFrame, root: str, fmt: str = "parquet", mode: s
     _writer(out, mode, fmt, ("output", "taxi_type", *STAGE_PARTITIONS)).save(root)
 
 
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """All lines that the loads into an ingest output rejected."""
+    path, schema = quarantine_path(root), "path string, line_no int, line string, reason string"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select("path", "line_no", "line", "reason")
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines of an ingest output: path, line number, unchanged line and reason.
 
     A line that a later load accepted is no longer among them.
     """
-    path = quarantine_path(root)
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], "path string, line_no int, line string, reason string")
-    rows = (spark.read.schema("path string, line_no int, line string, reason string").parquet(path)
-            .select("path", "line_no", "line", "reason"))
-    return rows.join(read_stage(spark, stage_path(root)).select("path", "line_no"), ["path", "line_no"], "left_anti")
+    return read_rejects(spark, root).join(read_stage(spark, stage_path(root)).select("path", "line_no"), ["path", "line_no"], "left_anti")
 
 
 _SPARK_TYPES = {"string": T.StringType(), "timestamp": T.TimestampType(), "int": T.IntegerType(),
@@ -290,10 +293,14 @@ def merge_into_stage(spark: SparkSession, new_lines: DataFrame, stage: str, scra
     dynamic partition overwrite, so the stage is never read and
     overwritten by the same job.
     """
-    keys = ["taxi_type", *STAGE_PARTITIONS]
     incoming = trip_files.canonical_trips(trip_files.classify_lines(new_lines))
     incoming.write.mode("overwrite").parquet(f"{scratch}/incoming")
-    incoming = spark.read.schema(STAGE_SCHEMA).parquet(f"{scratch}/incoming")
+    merge_trips(spark, spark.read.schema(STAGE_SCHEMA).parquet(f"{scratch}/incoming"), stage, scratch)
+
+
+def merge_trips(spark: SparkSession, incoming: DataFrame, stage: str, scratch: str) -> None:
+    """Merge stored, typed trips into the stage as ``merge_into_stage`` does."""
+    keys = ["taxi_type", *STAGE_PARTITIONS]
     touched = [tuple(r) for r in incoming.select(*keys).distinct().collect()]
     if fs.exists(spark, stage) and touched:
         current = read_stage(spark, stage).where(_partition_filter(keys, touched))
@@ -326,6 +333,66 @@ def trip_stage_incremental_merge(spark: SparkSession, root: str, stage: str | No
     return stage_counts(read_stage(spark, stage))
 
 
+#: First and last month of each fleet that a backfill loads when not told otherwise.
+BACKFILL_MONTHS = {"green": ("2013-08", "2017-06"), "yellow": ("2009-01", "2017-06")}
+
+
+def trip_range_backfill(spark: SparkSession, root: str, months: dict[str, tuple[str, str]] | None = None,
+                        out: str | None = None) -> DataFrame:
+    """Load every monthly file of a range per fleet into the stage; report loaded and rejected lines of each month.
+
+    Months without a file are reported with zeros. Stage rows of other files
+    stay, and a second load of the same files replaces their rows. Rejected
+    lines go to ``out/rejected`` with their text and reason.
+    """
+    prepare(spark)
+    months = months or BACKFILL_MONTHS
+    scratch = run_dir(spark, "trip_range_backfill")
+    out = out or f"{scratch}/out"
+    month = trip_files.file_month(F.col("path"))
+    in_range = F.lit(False)
+    for fleet, (first, last) in months.items():
+        in_range = in_range | month.between(f"{fleet} {first}", f"{fleet} {last}")
+    lines = read_table(spark, root, "trip_file_lines").where(in_range)
+
+    write_ingest(trip_files.classify_lines(lines), f"{scratch}/load")
+    loaded = read_stage(spark, stage_path(f"{scratch}/load"))
+    rejected = read_rejects(spark, f"{scratch}/load")
+    merge_trips(spark, loaded, stage_path(out), scratch)
+    (rejected.withColumn("file", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file").parquet(f"{out}/rejected"))
+
+    def counted(rows: DataFrame, is_loaded: int, is_rejected: int) -> DataFrame:
+        return rows.select("path", F.lit(is_loaded).alias("loaded"), F.lit(is_rejected).alias("rejected"))
+
+    files = (counted(lines, 0, 0).unionByName(counted(loaded, 1, 0)).unionByName(counted(rejected, 0, 1))
+             .groupBy("path").agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")))
+    totals = (files.groupBy(month.alias("file")).agg(F.count(F.lit(1)).alias("files"), F.sum("loaded").alias("loaded_rows"),
+                                                     F.sum("rejected").alias("rejected_rows")))
+    ranges = spark.createDataFrame([(fleet, first, last) for fleet, (first, last) in months.items()],
+                                   "taxi_type string, first string, last string")
+    each = F.explode(F.sequence(F.to_date("first", "yyyy-MM"), F.to_date("last", "yyyy-MM"), F.expr("INTERVAL 1 MONTH")))
+    wanted = ranges.select("taxi_type", each.alias("day")).select("taxi_type", F.date_format("day", "yyyy-MM").alias("file_month"))
+    return (wanted.join(totals, F.concat_ws(" ", "taxi_type", "file_month") == F.col("file"), "left").drop("file")
+            .fillna(0, ["files", "loaded_rows", "rejected_rows"]))
+
+
+def _all_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trip_file_lines").unionByName(read_table(spark, root, "trip_file_redeliveries"))
+
+
+def trip_file_layout_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per fleet and month, raw files and lines that do not keep the layout of their month, redelivered files included."""
+    prepare(spark)
+    return trip_files.layout_drift(_all_deliveries(spark, root), read_table(spark, root, "trip_file_layouts"))
+
+
+def combined_fleet_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rides of all raw files of both fleets by the names in their headers; unreadable lines keep their text."""
+    prepare(spark)
+    return trip_files.trips_by_header(_all_deliveries(spark, root))
+
+
 # ---- end to end ----------------------------------------------------------------------------------------------
 
 STAGES = ("lookups", "ingest", "green", "yellow", "view", "extract")

@@ -7,7 +7,7 @@ array lookups of the Spark jobs, so the two formulations check each other.
 from __future__ import annotations
 
 from cabflow.operators.warehouse import CALENDAR_PARTS, SERVING_COLUMNS, VIEW_COLUMNS, YELLOW_ABSENT
-from cabflow.sources.trip_files import ABSENT_DEFAULTS, CANONICAL, DEFAULT_EXTRACT_SPEC, FILE_NAME_PATTERN, LAYOUTS
+from cabflow.sources.trip_files import ABSENT_DEFAULTS, CANONICAL, COMBINED_FIELDS, DEFAULT_EXTRACT_SPEC, FILE_NAME_PATTERN, LAYOUTS
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP"}
 
@@ -219,3 +219,66 @@ WHERE regexp_matches(path, 'yellow_tripdata_20(09|1[0-4])-\\d{{2}}\\.csv$') AND
 
 
 GEOHASH_TRIP_STREAM_SQL = _geohash_trip_stream_sql()
+
+TRIP_RANGE_BACKFILL_SQL = f"""
+WITH c AS ({CLASSIFIED_LINES_SQL}),
+n AS (
+  SELECT fleet, format('{{:04d}}-{{:02d}}', file_year, file_month) AS m, COUNT(DISTINCT path) AS files,
+         COUNT(*) FILTER (WHERE kind = 'data' AND reason IS NULL) AS loaded_rows,
+         COUNT(*) FILTER (WHERE kind = 'data' AND reason IS NOT NULL) AS rejected_rows
+  FROM c GROUP BY 1, 2
+), wanted AS (
+  SELECT 'green' AS taxi_type, strftime(d, '%Y-%m') AS file_month FROM range(DATE '2013-08-01', DATE '2017-07-01', INTERVAL 1 MONTH) r(d)
+  UNION ALL
+  SELECT 'yellow', strftime(d, '%Y-%m') FROM range(DATE '2009-01-01', DATE '2017-07-01', INTERVAL 1 MONTH) r(d)
+)
+SELECT taxi_type, file_month, COALESCE(files, 0) AS files, COALESCE(loaded_rows, 0) AS loaded_rows,
+       COALESCE(rejected_rows, 0) AS rejected_rows
+FROM wanted LEFT JOIN n ON fleet = taxi_type AND m = file_month
+"""
+
+_ALL_DATA_LINES_SQL = r"""
+WITH l AS (
+  SELECT path, line_no, regexp_replace(line, '\r\z', '') AS text
+  FROM (SELECT path, line_no, line FROM trip_file_lines UNION ALL SELECT path, line_no, line FROM trip_file_redeliveries)
+), h AS (
+  SELECT path, any_value(text) FILTER (WHERE line_no = 1) AS header FROM l GROUP BY 1
+), k AS (
+  SELECT path, line_no, text, header, string_split(text, ',') AS f, regexp_extract(path, '(green|yellow)_tripdata', 1) AS fleet,
+         regexp_extract(path, '(\d{4}-\d{2})\.csv$', 1) AS file_month,
+         line_no = 1 OR COALESCE(text = header, false) OR COALESCE(regexp_matches(text, '^\s*$'), false) AS other
+  FROM l JOIN h USING (path)
+)
+"""
+
+TRIP_FILE_LAYOUT_DRIFT_SQL = _ALL_DATA_LINES_SQL + """
+, d AS (
+  SELECT k.*, taxi_type, field_count, lower(k.header) IS DISTINCT FROM lower(o.header) AS wrong_header, len(f) <> field_count AS wrong_count
+  FROM k JOIN trip_file_layouts o ON fleet = taxi_type AND file_month BETWEEN first_month AND last_month
+)
+SELECT taxi_type, file_month, field_count AS expected_fields, COUNT(DISTINCT path) AS files,
+       COUNT(DISTINCT CASE WHEN wrong_header THEN path END) AS wrong_header_files,
+       COUNT(*) FILTER (WHERE NOT other) AS data_lines,
+       COUNT(*) FILTER (WHERE NOT other AND wrong_header) AS wrong_header_lines,
+       COUNT(*) FILTER (WHERE NOT other AND wrong_count) AS wrong_count_lines,
+       COUNT(*) FILTER (WHERE NOT other AND (wrong_header OR wrong_count)) AS drifted_lines
+FROM d GROUP BY 1, 2, 3
+"""
+
+
+def _by_name(name: str) -> str:
+    return f"f[list_position(names, '{name}')]"
+
+
+_BY_NAME = {column: (_by_name(name), _typed(_by_name(name), typ)) for name, (column, typ) in COMBINED_FIELDS.items()}
+COMBINED_FLEET_FILES_SQL = _ALL_DATA_LINES_SQL + f"""
+, n AS (
+  SELECT *, [regexp_replace(x, '^[tl]pep_', '') FOR x IN string_split(lower(header), ',')] AS names FROM k WHERE NOT other
+), t AS (
+  SELECT *, {", ".join(f"CASE WHEN {raw} <> '' THEN {typed} END AS {c}" for c, (raw, typed) in _BY_NAME.items())} FROM n
+)
+SELECT path, line_no, fleet AS taxi_type, {", ".join(_BY_NAME)},
+       CASE WHEN len(f) < len(names) OR {" OR ".join(f"COALESCE({raw} <> '', false) AND {c} IS NULL" for c, (raw, _) in _BY_NAME.items())}
+            THEN text END AS error
+FROM t
+"""

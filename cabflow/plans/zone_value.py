@@ -40,6 +40,22 @@ def zone_value(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{out}/report")
 
 
+def zone_value_local_time(spark: SparkSession, root: str, out: str | None = None, zone: str = "America/New_York",
+                          after: dt.datetime = ops.PERIOD[0], before: dt.datetime = ops.PERIOD[1]) -> DataFrame:
+    """Zone value over day and night trips whose times are readings of local clocks, right across clock changes.
+
+    The period bounds are clock readings too, so they reach the scan. The
+    report is one file sorted by hour.
+    """
+    prepare(spark)
+    out = out or run_dir(spark, "zone_value_local_time")
+    columns = ["taxi_type", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "total_amount"]
+    day, night = (ops.filter_period(read_table(spark, root, t).select(*columns), after, before) for t in ("taxi_trips", "night_trips"))
+    rates = ops.with_minute_rate(ops.from_local_clock(day.unionByName(night), zone))
+    ops.write_sorted_report(ops.zone_value(ops.attach_zone(rates, read_table(spark, root, "taxi_zones"))), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 ZONE_RIDE_RATES_SQL = """
 WITH t AS (
   SELECT *, date_diff('second', pickup_datetime, dropoff_datetime) AS duration
@@ -65,3 +81,22 @@ SELECT location_id, date_trunc('hour', pickup_datetime) AS pickup_hour,
             THEN COUNT(CASE WHEN taxi_type = 'green' THEN minute_rate END) END AS green_count
 FROM r GROUP BY 1, 2
 """
+
+_CLOCK_SQL = """
+CASE WHEN {c} >= make_date(year({c}), 3, 8) + CAST((7 - dayofweek(make_date(year({c}), 3, 8))) % 7 AS INTEGER) + INTERVAL 3 HOUR
+      AND {c} < make_date(year({c}), 11, 1) + CAST((7 - dayofweek(make_date(year({c}), 11, 1))) % 7 AS INTEGER) + INTERVAL 2 HOUR
+     THEN {c} + INTERVAL 4 HOUR ELSE {c} + INTERVAL 5 HOUR END
+"""
+
+# Clocks go forward on the second Sunday of March and back on the first Sunday of November.
+ZONE_VALUE_LOCAL_TIME_SQL = f"""
+WITH readings AS (
+  SELECT taxi_type, CAST(pickup_datetime AS TIMESTAMP) AS p, CAST(dropoff_datetime AS TIMESTAMP) AS d, pickup_location_id, total_amount
+  FROM (SELECT taxi_type, pickup_datetime, dropoff_datetime, pickup_location_id, total_amount FROM taxi_trips
+        UNION ALL SELECT taxi_type, pickup_datetime, dropoff_datetime, pickup_location_id, total_amount FROM night_trips)
+), taxi_trips AS (
+  SELECT taxi_type, {_CLOCK_SQL.format(c="p")} AS pickup_datetime, {_CLOCK_SQL.format(c="d")} AS dropoff_datetime,
+         pickup_location_id, total_amount
+  FROM readings WHERE p > TIMESTAMP '2017-01-01' AND p < TIMESTAMP '2019-01-01'
+), """ + ZONE_VALUE_SQL.strip().removeprefix("WITH ").replace(
+    "2017-01-01 00:00:00+00", "2017-01-01 05:00:00+00").replace("2019-01-01 00:00:00+00", "2019-01-01 05:00:00+00")

@@ -47,6 +47,7 @@ def _struct(fields) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "taxi_trips": _struct(TRIP_COLUMNS),
     "trip_file_lines": _struct([("path", T.StringType()), ("line_no", T.IntegerType()), ("line", T.StringType())]),
+    "trip_file_redeliveries": _struct([("path", T.StringType()), ("line_no", T.IntegerType()), ("line", T.StringType())]),
     "payment_events": _struct([
         ("offset", T.LongType()), ("partition", T.IntegerType()),
         ("publish_time", T.TimestampType()), ("value", T.StringType()),

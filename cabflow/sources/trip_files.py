@@ -199,17 +199,29 @@ def parse_fields(df: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, text: str
     return df.withColumn("reason", reason).drop("_raw", "_nfields")
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with its header: line 1 without a trailing CR, NULL if absent."""
+    paths = lines.select("path").distinct()
+    first = (lines.where(F.col("line_no") == 1).select("path", strip_cr(F.col("line")).alias("header"))
+             .dropDuplicates(["path"]))
+    return paths.join(first, "path", "left")
+
+
 def file_table(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
-    """One row per file: its header (line 1 without a trailing CR, NULL if absent), period and layout.
+    """One row per file: its header, period and layout.
 
     File-name parsing runs once per file instead of once per line. Listing
     the paths reads only the path column, and the header lookup's filter on
     ``line_no`` reaches the Parquet scan.
     """
-    paths = lines.select("path").distinct()
-    first = (lines.where(F.col("line_no") == 1).select("path", strip_cr(F.col("line")).alias("header"))
-             .dropDuplicates(["path"]))
-    return with_file_period(paths.join(first, "path", "left"), layouts, strict)
+    return with_file_period(file_headers(lines), layouts, strict)
+
+
+def line_kind() -> Column:
+    """``header``, ``blank`` or ``data``, from a line's number, its ``text`` and the ``header`` of its file."""
+    return (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), F.lit("header"))
+            .when(F.col("text").rlike(r"^\s*$"), F.lit("blank"))
+            .otherwise(F.lit("data")))
 
 
 def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
@@ -221,10 +233,7 @@ def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, stri
     """
     gathered = lines.hint("rebalance", "path").withColumn("text", strip_cr(F.col("line")))
     t = gathered.join(file_table(lines, layouts, strict), "path", "left")
-    kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("header")), F.lit("header"))
-            .when(F.col("text").rlike(r"^\s*$"), F.lit("blank"))
-            .otherwise(F.lit("data")))
-    parsed = parse_fields(t.withColumn("kind", kind), layouts)
+    parsed = parse_fields(t.withColumn("kind", line_kind()), layouts)
     return parsed.withColumn("reason", F.when(F.col("kind") == F.lit("data"), F.col("reason")))
 
 
@@ -292,6 +301,73 @@ def audit(classified: DataFrame) -> DataFrame:
         "crlf_lines")
 
 
+def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Data lines split into ``fields``, with the columns of their file."""
+    t = lines.withColumn("text", strip_cr(F.col("line"))).join(files, "path")
+    return t.where(line_kind() == F.lit("data")).withColumn("fields", F.split("text", ",", -1))
+
+
+# Fields of the combined ride table: name in a header, in lower case and without its fleet prefix -> (column, type).
+COMBINED_FIELDS: dict[str, tuple[str, str]] = {
+    "pickup_datetime": ("pickup_datetime", "timestamp"),
+    "dropoff_datetime": ("dropoff_datetime", "timestamp"),
+    "passenger_count": ("passenger_count", "int"),
+    "trip_distance": ("trip_distance", "double"),
+    "pulocationid": ("pickup_location_id", "int"),
+    "dolocationid": ("dropoff_location_id", "int"),
+    "total_amount": ("total_amount", "double"),
+}
+
+
+def trips_by_header(lines: DataFrame) -> DataFrame:
+    """Data lines of both fleets typed by the column names in their file's own header, wherever those stand.
+
+    A name the header lacks gives NULL. ``error`` holds the text of a line
+    that has fewer fields than names or a field that fails its type.
+    """
+    names = F.transform(F.split(F.lower("header"), ",", -1), lambda n: F.regexp_replace(n, "^[tl]pep_", ""))
+    files = file_table(lines, strict=False).select("path", "header", F.col("fleet").alias("taxi_type"), names.alias("names"))
+    data = _data_lines(lines, files.withColumns({f"_at_{n}": F.array_position("names", n).cast("int") - 1 for n in COMBINED_FIELDS}))
+    raw = {n: F.get("fields", F.col(f"_at_{n}")) for n in COMBINED_FIELDS}
+    typed = data.select("*", *[F.when(raw[n] != F.lit(""), _typed(raw[n], typ)).cast(typ).alias(column)
+                               for n, (column, typ) in COMBINED_FIELDS.items()])
+    bad = reduce(lambda a, b: a | b, [F.coalesce(raw[n] != F.lit(""), F.lit(False)) & F.col(column).isNull()
+                                      for n, (column, _) in COMBINED_FIELDS.items()])
+    error = F.when((F.size("fields") < F.size("names")) | bad, F.col("text"))
+    return typed.select("path", "line_no", "taxi_type", *[column for column, _ in COMBINED_FIELDS.values()], error.alias("error"))
+
+
+def layout_drift(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per fleet and month, the files and data lines that differ from the layout their file name selects.
+
+    ``layouts`` has the field count and header of each fleet's periods. A
+    file without a layout stops the job with an error naming its path.
+    """
+    month = F.format_string("%04d-%02d", "file_year", "file_month")
+    files = file_table(lines, strict=False).select("path", "header", "fleet", month.alias("file_month"))
+    known = layouts.select("taxi_type", "first_month", "last_month", "field_count", F.col("header").alias("layout_header"))
+    files = files.join(known, (F.col("fleet") == F.col("taxi_type")) & F.col("file_month").between(F.col("first_month"), F.col("last_month")), "left")
+    unknown = F.raise_error(F.concat(F.lit("no layout for trip file: "), F.col("path"))).cast("int")
+    files = files.select("path", "header", F.col("fleet").alias("taxi_type"), "file_month",
+                         F.coalesce("field_count", unknown).alias("expected_fields"),
+                         (~F.lower("header").eqNullSafe(F.lower("layout_header"))).alias("wrong_header"))
+    counts = (_data_lines(lines, files.select("path", "header", "expected_fields")).groupBy("path")
+              .agg(F.count(F.lit(1)).alias("data"), F.count_if(F.size("fields") != F.col("expected_fields")).alias("wrong_count")))
+    per_file = files.join(counts, "path", "left").fillna(0, ["data", "wrong_count"])
+    return per_file.groupBy("taxi_type", "file_month", "expected_fields").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("wrong_header").alias("wrong_header_files"),
+        F.sum("data").alias("data_lines"),
+        F.sum(F.when(F.col("wrong_header"), F.col("data")).otherwise(0)).alias("wrong_header_lines"),
+        F.sum("wrong_count").alias("wrong_count_lines"),
+        F.sum(F.when(F.col("wrong_header"), F.col("data")).otherwise(F.col("wrong_count"))).alias("drifted_lines"))
+
+
+def file_month(path: Column) -> Column:
+    """Fleet and month of a trip file's name, such as ``green 2013-08``; empty for other files."""
+    return F.regexp_replace(F.regexp_extract(path, r"(?:^|/)([a-z]+_tripdata_\d{4}-\d{2})\.csv$", 1), "_tripdata_", " ")
+
+
 def file_batch(path: Column) -> Column:
     """Upload batch number from a ``batch=NNN`` folder in the path (NULL without one)."""
     b = F.regexp_extract(path, r"batch=(\d+)", 1)
