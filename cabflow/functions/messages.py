@@ -76,14 +76,14 @@ def complete_events(events: DataFrame) -> DataFrame:
     return events.where(is_complete())
 
 
-def decode_pings(messages: DataFrame, value: str = "value") -> DataFrame:
+def decode_pings(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("offset",)) -> DataFrame:
     """Parse vehicle ping JSON; rows keep ``offset`` and the raw ``datetime`` text.
 
     latitude and longitude must be JSON numbers and datetime must match
     ``yyyy-MM-dd HH:mm:ss``; anything else gives NULL. Nothing is dropped here.
     """
     p = one_object(F.col(value), PING_JSON_SCHEMA)
-    keep = [F.col(c) for c in ("offset",) if c in messages.columns]
+    keep = [F.col(c) for c in keep if c in messages.columns]
     return messages.select(
         *keep,
         p["vehicle_id"].alias("vehicle_id"),

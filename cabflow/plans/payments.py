@@ -2,7 +2,8 @@
 
 The stateful jobs read ``payment_events`` as a stream, keep their state in a
 checkpoint and re-emit or upsert their result on every trigger; the returned
-DataFrame is the final result over all messages.
+DataFrame is the final result over all messages. In place of the tables' root
+they also take a stream of messages, such as ``topics.kafka_stream(...)``.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from cabflow.streaming.index import bulk_index_sink, read_bulk_documents
 DECODED_COLUMNS = ["offset", "partition", "id", "event_time", "tour_value", "id_driver", "id_passenger", "location"]
 
 
-def _stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return decode_payments(stream_table(spark, root, "payment_events", max_files_per_trigger))
+def _messages(spark: SparkSession, root: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    return root if isinstance(root, DataFrame) else stream_table(spark, root, "payment_events", max_files_per_trigger)
 
 
-def _complete_mode(spark: SparkSession, root: str, job: str, build, out: str | None = None,
+def _stream(spark: SparkSession, root: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    return decode_payments(_messages(spark, root, max_files_per_trigger))
+
+
+def _complete_mode(spark: SparkSession, root: str | DataFrame, job: str, build, out: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a stateful aggregate over the payment stream, replacing the whole result on each trigger."""
     base = out or run_dir(spark, job)
@@ -36,7 +41,7 @@ def _complete_mode(spark: SparkSession, root: str, job: str, build, out: str | N
     return spark.read.parquet(f"{base}/result")
 
 
-def payment_event_decode(spark: SparkSession, root: str, out: str | None = None, console: bool = True,
+def payment_event_decode(spark: SparkSession, root: str | DataFrame, out: str | None = None, console: bool = True,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode the payment stream into typed, flat events and send it to a console and a file sink.
 
@@ -68,7 +73,7 @@ def payment_event_validate(spark: SparkSession, root: str, rule: str = "complete
     return flags.select("offset", *VALIDITY_RULES)
 
 
-def driver_trip_counts(spark: SparkSession, root: str, out: str | None = None,
+def driver_trip_counts(spark: SparkSession, root: str | DataFrame, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running leaderboard of complete events per driver, largest first."""
     prepare(spark)
@@ -76,7 +81,7 @@ def driver_trip_counts(spark: SparkSession, root: str, out: str | None = None,
     return r.orderBy(F.desc("trip_count"), F.asc("id_driver"))
 
 
-def event_driver_counts(spark: SparkSession, root: str, out: str | None = None,
+def event_driver_counts(spark: SparkSession, root: str | DataFrame, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of all messages per event id and driver; NULLs form their own groups."""
     prepare(spark)
@@ -84,7 +89,7 @@ def event_driver_counts(spark: SparkSession, root: str, out: str | None = None,
                           lambda e: ops.running_counts(e, ["id", "id_driver"]), out, max_files_per_trigger)
 
 
-def driver_event_counts_unfiltered(spark: SparkSession, root: str, out: str | None = None,
+def driver_event_counts_unfiltered(spark: SparkSession, root: str | DataFrame, out: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of all messages per driver; bad messages fall in the NULL group."""
     prepare(spark)
@@ -92,7 +97,7 @@ def driver_event_counts_unfiltered(spark: SparkSession, root: str, out: str | No
                           lambda e: ops.running_counts(e, ["id_driver"]), out, max_files_per_trigger)
 
 
-def driver_window_counts(spark: SparkSession, root: str, size: str = "3 minutes", out: str | None = None,
+def driver_window_counts(spark: SparkSession, root: str | DataFrame, size: str = "3 minutes", out: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Complete events per driver in tumbling event-time windows, late events included."""
     prepare(spark)
@@ -100,7 +105,7 @@ def driver_window_counts(spark: SparkSession, root: str, size: str = "3 minutes"
                           lambda e: ops.driver_window_counts(e, size), out, max_files_per_trigger)
 
 
-def driver_window_counts_watermarked(spark: SparkSession, root: str, size: str = "3 minutes",
+def driver_window_counts_watermarked(spark: SparkSession, root: str | DataFrame, size: str = "3 minutes",
                                      lateness: str = "60 seconds", out: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Driver window counts with a lateness bound: only closed windows are emitted, and their state is evicted.
@@ -115,7 +120,7 @@ def driver_window_counts_watermarked(spark: SparkSession, root: str, size: str =
     return sinks.read_batches(spark, f"{base}/result", result.schema)
 
 
-def orders_by_window(spark: SparkSession, root: str, size: str = "3 minutes", out: str | None = None,
+def orders_by_window(spark: SparkSession, root: str | DataFrame, size: str = "3 minutes", out: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Complete events per tumbling window over all drivers."""
     prepare(spark)
@@ -123,13 +128,13 @@ def orders_by_window(spark: SparkSession, root: str, size: str = "3 minutes", ou
                           lambda e: ops.orders_by_window(e, size), out, max_files_per_trigger)
 
 
-def latest_top_driver(spark: SparkSession, root: str, size: str = "3 minutes") -> DataFrame:
+def latest_top_driver(spark: SparkSession, root: str | DataFrame, size: str = "3 minutes") -> DataFrame:
     """The leading driver of the most recent window of the running driver window counts."""
     prepare(spark)
     return ops.latest_top_driver(driver_window_counts(spark, root, size))
 
 
-def driver_earnings_per_minute(spark: SparkSession, root: str, size: str = "1 minute", out: str | None = None,
+def driver_earnings_per_minute(spark: SparkSession, root: str | DataFrame, size: str = "1 minute", out: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Tour value and number of tours per driver per one-minute window."""
     prepare(spark)
@@ -146,7 +151,7 @@ def top_drivers_by_area(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 RELAY_FIELDS = ["id", "event_date", "tour_value", "id_driver", "id_passenger", "location"]
 
 
-def payment_relay_to_topic(spark: SparkSession, root: str, topic_root: str | None = None, topic: str = "payments_out",
+def payment_relay_to_topic(spark: SparkSession, root: str | DataFrame, topic_root: str | None = None, topic: str = "payments_out",
                            checkpoint: str | None = None, kafka_servers: str | None = None) -> DataFrame:
     """Relay every payment message to another topic as JSON keyed by its event id, nothing filtered."""
     prepare(spark)
@@ -156,7 +161,7 @@ def payment_relay_to_topic(spark: SparkSession, root: str, topic_root: str | Non
     msgs = topics.as_messages(_stream(spark, root), key="id", value_cols=RELAY_FIELDS)
     sink = topics.kafka_sink(kafka_servers, topic) if kafka_servers else topics.folder_topic_sink(topic_root, topic)
     sinks.run_to_end(msgs, sink, checkpoint)
-    return topics.read_topic_messages(spark, topic_root, topic)
+    return topics.read_topic_messages(spark, topic_root, topic, kafka_servers)
 
 
 def payment_topic_replay(spark: SparkSession, root: str, starting_offsets: dict[int, int] | None = None,
@@ -173,7 +178,9 @@ def payment_topic_replay(spark: SparkSession, root: str, starting_offsets: dict[
     base = out or run_dir(spark, "payment_topic_replay")
     subscribed = subscribe or ([] if pattern else ["payment_events"])
     if kafka_servers:
-        offsets = ({"payment_events": {str(p): o for p, o in starting_offsets.items()}} if starting_offsets
+        if starting_offsets and pattern:
+            raise ValueError("starting offsets on a broker need topic names, not a pattern")
+        offsets = ({t: {str(p): o for p, o in starting_offsets.items()} for t in subscribed} if starting_offsets
                    else "earliest")
         s = topics.kafka_stream(spark, kafka_servers, subscribed, pattern, offsets)
     else:
@@ -199,11 +206,11 @@ def clean_event_log(lines: DataFrame, source_type: str = "taxi_event") -> DataFr
         F.lit(source_type).alias("source_type"), F.current_timestamp().alias("ingest_time"))
 
 
-def event_log_clean(spark: SparkSession, root: str, index: str = "taxi_event", out: str | None = None) -> DataFrame:
+def event_log_clean(spark: SparkSession, root: str | DataFrame, index: str = "taxi_event", out: str | None = None) -> DataFrame:
     """Clean the payment log and append the documents to a search index in bulk format; returns the indexed documents."""
     prepare(spark)
     base = out or run_dir(spark, "event_log_clean")
-    docs = clean_event_log(stream_table(spark, root, "payment_events"))
+    docs = clean_event_log(_messages(spark, root))
     sinks.run_to_end(docs, bulk_index_sink(f"{base}/index", index, id_col="offset"), f"{base}/checkpoint")
     return read_bulk_documents(spark, f"{base}/index", EVENT_LOG_SCHEMA)
 
@@ -218,7 +225,7 @@ def profile_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         F.schema_of_variant_agg("v").alias("schema"))
 
 
-def payment_event_profile(spark: SparkSession, root: str, every: str = "3 seconds", out: str | None = None,
+def payment_event_profile(spark: SparkSession, root: str | DataFrame, every: str = "3 seconds", out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per micro-batch of raw payment lines: infer the JSON schema and report the row count.
 
@@ -227,7 +234,7 @@ def payment_event_profile(spark: SparkSession, root: str, every: str = "3 second
     """
     prepare(spark)
     base = out or run_dir(spark, "payment_event_profile")
-    lines = stream_table(spark, root, "payment_events", max_files_per_trigger).select("value")
+    lines = _messages(spark, root, max_files_per_trigger).select("value")
 
     def report(batch: DataFrame, batch_id: int) -> None:
         profile_batch(batch, batch_id).write.mode("overwrite").parquet(f"{base}/report/trigger={batch_id}")
@@ -257,7 +264,7 @@ def event_counts(lines: DataFrame) -> DataFrame:
     return e.select(kinds.alias("k")).groupBy("k.key_kind", "k.key").agg(F.count(F.lit(1)).alias("event_count"))
 
 
-def socket_event_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def socket_event_counts(spark: SparkSession, root: str | DataFrame, out: str | None = None) -> DataFrame:
     """Running per-driver and per-event counts of payment lines, here streamed from the payment table.
 
     ``start_socket_event_counts`` runs the same counts on lines from a TCP
@@ -265,7 +272,7 @@ def socket_event_counts(spark: SparkSession, root: str, out: str | None = None)
     """
     prepare(spark)
     base = out or run_dir(spark, "socket_event_counts")
-    lines = stream_table(spark, root, "payment_events").select("value")
+    lines = _messages(spark, root).select("value")
     sinks.run_to_end(event_counts(lines), sinks.snapshot_sink(f"{base}/result"), f"{base}/checkpoint", mode="complete")
     return spark.read.parquet(f"{base}/result")
 

@@ -108,4 +108,4 @@ def trip_file_to_topic(spark: SparkSession, root: str, path_pattern: str = YELLO
     msgs = topics.as_messages(trips, key=None, value_cols=fields, timestamp_format=CSV_TIME_FORMAT)
     sink = topics.kafka_sink(kafka_servers, topic) if kafka_servers else topics.folder_topic_sink(f"{base}/topics", topic)
     sinks.run_to_end(msgs, sink, f"{base}/checkpoint")
-    return topics.read_topic_messages(spark, f"{base}/topics", topic)
+    return topics.read_topic_messages(spark, f"{base}/topics", topic, kafka_servers)

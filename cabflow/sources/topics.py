@@ -1,8 +1,8 @@
 """Message topics: Kafka when a broker is given, otherwise a folder of Parquet message files.
 
-A folder topic stores rows ``(partition, offset, publish_time, key, value)``,
-one sub-folder per topic, so the same jobs run on a cluster with a broker and
-on a single machine without one.
+A folder topic stores rows ``(partition, publish_time, key, value)``, one
+sub-folder per topic, so the same jobs run on a cluster with a broker and on a
+single machine without one. Messages copied from a broker have an ``offset`` too.
 """
 
 from __future__ import annotations
@@ -70,6 +70,8 @@ def read_folder_topics(spark: SparkSession, root: str, topics: list[str] | None
                        starting_offsets: dict[int, int] | None = None, stream: bool = False) -> DataFrame:
     """Messages of the chosen folder topics from per-partition starting offsets (earliest when absent).
 
+    A partition with a starting offset gives no messages that lack one.
+
     As a stream, the file source's checkpoint remembers what was read, so a
     restart resumes after the last processed message.
     """
@@ -106,16 +108,13 @@ def folder_topic_sink(root: str, topic: str, partitions: int = 3):
 
     A keyed message goes to partition ``hash(key) mod partitions``, so one
     key always lands on one partition; unkeyed messages spread by a hash of
-    the value. Offsets are unique per batch: ``batch_id * 2^32 + row``.
-    Batch ``n`` replaces its own files on replay.
+    the value. Batch ``n`` replaces its own files on replay.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         part = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(partitions))) \
             .otherwise(F.pmod(F.hash("value"), F.lit(partitions)))
         out = batch.select(
-            part.cast("int").alias("partition"),
-            (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.monotonically_increasing_id()).alias("offset"),
-            F.current_timestamp().alias("publish_time"), "key", "value")
+            part.cast("int").alias("partition"), F.current_timestamp().alias("publish_time"), "key", "value")
         out.write.mode("overwrite").parquet(f"{root}/{topic}/batch_id={batch_id}")
     return write
 
@@ -128,8 +127,11 @@ def kafka_sink(servers: str, topic: str):
     return write
 
 
-def read_topic_messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """All ``(key, value)`` messages published to a folder topic."""
+def read_topic_messages(spark: SparkSession, root: str, topic: str, kafka_servers: str | None = None) -> DataFrame:
+    """All ``(key, value)`` messages of a topic, on the broker if one is given, else in its folder."""
+    if kafka_servers:
+        stored = spark.read.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("subscribe", topic).load()
+        return stored.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     path = f"{root}/{topic}"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], "key string, value string")

@@ -279,26 +279,25 @@ def audit(classified: DataFrame) -> DataFrame:
     def n(cond: Column) -> Column:
         return F.count_if(cond)
 
-    stats = classified.groupBy("path").agg(
-        F.max("expected_fields").alias("expected_fields"),
-        F.count(F.lit(1)).alias("lines"),
-        n(F.col("kind") == F.lit("header")).alias("header_lines"),
-        n(F.col("kind") == F.lit("blank")).alias("blank_lines"),
-        n(is_data).alias("data_lines"),
-        n(is_data & F.col("reason").isNotNull()).alias("rejected_lines"),
-        n(stray).alias("out_of_month_lines"),
-        n(F.col("line").endswith("\r")).alias("crlf_lines"))
-    # Repeated lines are found by a fingerprint of the text (two independent 64- and 32-bit hashes and the
-    # length), so the shuffle moves 16 bytes per line instead of the line.
+    # Repeated lines share a fingerprint of the text (two independent 64- and 32-bit hashes and the length), so the
+    # lines are read once and the shuffle moves counts for each different line instead of its text.
     fingerprint = [F.xxhash64("text").alias("_h1"), F.hash("text").alias("_h2"), F.length("text").alias("_len")]
-    copies = (classified.where(is_data).select("path", *fingerprint).groupBy("path", "_h1", "_h2", "_len")
-              .agg(F.count(F.lit(1)).alias("c"))
-              .groupBy("path").agg(F.sum(F.col("c") - 1).alias("duplicate_lines")))
-    out = stats.join(copies, "path", "left")
-    return out.select(
-        "path", "expected_fields", "lines", "header_lines", "blank_lines", "data_lines", "rejected_lines",
-        "out_of_month_lines", F.coalesce(F.col("duplicate_lines"), F.lit(0)).cast("long").alias("duplicate_lines"),
-        "crlf_lines")
+    counts = {
+        "lines": F.count(F.lit(1)),
+        "header_lines": n(F.col("kind") == F.lit("header")),
+        "blank_lines": n(F.col("kind") == F.lit("blank")),
+        "data_lines": n(is_data),
+        "rejected_lines": n(is_data & F.col("reason").isNotNull()),
+        "out_of_month_lines": n(stray),
+        "crlf_lines": n(F.col("line").endswith("\r")),
+    }
+    different = classified.groupBy("path", *fingerprint).agg(
+        F.max("expected_fields").alias("expected_fields"), *[c.alias(name) for name, c in counts.items()])
+    out = different.groupBy("path").agg(
+        F.max("expected_fields").alias("expected_fields"), *[F.sum(name).alias(name) for name in counts],
+        F.sum(F.greatest(F.col("data_lines") - 1, F.lit(0))).alias("duplicate_lines"))
+    return out.select("path", "expected_fields", "lines", "header_lines", "blank_lines", "data_lines", "rejected_lines",
+                      "out_of_month_lines", "duplicate_lines", "crlf_lines")
 
 
 def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

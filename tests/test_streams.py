@@ -173,3 +173,40 @@ def test_trip_file_messages_hold_the_typed_rows(spark):
     rows = stage.select(F.to_json(F.struct(*fields), {"timestampFormat": "yyyy-MM-dd HH:mm:ss"}).alias("v")).collect()
     want = sorted(json.dumps(json.loads(r.v), sort_keys=True) for r in rows)
     assert values == want
+
+
+def test_payment_jobs_take_a_stream_of_messages(spark):
+    from cabflow.sources.tables import stream_table
+
+    root = data_dir("sf0.001")
+    got = payments.driver_trip_counts(spark, stream_table(spark, root, "payment_events"))
+    assert got.collect() == payments.driver_trip_counts(spark, root).collect()
+
+
+def test_every_batch_of_messages_is_profiled(spark):
+    root = data_dir("sf0.001")
+    report = payments.payment_event_profile(spark, root).collect()
+    assert sum(r.rows for r in report) == spark.read.parquet(f"{root}/payment_events.parquet").count()
+    assert all("id_driver" in r.schema for r in report if r.event_count)
+
+
+def test_keyed_pings_keep_numbers_and_text_apart(spark, scratch):
+    from cabflow.plans import hotspots
+
+    ping = '{"latitude": 40.721567, "longitude": -73.991957, "datetime": "2018-01-05 10:00:00", "vehicle_id": %s}'
+    rows = [(0, ping % "17"), (1, ping % '"17"'), (2, ping % "null")]  # made-up pings
+    spark.createDataFrame(rows, "offset long, value string").write.parquet(f"{scratch}/vehicle_pings.parquet")
+    got = {r.offset: r for r in hotspots.keyed_pings(spark, scratch).collect()}
+    assert [json.loads(got[i].value)["vehicle_id"] for i in range(3)] == [17, "17", None]
+    assert {r.key for r in got.values()} == {"6079"}
+
+
+def test_late_arrivals_and_other_events_close_windows(spark, scratch):
+    end, start = "%d,2018-01-05 10:%s,END,-73.99,40.72,%d,1.0", "%d,2018-01-05 10:%s,START,0,0,1,0"  # made-up log lines
+    first = [end % (1, "00:10", 2), end % (2, "02:59", 3), end % (3, "03:00", 4), start % (4, "05:00")]
+    second = [end % (5, "01:00", 9), end % (6, "04:00", 1), start % (7, "07:00")]
+    for lines in (first, second):
+        (spark.createDataFrame([("log", line) for line in lines], "source string, line string").coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/tables/ride_event_lines.parquet"))
+        got = rides.arrival_totals_windowed(spark, f"{scratch}/tables", out=f"{scratch}/out").collect()
+    assert sorted((r.window_start.minute, r.passengers) for r in got) == [(0, 5), (3, 5)]

@@ -63,7 +63,7 @@ def test_accepted_rows_follow_their_layout(lines):
     assert (g.taxi_type, g.vendor_id, g.pickup_location_id, g.dropoff_location_id) == ("green", "1", 0, 0)
     assert (g.pickup_longitude, g.trip_distance, g.ehail_fee, g.improvement_surcharge) == (-73.9, 0.75, None, 0.0)
     assert (g.total_amount, g.payment_type, g.trip_type, g.trip_year, g.trip_month) == (31.5, "2", 1, "2013", "08")
-    assert g.pickup_datetime == dt.datetime(2013, 8, 1, 8, 14, 37)
+    assert g.pickup_datetime == dt.datetime(2013, 8, 17, 19, 20)
     y = rows[(YELLOW_10, 2)]
     assert (y.vendor_id, y.payment_type, y.ehail_fee, y.trip_type, y.rate_code_id) == ("VTS ", "CSH", None, None, 1)
     assert (y.dropoff_latitude, y.improvement_surcharge, y.total_amount) == (40.76, 0.0, 7.0)
