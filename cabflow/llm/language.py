@@ -95,9 +95,12 @@ def fit_languages(docs: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> M
     the picked texts go to the driver, one for each id. Texts without a letter teach nothing.
     """
     labelled = docs.where("lang is not null and doc_id is not null")
-    most = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    most = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.where(F.col("lang").isin([r["lang"] for r in most])).select("doc_id", "lang")
+    # hashes are uniform, so the smallest ones of a language lie below a bound known from its count, and few are ranked
+    below = F.least(2.0 * per_language / F.col("count"), F.lit(1.0)) * 2.0**64 - 2.0**63
+    picked = (labelled.select("doc_id", "lang").join(F.broadcast(most), "lang")
+              .where(F.xxhash64("doc_id").cast("double") <= below).select("doc_id", "lang")
               .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language).select("doc_id").distinct())
     rows = (labelled.where(has_letter(F.col("text"))).join(F.broadcast(picked), "doc_id", "left_semi")
             .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).collect())
