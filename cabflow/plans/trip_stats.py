@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabflow.operators import fares
 from cabflow.operators import trips as ops
 from cabflow.session import prepare
 from cabflow.sources.tables import INPUT_TABLES, read_table
@@ -45,6 +47,17 @@ def trip_dedup(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_trips(read_table(spark, root, "taxi_trips"))
 
 
+def fare_estimate(spark: SparkSession, root: str, since: str = "2018-10-01 00:00:00+00:00") -> DataFrame:
+    """Quote a fare for each trip from ``since`` on, from its places and the fares of earlier trips."""
+    prepare(spark)
+    trips = read_table(spark, root, "taxi_trips").select(
+        "pickup_datetime", "pickup_location_id", "dropoff_location_id", "pickup_longitude", "pickup_latitude",
+        "dropoff_longitude", "dropoff_latitude", "fare_amount")
+    start = F.lit(since).cast("timestamp")
+    quotes = fares.estimate_fares(trips.where(F.col("pickup_datetime") < start), trips.where(F.col("pickup_datetime") >= start))
+    return quotes.select("pickup_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount", "estimated_fare")
+
+
 VENDOR_TOTALS_SQL = """
 SELECT vendor_id, SUM(total_amount) AS total_sum, MAX(total_amount) AS total_max
 FROM taxi_trips GROUP BY vendor_id
