@@ -6,7 +6,9 @@ holds the same text on nearly all pages belongs to the host's template, a slot t
 whose longest slot differs from the reference page's have a say, so copies of one article don't make it a template.
 
 What the markup itself names as menu, header, footer, sidebar, notice, advert, form, script, style or reader comment is
-left out on every page. If a page has an article or main element, its text is taken from there.
+left out on every page. If a page has an article or main element, its text is taken from there. Class names of layouts
+read like those of such parts ("layout sidebar-right"), so no element is left out for its name if it holds an article or
+main element or the slot with most text outside links. Reader comments don't count there if the page has other text.
 
 A null html gives an empty text. Pages without a host, and hosts with too few different pages to tell, are judged by
 markup alone. Rows that repeat a ``page_id`` are extracted each. Other columns are ignored.
@@ -52,39 +54,58 @@ DEEPEST = 60
 AROUND = frozenset("nav navbar navigation menu breadcrumb breadcrumbs header masthead banner footer sidebar aside widget ad ads advert adverts "
                    "advertisement sponsor sponsored promo cookie cookies consent notice alert popup modal newsletter subscribe share social "
                    "comment comments respond disqus login search contentinfo complementary".split())
+COMMENTS = frozenset("comment comments respond disqus".split())
+#: Articles that are reader comments.
+COMMENT_ARTICLE = re.compile(r"article .*(?<= )comment(?![a-z])")
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 class Node(NamedTuple):
-    """A folded element; its children are shapes of their own."""
+    """A folded element; its children are shapes of their own.
+
+    ``outside`` and ``main`` tell whether its tag or one above it is around the article or holds it. ``named`` is 1 if the
+    element's own names are those of a part around the article and 2 for comments; ``within`` is the most up to the root.
+    """
 
     name: str
     parent: int
     children: list[int]
     outside: bool
     main: bool
+    named: int
+    within: int
 
 
 @lru_cache(10_000)
-def _about(tag: str, attributes: str) -> tuple[str, bool]:
-    """Name by which elements match, and whether the markup names a part around the article."""
+def _about(tag: str, attributes: str) -> tuple[str, int]:
+    """Name by which elements match, and whether class, id or role name a part around the article (1) or comments (2)."""
     values = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes)).lower()
     names = re.split(r"\s+", re.sub(r"\d+", "", values).strip())
-    around = any(AROUND & set(parts) and parts[0] not in ("has", "no", "with", "without") for parts in (re.split(r"[-_]+", n) for n in names))
-    return " ".join([tag, *names]), tag in OUTSIDE or around and tag not in MAIN and tag not in ("html", "body")
-
-
-def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """Folded elements in page order, and the text blocks with the element that holds each."""
-    nodes, blocks = [Node("", -1, [], False, False)], []
+    around = set()
+    for parts in (re.split(r"[-_]+", n) for n in names):
+        if parts[0] not in ("has", "no", "with", "without") and parts[-1] not in ("open", "closed", "enabled", "disabled"):
+            # page builders call every block some-widget-text; only widget-text is a part of a sidebar
+            around |= AROUND & set(parts) - ({"widget"} if parts[0] != "widget" else set())
+    if tag in MAIN or tag in ("html", "body"):
+        around = set()
+    return " ".join([tag, *names]), 2 if around & COMMENTS else int(bool(around))
+
+
+def parse(html: str) -> tuple[list[Node], list[tuple[int, str]], Counter]:
+    """Folded elements in page order, the text blocks with the element that holds each, and its characters outside links."""
+    nodes, blocks, prose = [Node("", -1, [], False, False, 0, 0)], [], Counter()
     known: dict[tuple[int, str], int] = {}
     stack, held, at = [("", 0)], [], 0
+    in_link, linked = False, 0
 
     def close_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(held)).split())
         if text:
             blocks.append((stack[-1][1], text))
+            prose[stack[-1][1]] += max(0, len(text) - linked)
         held.clear()
+        linked = 0
 
     def pop_to(depth: int) -> None:
         close_block()
@@ -92,8 +113,12 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
     for found in MARKUP.finditer(html):
         held.append(html[at:found.start()])
+        if in_link:
+            linked += found.start() - at
         at = found.end()
         tag = (found[3] or "").lower()
+        if tag == "a":
+            in_link = not found[2] and "href" in found[4].lower()
         if not tag or tag in INLINE:
             continue
         if tag == "br":
@@ -110,21 +135,22 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag in VOID:
             continue
         above = stack[-1][1]
-        name, outside = _about(tag, found[4])
+        name, named = _about(tag, found[4])
         slot = known.get((above, name), len(nodes))
         if slot == len(nodes):
             parent = nodes[above]
-            outside |= parent.outside or tag == "header" and not parent.main
-            if len(stack) > DEEPEST and (outside, tag in MAIN) == (parent.outside, False):
+            outside = parent.outside or tag in OUTSIDE or tag == "header" and not parent.main
+            main = parent.main or tag in MAIN and not outside
+            if len(stack) > DEEPEST and (outside, main) == (parent.outside, parent.main) and named <= parent.within:
                 slot = above
             else:
                 known[above, name] = slot
                 parent.children.append(slot)
-                nodes.append(Node(name, above, [], outside, parent.main or tag in MAIN and not outside))
+                nodes.append(Node(name, above, [], outside, main, named, max(named, parent.within)))
         stack.append((tag, slot))
     held.append(html[at:])
     close_block()
-    return nodes, blocks
+    return nodes, blocks, prose
 
 
 def shape(nodes: list[Node], at: int = 0) -> tuple:
@@ -156,7 +182,7 @@ def slots(blocks: list[tuple[int, str]]) -> dict[int, str]:
 
 @lru_cache(1_000)
 def _reference(html: str) -> tuple[tuple, dict[int, str], str]:
-    nodes, blocks = parse(html)
+    nodes, blocks, _ = parse(html)
     texts = slots(blocks)
     return shape(nodes), texts, max(texts.values(), key=len, default="")
 
@@ -164,20 +190,39 @@ def _reference(html: str) -> tuple[tuple, dict[int, str], str]:
 def constant_slots(html: str, reference: str) -> list[tuple[int, bool]]:
     """Of the reference page's slots that the page has too: number, and whether the text is the same."""
     tree, texts, longest = _reference(reference)
-    nodes, blocks = parse(html)
+    nodes, blocks, _ = parse(html)
     own = slots(blocks)
     if max(own.values(), key=len, default="") == longest:
         return []
     return [(r, texts[r] == own.get(p)) for r, p in simple_tree_matching(tree, shape(nodes))[1] if r in texts]
 
 
+def left_out_by_name(nodes: list[Node], prose: dict[int, int]) -> set[int]:
+    """Elements in parts whose names put them around the article; ``prose`` sizes the slots that may hold it."""
+    held = [n for n, node in enumerate(nodes) if node.name.split(" ")[0] in MAIN and not COMMENT_ARTICLE.match(node.name)]
+    # the largest slot: no comments if there is other text, and within article or main if there is one
+    held += sorted(prose, key=lambda n: (nodes[n].within < 2, nodes[n].main, prose[n]))[-1:]
+    holders = set()
+    for n in held:
+        while n > 0 and n not in holders:
+            holders.add(n)
+            n = nodes[n].parent
+    out = set()
+    for n, node in enumerate(nodes):
+        if node.parent in out or node.named and n not in holders:
+            out.add(n)
+    return out
+
+
 def main_text(html: str, reference: str | None = None, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, joined by line feeds; ``template`` numbers slots of the reference page to leave out."""
-    nodes, blocks = parse(html)
-    left_out = set()
+    nodes, blocks, prose = parse(html)
+    left_out = {n for n, node in enumerate(nodes) if node.outside}
     if template:
-        left_out = {p for r, p in simple_tree_matching(_reference(reference)[0], shape(nodes))[1] if r in template}
-    kept = [(node, text) for node, text in blocks if not nodes[node].outside and node not in left_out]
+        left_out |= {p for r, p in simple_tree_matching(_reference(reference)[0], shape(nodes))[1] if r in template}
+    if any(node.named for node in nodes):
+        left_out |= left_out_by_name(nodes, {n: size for n, size in prose.items() if size and n not in left_out})
+    kept = [(node, text) for node, text in blocks if node not in left_out]
     inside = [text for node, text in kept if nodes[node].main]
     return "\n".join(inside or [text for _, text in kept])
 

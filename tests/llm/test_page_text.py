@@ -50,6 +50,16 @@ def test_markup_around_the_article():
     assert len(pt.main_text("<p>word<h2>x</h2>" * 40_000)) == 7 * 40_000 - 1
 
 
+@pytest.mark.parametrize("wrapper", ["elementor-widget-container", "layout sidebar-right", "content-with-ads", "comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_like_parts_around_keep_the_article(wrapper, tag):
+    # a page made up for this test
+    page = f"""<body><div class="menu"><ul>{"<li><a href='/'>Somewhere else</a>" * 20}</ul></div><div class="{wrapper}"><{tag}><h1>Ferries</h1>
+      <p>They cross the bay every hour.<p>Bring a coat.</{tag}><div class="sidebar">Read more</div></div>
+      <div id="comments"><article class="comment-body"><p>{"I disagree. " * 20}</article></div></body>"""
+    assert pt.main_text(page) == "Ferries\nThey cross the bay every hour.\nBring a coat."
+
+
 def test_template_slots_are_learned(spark):
     # pages made up for this test: an unmarked line that all pages of a host share, and an article with many copies
     body = lambda article, line: f"<html><body><div><p>{article}</p></div><div class='x'>{line}</div></body></html>"
