@@ -1,9 +1,10 @@
-"""Main text of web pages, by a wrapper learned for each host.
+"""Main text of web pages, by wrappers learned for each host.
 
 A page's elements form a tree in which equal siblings, such as the paragraphs of an article, are folded into one
-slot. The tree of every page is aligned by simple tree matching with that of one reference page of its host. A slot that
-holds the same text on nearly all pages belongs to the host's template, a slot that varies holds content. Only pages
-whose longest slot differs from the reference page's have a say, so copies of one article don't make it a template.
+slot. Pages of a host that have the same containers share a layout, with a reference page of its own; a page of a rare
+layout goes with the frequent one that is most like it. The tree of every page is aligned by simple tree matching with that of its reference
+page. A slot that holds the same text on nearly all pages belongs to the template, a slot that varies holds content. Only
+pages whose longest slot differs from the reference page's have a say, so copies of one article don't make it a template.
 
 What the markup itself names as menu, header, footer, sidebar, notice, advert, form, script, style or reader comment is
 left out on every page. If a page has an article or main element, its text is taken from there. Class names of layouts
@@ -88,6 +89,8 @@ def _about(tag: str, attributes: str) -> tuple[str, int]:
             around |= AROUND & set(parts) - ({"widget"} if parts[0] != "widget" else set())
     if tag in MAIN or tag in ("html", "body"):
         around = set()
+    if tag in ("html", "body"):  # their classes often name the single page
+        names = []
     return " ".join([tag, *names]), 2 if around & COMMENTS else int(bool(around))
 
 
@@ -233,38 +236,80 @@ def host(url: Column) -> Column:
     return F.when(name != "", name)
 
 
-def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, reference, template)``: reference page and template slots of every host that has any.
+def containers(html: Column) -> Column:
+    """The different containers of a page in order, by tag and class without digits; those that hold the article by tag."""
+    tags = F.array_distinct(F.regexp_extract_all(html, F.lit(r"(?i)<((?:body|main|article|div|section|nav|aside|header|footer)\b[^>]*)>"), F.lit(1)))
+    name = lambda t: F.regexp_replace(F.regexp_extract(t, r"(?i)^(?:(?:body|main|article)\b|\w+(?:.*?\sclass\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+))?)", 0),
+                                      r"(?i)\s.*?\sclass\s*=|\sclass\s*=|\d+", " ")
+    return F.array_distinct(F.transform(tags, lambda t: F.lower(name(t))))
+
+
+def with_shape(pages: DataFrame) -> DataFrame:
+    """``(page_id, url, html, host, shape)``; pages with equal containers have the same shape."""
+    return pages.select("page_id", "url", "html", host(F.col("url")).alias("host"), F.xxhash64(containers(F.col("html"))).alias("shape"))
+
+
+def find_layouts(pages: DataFrame, folder: str) -> DataFrame:
+    """``(host, shape, layout, main)``: the shape whose reference page serves pages of a shape, and the host's main one.
+
+    A shape that enough pages have is a layout of its own. For another one every container names the most frequent layout
+    that has it, and the layout named most often is taken. The main layout, a frequent one if there is any, has most
+    containers over all its pages, so neither empty pages nor a single odd one stand for the host.
+    """
+    shapes = stored(with_shape(pages).select("host", "shape", containers(F.col("html")).alias("containers")).where("host is not null and containers is not null")
+                    .groupBy("host", "shape").agg(F.count("*").alias("n"), F.first("containers").alias("containers")), f"{folder}/shapes")
+    frequent = F.col("n") > LEAST_PAGES
+    rank = F.struct((frequent & (F.size("containers") > 0)).alias("frequent"), (F.col("n") * F.size("containers")).alias("weight"), "shape")
+    mains = shapes.groupBy("host").agg(F.max_by("shape", rank).alias("main"))
+    parts = shapes.select("host", "shape", "n", F.explode("containers").alias("container"))
+    named = parts.where(frequent).groupBy("host", "container").agg(F.max_by("shape", F.struct("n", "shape")).alias("near"))
+    nearest = (parts.where(~frequent).join(named, ["host", "container"]).groupBy("host", "shape", "near").count()
+               .groupBy("host", "shape").agg(F.max_by("near", F.struct("count", "near")).alias("near")))
+    layout = F.when(frequent, F.col("shape")).otherwise(F.coalesce("near", "main"))
+    return shapes.join(mains, "host").join(nearest, ["host", "shape"], "left").select("host", "shape", layout.alias("layout"), "main")
+
+
+def learn_wrappers(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``(host, layout, reference, template)``: reference page and template slots of every layout that has any.
 
     Votes on a slot are summed per task before they are shuffled.
     """
-    hosted = pages.select(host(F.col("url")).alias("host"), "page_id", "html").where("host is not null and html is not null")
-    references = hosted.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("page_id", "html"), "page_id")).alias("reference"))
+    hosted = with_shape(pages).where("html is not null").join(layouts, ["host", "shape"])
+    references = (hosted.where("shape = layout").groupBy("host", "layout")
+                  .agg(F.min_by("html", F.struct(F.xxhash64("page_id", "html"), "page_id")).alias("reference")))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             votes, same = Counter(), Counter()
-            for name, html, reference in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for name, layout, html, reference in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 for slot, equal in constant_slots(html, reference):
-                    votes[name, slot] += 1
-                    same[name, slot] += equal
+                    votes[name, layout, slot] += 1
+                    same[name, layout, slot] += equal
             yield pa.RecordBatch.from_pydict(
-                {"host": [h for h, _ in votes], "slot": [s for _, s in votes], "pages": list(votes.values()), "same": [same[k] for k in votes]},
-                schema=pa.schema([("host", pa.string()), ("slot", pa.int32()), ("pages", pa.int64()), ("same", pa.int64())]))
+                {"host": [h for h, _, _ in votes], "layout": [x for _, x, _ in votes], "slot": [s for _, _, s in votes],
+                 "pages": list(votes.values()), "same": [same[k] for k in votes]},
+                schema=pa.schema([("host", pa.string()), ("layout", pa.int64()), ("slot", pa.int32()), ("pages", pa.int64()), ("same", pa.int64())]))
 
-    constant = (hosted.join(references, "host").select("host", "html", "reference")
-                .mapInArrow(vote, "host string, slot int, pages long, same long")
-                .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
+    constant = (hosted.join(references, ["host", "layout"]).select("host", "layout", "html", "reference")
+                .mapInArrow(vote, "host string, layout long, slot int, pages long, same long")
+                .groupBy("host", "layout", "slot").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
                 .where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("pages"))))
-    return references.join(constant.groupBy("host").agg(F.sort_array(F.collect_list("slot")).alias("template")), "host")
+    return references.join(constant.groupBy("host", "layout").agg(F.sort_array(F.collect_list("slot")).alias("template")), ["host", "layout"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` of every page.
 
-    The wrappers are stored first: their size is then known, and few enough reach the pages without a shuffle.
+    Layouts and wrappers are stored first: their size is then known, and few enough reach the pages without a shuffle.
+    Pages whose layout has no wrapper, as all of them hold one article, get that of the host's main layout.
     """
-    wrappers = stored(learn_wrappers(pages), run_dir(pages.sparkSession, "page_wrappers"))
+    folder = run_dir(pages.sparkSession, "page_wrappers")
+    layouts = stored(find_layouts(pages, folder), f"{folder}/layouts")
+    wrappers = stored(learn_wrappers(pages, layouts), f"{folder}/wrappers")
+    learned = wrappers.select("host", "layout", F.lit(True).alias("learned"))
+    used = stored(layouts.join(learned, ["host", "layout"], "left")
+                  .select("host", "shape", F.when(F.col("learned"), F.col("layout")).otherwise(F.col("main")).alias("layout"))
+                  .join(learned, ["host", "layout"], "left_semi"), f"{folder}/used")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,7 +317,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(h or "", r, frozenset(t or ())) for h, r, t in zip(html, reference, template)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    wrapped = (pages.select("page_id", "url", "html", host(F.col("url")).alias("host")).join(wrappers, "host", "left")
+    wrapped = (with_shape(pages).join(used, ["host", "shape"], "left").join(wrappers, ["host", "layout"], "left")
                .select("page_id", "url", "html", "reference", "template"))
     return wrapped.mapInArrow(run, "page_id long, url string, text string")
 

@@ -74,6 +74,19 @@ def test_template_slots_are_learned(spark):
     assert pt.extract_text(pages.where("false")).count() == 0
 
 
+def test_every_layout_of_a_host_has_its_template(spark):
+    # pages made up for this test: two layouts with unmarked lines, a body class per page, rare layouts and empty pages
+    news = lambda i: f"<body class='id-{'abcdefghij'[i % 10]}'><div class='top'>Ferry news</div><div class='text'><p>news {i} {i} {i} {i} {i}</p></div></body>"
+    shop = lambda i: f"<body><section><div class='goods'><p>goods {i} {i} {i} {i} {i}</p></div><div class='pay'>Pay by card</div></section></body>"
+    rare = lambda i: news(i).replace("</body>", f"<div class='{'abcdefghij'[i % 10]}-box'>box {i}</div></body>")
+    rows = [(i, news(i)) for i in range(20)] + [(i, shop(i)) for i in range(20, 40)] + [(i, rare(i)) for i in range(40, 43)] + [(i, "") for i in range(50, 90)]
+    pages = spark.createDataFrame([(i, "https://a.example/", h) for i, h in rows], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in pt.extract_text(pages).collect()}
+    line = lambda kind, i: " ".join([kind, *[str(i)] * 5])
+    assert got == {i: line("news", i) for i in range(20)} | {i: line("goods", i) for i in range(20, 40)} | {
+        i: f"{line('news', i)}\nbox {i}" for i in range(40, 43)} | {i: "" for i in range(50, 90)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_articles_of_the_corpus(spark, scale):
     root = data_dir(scale)
