@@ -5,7 +5,8 @@ scaled by the number of n-grams in each. The kernel is approximated from landmar
 regression per language tells it from the rest. Texts are turned into rows of n-gram presence, a block at a time, and
 scored by matrix products.
 
-Each n-gram is hashed to one of ``FEATURES`` columns. A text that is null or has no letter has no language
+Each n-gram is hashed to one of ``FEATURES`` columns. A long text would fill them all and look like any other, so a text
+is taken in consecutive pieces, and its row is the mean of theirs, weighted by length. A text that is null or has no letter has no language
 (``und``, score 0).
 """
 
@@ -24,6 +25,8 @@ from cabflow.sources.tables import read_table
 UNKNOWN = "und"
 FEATURES = 1 << 14
 LONGEST_GRAM = 4
+#: Characters in a piece of a text.
+PIECE = 1 << 12
 LANDMARKS = 384
 RIDGE = 0.1
 #: Labelled texts per language from which the model is fitted; the landmarks are drawn from them too.
@@ -53,8 +56,17 @@ def presence(texts: list[str]) -> np.ndarray:
     return rows
 
 
-def _scaled(rows: np.ndarray) -> np.ndarray:
-    return rows / np.sqrt(rows.sum(1, keepdims=True))
+def text_rows(texts: list[str]) -> np.ndarray:
+    """One row per text: the mean of the scaled rows of its pieces."""
+    rows = np.zeros((len(texts), FEATURES), "f4")
+    for row, text in zip(rows, texts):
+        for start in range(0, max(len(text), 1), PIECE):
+            share = min(PIECE, len(text) - start) / len(text) if text else 1
+            # n-grams across the border count with the piece in which they start
+            piece = presence([text[start:start + PIECE + LONGEST_GRAM - 1]])[0]
+            piece *= share / np.sqrt(piece.sum())
+            row += piece
+    return rows
 
 
 def fit(texts: list[str], labels: list[str]) -> Model:
@@ -62,7 +74,7 @@ def fit(texts: list[str], labels: list[str]) -> Model:
     languages = sorted(set(labels))
     if not languages:
         return Model([], np.zeros((FEATURES, 0), "f4"))
-    kernel_rows = _scaled(presence(texts))
+    kernel_rows = text_rows(texts)
     landmarks = kernel_rows[np.unique(np.linspace(0, len(texts) - 1, LANDMARKS).astype(int))]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype("f8"))
     sure = values > 1e-6 * values[-1]
@@ -79,7 +91,7 @@ def predict(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray]:
     """Best language of each text and its regression value, moved from -1..1 to 0..1."""
     if not model.languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    values = _scaled(presence(texts)) @ model.weights
+    values = text_rows(texts) @ model.weights
     best = values.argmax(1)
     return [model.languages[i] for i in best], np.clip((values.max(1).astype("f8") + 1) / 2, 0, 1)
 

@@ -18,6 +18,18 @@ def test_presence_is_the_set_of_ngrams():
     assert (language.presence([long]) == language.presence(["abcdefg " * 9])).all()
 
 
+def test_long_texts_of_rich_vocabulary():
+    # random words of two made-up languages, which use the same letters but not equally often
+    rng, letters = np.random.default_rng(1), np.array(list("abcdefghijklmnopqrstuvwxyz    "))
+    often = np.geomspace(1, 12, len(letters))
+    write = lambda lang, size: "".join(rng.choice(letters, size, p=(often if lang == "x" else often[::-1]) / often.sum()))
+    labels = ["x", "y"] * 60
+    model = language.fit([write(lang, 600) for lang in labels], labels)
+    for size in (600, 20_000, 3_000_000):
+        found, scores = language.predict(model, [write("x", size), write("y", size)])
+        assert found == ["x", "y"] and scores.min() > 0.6
+
+
 def test_small_model_and_odd_rows(spark):
     # invented words of two made-up languages
     rows = [(i, f"{a} {a[::-1]} {i}", lang) for i in range(60) for a, lang in [(["thorn wheth", "quelo zaqui"][i % 2], ["x", "y"][i % 2])]]
