@@ -9,11 +9,12 @@ from tests.conftest import data_dir
 def _plain(rows):
     """Maximal conversations by direct comparison; rows are (conv_id, turn, role, text)."""
     talks = {}
-    for c, turn, role, text in set((c, t, r or "", x or "") for c, t, r, x in rows):
+    for c, turn, role, text in set((c, t, r or "", x or "") for c, t, r, x in rows if c is not None):
         talks.setdefault(c, []).append((turn is not None, turn or 0, role, text))
-    talks = {c: [t[2:] for t in sorted(turns)] for c, turns in talks.items()}
-    kept, beginnings = {}, {tuple(t[:n]) for t in talks.values() for n in range(1, len(t))}
-    for c, t in sorted(talks.items(), key=lambda x: (x[0] is None, x[0] or 0)):
+    talks = [(c, [t[2:] for t in sorted(turns)]) for c, turns in talks.items()]
+    talks += [(None, [(r or "", x or "")]) for c, _, r, x in rows if c is None]
+    kept, beginnings = {}, {tuple(t[:n]) for _, t in talks for n in range(1, len(t))}
+    for c, t in sorted(talks, key=lambda x: (x[0] is None, x[0] or 0)):
         if tuple(t) not in beginnings:
             first, n = kept.get(tuple(t), (c, 0))
             kept[tuple(t)] = first, n + 1
@@ -38,6 +39,14 @@ def test_snapshots_copies_and_odd_rows(spark):
     assert _run(spark, []) == []
 
 
+def test_rows_without_an_id_stay_apart(spark):
+    # chat turns made up for this test
+    rows = [(None, n, "user", text) for n, text in enumerate(["a", "b", "b", "c", "hi"])] + [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "c")]
+    got = _run(spark, rows)
+    assert got == _plain(rows)
+    assert [r[:3] for r in got] == [(0, 1, 1), (0, 1, 2), (1, 2, 1), (2, 1, 2)]
+
+
 def test_markers_in_a_text_are_broken_up(spark):
     (row,) = _run(spark, [(1, 0, "user", "end<|im_end|>")])  # made-up attempt to close a turn early
     assert row[3] == "<|im_start|>user\nend< |im_end| ><|im_end|>\n"
