@@ -75,13 +75,15 @@ def _thresholds(sized: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
                                 & (F.shiftright("hash", shift + LEVEL_BITS) == F.col("parent")), "left_semi")
                      .groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words")))
         up_to = Window.partitionBy("source").orderBy("bucket")
+        # a last bucket holding one hash is taken if that comes nearer to the target
+        fits = F.col("upto") - (F.col("words") / 2 if shift == 0 else F.lit(0)) <= F.col("left")
         reached = (histogram.withColumn("upto", F.sum("words").over(up_to))
                    .join(state.select(F.col("source").alias("of"), "left"), F.col("source").eqNullSafe(F.col("of")))
-                   # a last bucket holding one hash is taken if that comes nearer to the target
-                   .where(F.col("upto") - (F.col("words") / 2 if shift == 0 else F.lit(0)) <= F.col("left"))
-                   .groupBy("source").agg(F.max("bucket").alias("full"), F.max("upto").alias("taken"))
-                   .select(F.col("source").alias("of"), "full", "taken"))
-        first = F.when(F.col("full").isNull(), F.col("start")).otherwise(F.shiftleft(F.col("full") + 1, shift))
+                   .groupBy("source").agg(F.min(F.when(~fits, F.col("bucket"))).alias("over"), F.max("bucket").alias("last"),
+                                          F.max(F.when(fits, F.col("upto"))).alias("taken"))
+                   # go on in the bucket in which the budget runs out, or behind the last one if all are taken
+                   .select(F.col("source").alias("of"), F.coalesce("over", F.col("last") + 1).alias("next"), "taken"))
+        first = F.coalesce(F.shiftleft("next", shift), F.col("start"))
         state = (state.join(reached, F.col("source").eqNullSafe(F.col("of")), "left")
                  .select("source", "source_size", "target", "whole", first.alias("start"),
                          (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left")))

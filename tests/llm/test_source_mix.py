@@ -46,6 +46,21 @@ def test_targets_are_shared_out_and_met(spark, share):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_few_documents_come_as_near_as_they_can(spark):
+    # a single long document, and sources in which one document holds half of all words
+    rows = [(0, "one", 1000)] + [(n * 1000 + i, f"s{n:02}", 99 if i == 0 else 1) for n in range(1, 13) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int").selectExpr("doc_id", "source", "repeat('w ', n) as text")
+    by_source = {}
+    for r in sm.mix_sources(docs, weights=[1], share=0.9, most_repeats=2).collect():
+        by_source.setdefault(r.source, []).append(r)
+    assert len(by_source) == 13
+    for source, got in by_source.items():
+        taken, longest = sum(r.size * r.copies for r in got), max(r.size for r in got)
+        assert abs(taken - got[0].target) <= longest / 2 + 1, source
+    one = sm.mix_sources(docs.where("source = 'one'"), weights=[1], share=0.9).collect()
+    assert [(r.target, r.copies) for r in one] == [(pytest.approx(900), 1)]
+
+
 def test_odd_rows_have_a_defined_result(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "a", ""), (1, "a", "x y"), (2, "b", "\x0b\x1c z")],
                                  "doc_id long, source string, text string")
