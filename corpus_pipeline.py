@@ -15,8 +15,11 @@ from cabflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, which are null or hold no letter. If no row has a ``lang``, all go."""
-    told = language.with_language(docs.select(F.struct("*").alias("row"), "text"), language.fit_languages(docs))
+    """Drop documents without a language, which are null or hold no letter."""
+    model = language.fit_languages(docs)
+    if not model.languages:  # no labels to learn from
+        return docs.where(language.has_letter(F.col("text")))
+    told = language.with_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return told.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -28,6 +28,12 @@ def test_stages_follow_on(spark, scratch, scale):
     assert set(ids[3]) == set(ids[2])
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (None, "état", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"some words", "état"}
+
+
 def test_empty_corpus(spark, scratch):
     folder = f"{scratch}/none"
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
