@@ -3,7 +3,7 @@
 A paragraph is hashed to a wide vector and a document's fingerprint is the sum of its paragraphs' vectors, each lane
 modulo a power of two. So paragraphs may come in any order, and one can be added to or taken from a stored
 fingerprint without the rest of the text. Eight lanes of 64 bits hash the whole paragraph and settle equality. The
-other 256 lanes of 16 bits count its 16-byte windows, each up or down in one lane, so that the angle between two
+other 256 lanes of 32 bits count its 16-byte windows, each up or down in one lane, so that the angle between two
 fingerprints tells how much text they share.
 
 A null text is an empty one, whose only paragraph is empty.
@@ -41,7 +41,7 @@ def vector(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     mixed ^= mixed >> np.uint64(32)
     mixed *= MIX[2]
     counts = np.bincount((mixed >> np.uint64(55)).astype("i8"), minlength=2 * COUNT_LANES).reshape(-1, 2)
-    return exact.reshape(-1, EXACT_LANES).sum(0, dtype="<u8"), (counts[:, 0] - counts[:, 1]).astype("<u2")
+    return exact.reshape(-1, EXACT_LANES).sum(0, dtype="<u8"), (counts[:, 0] - counts[:, 1]).astype("<u4")
 
 
 def to_text(lanes: tuple[np.ndarray, np.ndarray]) -> str:
@@ -50,7 +50,7 @@ def to_text(lanes: tuple[np.ndarray, np.ndarray]) -> str:
 
 def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = base64.b64decode(fingerprint)
-    return np.frombuffer(data, "<u8", EXACT_LANES), np.frombuffer(data, "<u2", offset=8 * EXACT_LANES)
+    return np.frombuffer(data, "<u8", EXACT_LANES), np.frombuffer(data, "<u4", offset=8 * EXACT_LANES)
 
 
 def insert(fingerprint: str, paragraphs: str) -> str:
@@ -67,7 +67,7 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     """Share of common text, 0 to 1: the cosine of the count lanes; 1 only if the fingerprints are equal."""
     if (a[0] == b[0]).all():
         return 1.0
-    x, y = a[1].view("<i2").astype("f8"), b[1].view("<i2").astype("f8")
+    x, y = a[1].view("<i4").astype("f8"), b[1].view("<i4").astype("f8")
     length = np.sqrt((x @ x) * (y @ y))
     return float(min(max(x @ y / length, 0.0), np.nextafter(1.0, 0.0))) if length else 0.0
 

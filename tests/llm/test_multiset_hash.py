@@ -26,6 +26,12 @@ def test_order_is_free_and_edits_are_sums(kept, other, rng):
         assert of(kept) != of(other)
 
 
+def test_windows_that_repeat_very_often():
+    whole, half = mh.vector("x" * 40_000), mh.vector("x" * 20_000 + "\nother words at the end")
+    assert mh.likeness(whole, half) > 0.99
+    assert mh.delete(mh.insert(mh.to_text(half), "x" * 40_000), "x" * 40_000) == mh.to_text(half)
+
+
 def _plain(rows):
     """Document, edited text and following text, by sorting everything."""
     rows = [(i, t or "") for i, t in sorted(rows)]
