@@ -14,9 +14,11 @@ Rows that repeat a ``doc_id`` are documents of their own. Other columns are igno
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +29,13 @@ from pyspark.sql import functions as F
 from cabflow.session import run_dir
 from cabflow.sources.tables import read_table, stored
 
-#: Where a text may be cut: before white space that follows a visible character, and after a lone line break.
-CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=\S\n)(?=\S)")
+#: Where a text may be cut: before a space or line break that follows a visible character.
+CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: What the byte-level tokenizer takes for a word.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are aligned at once, and those of all pieces that a worker remembers before it starts afresh.
-CHARS_AT_ONCE = 1 << 20
-KNOWN_CHARS = 4_000_000
+CHARS_AT_ONCE = 1 << 19
+KNOWN_CHARS = 2_500_000
 #: Pairs of ids, one for each document that has them, after which a chunk of documents is closed.
 CHUNK_PAIRS = 1 << 19
 #: A pair of ids is one number: the first tokenizer's id times this, plus the second one's.
@@ -99,24 +103,30 @@ def link_pairs(a_group: np.ndarray, a_ids: np.ndarray, b_group: np.ndarray, b_id
             np.repeat(a_times, length) * b_times[b])
 
 
+def merge_ranks(byte_level: str) -> tuple[dict[bytes, int], np.ndarray]:
+    """The single bytes and merges of a byte-level tokenizer in order of preference, and the id of each."""
+    model, of = json.loads(byte_level)["model"], byte_characters()
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    names = list(dict.fromkeys([*of, *merged]))
+    return {bytes(of[c] for c in name): n for n, name in enumerate(names)}, np.array([model["vocab"][name] for name in names])
+
+
 class Aligner:
-    """Aligns texts piece by piece. Each known piece has its groups as text, its counts and its links."""
+    """Aligns texts piece by piece. Each known piece has its groups as text, its counts and its links.
+
+    A piece begins with a space or line break and is known by its text; that of a plain word goes without the space.
+    """
 
     def __init__(self, tokenizers: Tokenizers):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(tokenizers.byte_level)
-        self.a.encode_special_tokens = True
+        ranks, self.a_ids = merge_ranks(tokenizers.byte_level)
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
-        of = byte_characters()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(of[c] for c in token) if all(c in of for c in token) else token.encode()
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
-        self.a_size, self.b_size = (np.array(list(map(len, t)), "i8") for t in (self.a_bytes, self.b_bytes))
+        self.a_size, self.b_size = (np.array(list(map(len, t)), "i8") for t in (ranks, self.b_bytes))
         self.forget()
 
     def forget(self) -> None:
@@ -127,27 +137,46 @@ class Aligner:
         self.counts = np.zeros((0, 7), "i8")
         self.pairs, self.times = np.zeros(0, "i8"), np.zeros(0, "i8")
 
-    def learn(self, pieces: list[str]) -> None:
+    def _encode(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ranks and ids of both tokenizers for all pieces in a row, their numbers per piece, and which pieces they spell.
+
+        Words and lines that begin with one are a text of their own when put together, and the first tokenizer gets it whole.
+        """
+        raw = [(k if k[0] in " \n" else f" {k}").encode() for k in keys]
+        size = np.fromiter(map(len, raw), "i8", len(keys))
+        plain = np.fromiter((k[0] != " " and len(k.split()) == 1 and not k[-1].isspace() and not k[1:2].isspace() for k in keys), bool, len(keys))
+        if plain.all():
+            a = np.array(self.a.encode_ordinary(b"".join(raw).decode()), "i8")
+            n_a = np.diff(np.searchsorted(np.cumsum(self.a_size[a]), np.cumsum(size), "right"), prepend=0)
+        else:
+            a_ids = [self.a.encode_ordinary(r.decode()) for r in raw]
+            n_a = np.fromiter(map(len, a_ids), "i8", len(keys))
+            a = np.fromiter(chain.from_iterable(a_ids), "i8", n_a.sum())
+        # the model adds a space to every text; before a line break that is a token of its own, which is dropped
+        b_ids = self.b.encode([k if k[0] not in " \n" else f"\n{k}" for k in keys], num_threads=1)
+        b_ids = [ids if k[0] not in " \n" else ids[2:] for k, ids in zip(keys, b_ids)]
+        n_b = np.fromiter(map(len, b_ids), "i8", len(keys))
+        b = np.fromiter(chain.from_iterable(b_ids), "i8", n_b.sum())
+        spelled = np.ones(len(keys), bool)
+        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != b"".join(raw):
+            spelled = np.fromiter((b"".join(map(self.b_bytes.__getitem__, ids)) == r for ids, r in zip(b_ids, raw)), bool, len(keys))
+            a, b = a[np.repeat(spelled, n_a)], b[np.repeat(spelled, n_b)]
+            n_a, n_b = n_a * spelled, n_b * spelled
+        return a, b, n_a, n_b, spelled
+
+    def _add(self, keys: list[str]) -> None:
         """Encode new pieces and lay them behind each other on one line of bytes, so that all are grouped at once."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        # a line break keeps the model from adding a space to the piece; both come back as the first two tokens
-        b_ids = [ids[2:] for ids in self.b.encode(["\n" + p for p in pieces], num_threads=1)]
-        a_of, b_of = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        spelled = np.array([b"".join(map(a_of, a)) == (raw := p.encode()) == b"".join(map(b_of, b)) for p, a, b in zip(pieces, a_ids, b_ids)], bool)
-        if not spelled.all():
-            a_ids, b_ids = ([x if s else [] for x, s in zip(ids, spelled)] for ids in (a_ids, b_ids))
-        n_a, n_b = (np.fromiter(map(len, ids), "i8", len(pieces)) for ids in (a_ids, b_ids))
-        a, b = (np.fromiter((i for x in ids for i in x), "i8", n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        a, b, n_a, n_b, spelled = self._encode(keys)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         group = group_tokens(np.concatenate([a_end - self.a_size[a], b_end - self.b_size[b]]), np.concatenate([a_end, b_end]))
-        a_group, b_group = group[:len(a)], group[len(a):]
+        a, a_group, b_group = self.a_ids[a], group[:len(a)], group[len(a):]
         n_groups = int(group.max()) + 1 if len(group) else 0
         piece_of = np.zeros(n_groups, "i8")
-        piece_of[a_group] = np.repeat(np.arange(len(pieces)), n_a)
+        piece_of[a_group] = np.repeat(np.arange(len(keys)), n_a)
         of, pairs, times = link_pairs(a_group, a, b_group, b)
-        links, n_pairs, groups = (np.bincount(piece_of[x], w, len(pieces)).astype("i8") for x, w in ((of, times), (of, None), (np.arange(n_groups), None)))
+        links, n_pairs, groups = (np.bincount(piece_of[x], w, len(keys)).astype("i8") for x, w in ((of, times), (of, None), (np.arange(n_groups), None)))
         first = len(self.pairs) + np.cumsum(n_pairs) - n_pairs
-        self.known.update(zip(pieces, range(len(self.groups), len(self.groups) + len(pieces))))
+        self.known.update(zip(keys, range(len(self.groups), len(self.groups) + len(keys))))
         self.groups += self._spell(a, a_group, b, b_group, groups)
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, groups, links, first, n_pairs, spelled], 1)])
         self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
@@ -164,15 +193,29 @@ class Aligner:
         ends = np.cumsum(groups).tolist()
         return [";".join(each[i:j]) for i, j in zip([0, *ends], ends)]
 
-    def places(self, text: str) -> np.ndarray:
-        """Numbers of the pieces of ``text``, learning those that are new."""
+    @staticmethod
+    def cut(text: str) -> list[str]:
+        """Pieces of a text that begins with a space or line break."""
+        keys = text[1:].replace("\n", " \n").split(" ")
+        # as many words as pieces, none of them empty: no white space other than single spaces and line breaks
+        if text[0] == " " and len(keys) == len(text.split()) and "" not in keys and "\n" not in keys:
+            return keys
+        return CUT.split(text)
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make the pieces of all ``texts`` known; others may be forgotten."""
         if self.known_chars > KNOWN_CHARS:
             self.forget()
-        pieces = CUT.split(text)
-        if new := {p for p in pieces if p not in self.known}:
+        if new := {k for keys in texts for k in keys if k not in self.known}:
             self.known_chars += sum(map(len, new))
-            self.learn(sorted(new))
-        return np.fromiter(map(self.known.__getitem__, pieces), "i8", len(pieces))
+            plain = [k for k in new if k[0] != " " and not k[1:2].isspace()]
+            for keys in (plain, list(new.difference(plain))):
+                if keys:
+                    self._add(keys)
+
+    def places(self, keys: list[str]) -> np.ndarray:
+        """Numbers of known pieces."""
+        return np.fromiter(map(self.known.__getitem__, keys), "i8", len(keys))
 
 
 def parts(text: str) -> Iterator[str]:
@@ -206,26 +249,54 @@ def _total(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(times[order], first)
 
 
-def align_text(aligner: Aligner, text: str | None) -> Document:
-    """Align a whole text, which both tokenizers see with a space before it."""
-    if not text:
-        return NOTHING
+def _align(aligner: Aligner, text: Iterable[list[str]]) -> Document:
+    """Align a text given as lists of pieces; each list is known by the time it is read."""
     counts, digest, found = np.zeros(4, "i8"), hashlib.sha256(), []
-    for n, part in enumerate(parts(f" {text}")):
-        places = aligner.places(part)
+    for keys in text:
+        places = aligner.places(keys)
         rows = aligner.counts[places]
         if not rows[:, 6].all():
             return NOTHING
         counts += rows[:, :4].sum(0)
-        digest.update((";" * (n > 0) + ";".join(map(aligner.groups.__getitem__, places.tolist()))).encode())
+        digest.update((";" * bool(found) + ";".join(map(aligner.groups.__getitem__, places.tolist()))).encode())
         different, often = _runs(places)
         first, length = aligner.counts[different, 4], aligner.counts[different, 5]
         at = _spread(first, length)
         found.append(_total(aligner.pairs[at], aligner.times[at] * np.repeat(often, length)))
+    if not found:
+        return NOTHING
     pairs, times = found[0] if len(found) == 1 else _total(*map(np.concatenate, zip(*found)))
     return Document(counts, pairs, times, digest.hexdigest())
 
 
+def known_parts(aligner: Aligner, text: str) -> Iterator[list[str]]:
+    """Pieces of a text with a space before it, a part at a time, each made known."""
+    for part in parts(f" {text}"):
+        keys = aligner.cut(part)
+        aligner.learn([keys])
+        yield keys
+
+
+def align_texts(aligner: Aligner, texts: Iterable[str | None]) -> Iterator[Document]:
+    """Align whole texts, which both tokenizers see with a space before them; short ones are learned together."""
+    short, held = [], 0
+
+    def close() -> Iterator[Document]:
+        aligner.learn(short)
+        return (_align(aligner, [keys] if keys else []) for keys in short)
+
+    for text in texts:
+        if held + len(text or "") > CHARS_AT_ONCE:
+            yield from close()
+            short, held = [], 0
+        if text and len(text) > CHARS_AT_ONCE:
+            yield _align(aligner, known_parts(aligner, text))
+        else:
+            short.append(aligner.cut(f" {text}") if text else [])
+            held += len(text or "")
+    yield from close()
+
+
 _ALIGNERS: dict[int, Aligner] = {}
 
 
@@ -250,8 +321,8 @@ def aligned_groups(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         aligner, out = worker_aligner(shared.value), []
         for text in texts:
             rows = []
-            for part in parts(f" {text}") if text else ():
-                places = aligner.places(part)
+            for keys in known_parts(aligner, text) if text else ():
+                places = aligner.places(keys)
                 if not aligner.counts[places, 6].all():
                     rows = []
                     break
@@ -283,9 +354,9 @@ def _chunks(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), ARROW_CHUNKS.types)], schema=ARROW_CHUNKS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, doc in zip(batch.column(0).to_pylist(), align_texts(aligner, (t.as_py() for t in batch.column(1)))):
                 doc_ids.append(doc_id)
-                found.append(align_text(aligner, text.as_py()))
+                found.append(doc)
                 held += len(found[-1].pairs) + 1
                 if held >= CHUNK_PAIRS:
                     yield close()
