@@ -34,8 +34,8 @@ CUT = re.compile(r"(?<=\S)(?=[ \n])")
 #: What the byte-level tokenizer takes for a word.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are aligned at once, and those of all pieces that a worker remembers before it starts afresh.
-CHARS_AT_ONCE = 1 << 19
-KNOWN_CHARS = 2_500_000
+CHARS_AT_ONCE = 1 << 18
+KNOWN_CHARS = 2_000_000
 #: Pairs of ids, one for each document that has them, after which a chunk of documents is closed.
 CHUNK_PAIRS = 1 << 19
 #: A pair of ids is one number: the first tokenizer's id times this, plus the second one's.
