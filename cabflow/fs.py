@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,30 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
                 f = files.next()
                 seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; an error if it is there already."""
+    fs, p = _fs_and_path(spark, path)
+    _, part = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.part")
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        fs.delete(part, False)
+        raise FileExistsError(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller itself made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -22,13 +22,17 @@ PING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def one_object(value: Column, schema: str) -> Column:
-    """The fields of a message that is exactly one JSON object; NULL for any other text.
+def with_object(messages: DataFrame, value: str, schema: str) -> DataFrame:
+    """Add ``e``, the fields of a message that is exactly one JSON object; NULL for any other text.
 
-    Read as the only entry of an array, so text after the object counts.
+    The message is read as the first of two entries of an array: text after the object spoils the second one, whose field
+    ``_end`` no message may hold. A one-row generator holds the result, so that a message is parsed once however many of its fields a filter asks for.
     """
-    entries = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>", {"allowNonNumericNumbers": "false"})
-    return F.when(F.size(entries) == 1, F.get(entries, F.lit(0)))
+    entries = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":true}]')), f"array<struct<{schema},_end:boolean>>",
+                          {"allowNonNumericNumbers": "false"})
+    whole = (F.size("_entries") == 2) & F.get("_entries", F.lit(1))["_end"] & ~F.contains(F.col(value), F.lit('"_end"'))
+    parsed = messages.select("*", F.explode(F.array(entries)).alias("_entries"))
+    return parsed.withColumn("e", F.when(whole, F.get("_entries", F.lit(0)))).drop("_entries")
 
 
 def decode_payments(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
@@ -39,18 +43,11 @@ def decode_payments(messages: DataFrame, value: str = "value", keep: tuple[str,
     the instant of the epoch-millisecond ``event_date``, NULL outside the
     years 1 to 9999.
     """
-    e = one_object(F.col(value), PAYMENT_JSON_SCHEMA)
-    keep_cols = [F.col(c) for c in keep if c in messages.columns]
-    return messages.select(
-        *keep_cols,
-        e["id"].alias("id"),
-        e["event_date"].alias("event_date"),
-        F.timestamp_millis(F.when(e["event_date"].between(FIRST_MILLIS, LAST_MILLIS), e["event_date"])).alias("event_time"),
-        e["tour_value"].alias("tour_value"),
-        e["id_driver"].alias("id_driver"),
-        e["id_passenger"].alias("id_passenger"),
-        e["location"].alias("location"),
-    )
+    at = F.col("e.event_date")
+    return with_object(messages, value, PAYMENT_JSON_SCHEMA).select(
+        *[c for c in keep if c in messages.columns], "e.id", "e.event_date",
+        F.timestamp_millis(F.when(at.between(FIRST_MILLIS, LAST_MILLIS), at)).alias("event_time"),
+        "e.tour_value", "e.id_driver", "e.id_passenger", "e.location")
 
 
 def has_all(*cols: str) -> Column:
@@ -82,13 +79,6 @@ def decode_pings(messages: DataFrame, value: str = "value", keep: tuple[str, ...
     latitude and longitude must be JSON numbers and datetime must match
     ``yyyy-MM-dd HH:mm:ss``; anything else gives NULL. Nothing is dropped here.
     """
-    p = one_object(F.col(value), PING_JSON_SCHEMA)
-    keep = [F.col(c) for c in keep if c in messages.columns]
-    return messages.select(
-        *keep,
-        p["vehicle_id"].alias("vehicle_id"),
-        p["latitude"].alias("latitude"),
-        p["longitude"].alias("longitude"),
-        p["datetime"].alias("datetime"),
-        F.try_to_timestamp(p["datetime"], F.lit(PING_TIME_FORMAT)).alias("ping_time"),
-    )
+    return with_object(messages, value, PING_JSON_SCHEMA).select(
+        *[c for c in keep if c in messages.columns], "e.vehicle_id", "e.latitude", "e.longitude", "e.datetime",
+        F.try_to_timestamp("e.datetime", F.lit(PING_TIME_FORMAT)).alias("ping_time"))

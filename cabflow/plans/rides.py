@@ -63,7 +63,8 @@ def _arrival_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return ops.arrival_totals(ops.arrivals(ops.accepted_rides(ops.parse_ride_lines(lines))))
 
 
-ARRIVAL_COLUMNS = ["cell", "latest_time", "passengers", "centre_lon", "centre_lat"]
+ARRIVAL_SCHEMA = "cell int, latest_time timestamp, passengers bigint, centre_lon double, centre_lat double"
+DOCUMENT_SCHEMA = "doc_id string, location string, time bigint, cnt bigint"
 
 
 def arrival_totals(spark: SparkSession, root: str, out: str | None = None,
@@ -71,13 +72,13 @@ def arrival_totals(spark: SparkSession, root: str, out: str | None = None,
     """Running passenger arrivals per city cell, updated on every micro-batch.
 
     The stream emits only changed cells (update mode); they are merged
-    into a per-cell target, so each trigger writes the cells it touched.
+    into a per-cell target, of which a trigger rewrites the buckets it touched.
     """
     prepare(spark)
     base = out or run_dir(spark, "arrival_totals")
     sink = sinks.upsert_sink(f"{base}/totals", ["cell"], ["centre_lon", "centre_lat"], ["latest_time", "passengers"])
     sinks.run_to_end(_arrival_stream(spark, root, max_files_per_trigger), sink, f"{base}/checkpoint", mode="update")
-    return sinks.read_upserted(spark, f"{base}/totals").select(*ARRIVAL_COLUMNS)
+    return sinks.read_upserted(spark, f"{base}/totals", ARRIVAL_SCHEMA)
 
 
 def as_index_documents(totals: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def arrival_upsert(spark: SparkSession, root: str, out: str | None = None,
     sink = sinks.upsert_sink(f"{base}/index", ["doc_id"], ["location"], ["time", "cnt"])
     docs = as_index_documents(_arrival_stream(spark, root, max_files_per_trigger))
     sinks.run_to_end(docs, sink, f"{base}/checkpoint", mode="update")
-    return sinks.read_upserted(spark, f"{base}/index").select("doc_id", "location", "time", "cnt")
+    return sinks.read_upserted(spark, f"{base}/index", DOCUMENT_SCHEMA)
 
 
 def _ride_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:

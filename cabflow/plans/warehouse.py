@@ -268,129 +268,22 @@ def external_trip_tables(spark: SparkSession, root: str, stage: str | None = Non
     return out
 
 
-# ---- incremental load ----------------------------------------------------------------------------------------
-
-def _partition_filter(keys: list[str], values: list[tuple]):
-    """A predicate selecting the given partitions; Spark prunes the other folders before reading."""
-    cond = F.lit(False)
-    for vals in values:
-        one = F.lit(True)
-        for k, v in zip(keys, vals):
-            one = one & F.col(k).eqNullSafe(F.lit(v))
-        cond = cond | one
-    return cond
-
-
-def merge_into_stage(spark: SparkSession, new_lines: DataFrame, stage: str, scratch: str) -> None:
-    """Merge one batch of raw lines into the stage, rewriting only the partitions it touches.
-
-    Rows are identified by (path, line_no): a touched partition keeps its
-    rows from other files and takes this batch's rows in place of any
-    earlier copy, so reloading a batch changes nothing. Only the touched
-    partitions are read: their key values (one row per fleet and month)
-    become a partition filter. The merged
-    partitions are written to ``scratch`` first and then swapped in with a
-    dynamic partition overwrite, so the stage is never read and
-    overwritten by the same job.
-    """
-    incoming = trip_files.canonical_trips(trip_files.classify_lines(new_lines))
-    incoming.write.mode("overwrite").parquet(f"{scratch}/incoming")
-    merge_trips(spark, spark.read.schema(STAGE_SCHEMA).parquet(f"{scratch}/incoming"), stage, scratch)
-
-
-def merge_trips(spark: SparkSession, incoming: DataFrame, stage: str, scratch: str) -> None:
-    """Merge stored, typed trips into the stage as ``merge_into_stage`` does."""
-    keys = ["taxi_type", *STAGE_PARTITIONS]
-    touched = [tuple(r) for r in incoming.select(*keys).distinct().collect()]
-    if fs.exists(spark, stage) and touched:
-        current = read_stage(spark, stage).where(_partition_filter(keys, touched))
-        kept = current.join(incoming.select("path", "line_no"), ["path", "line_no"], "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").partitionBy(*keys).parquet(f"{scratch}/merged")
-    (read_stage(spark, f"{scratch}/merged").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(stage))
-
-
-def stage_counts(stage_df: DataFrame) -> DataFrame:
-    return stage_df.groupBy("taxi_type", *STAGE_PARTITIONS).agg(F.count(F.lit(1)).alias("trips"))
-
-
-def trip_stage_incremental_merge(spark: SparkSession, root: str, stage: str | None = None,
-                                 loads_per_batch: int = 2) -> DataFrame:
-    """Load raw files upload batch by upload batch (each twice) into the stage; rows per fleet and partition."""
-    prepare(spark)
-    base = run_dir(spark, "trip_stage_incremental_merge")
-    stage = stage or f"{base}/stage"
-    lines = read_table(spark, root, "trip_file_lines").withColumn("_batch", trip_files.file_batch(F.col("path")))
-    batches = sorted(r[0] for r in lines.select("_batch").distinct().collect())
-    for i, b in enumerate(batches):
-        cond = F.col("_batch").isNull() if b is None else F.col("_batch") == F.lit(b)
-        batch_lines = lines.where(cond).drop("_batch")
-        for k in range(loads_per_batch):
-            merge_into_stage(spark, batch_lines, stage, f"{base}/scratch/{i}_{k}")
-    return stage_counts(read_stage(spark, stage))
-
-
-#: First and last month of each fleet that a backfill loads when not told otherwise.
-BACKFILL_MONTHS = {"green": ("2013-08", "2017-06"), "yellow": ("2009-01", "2017-06")}
-
+# ---- files as they were delivered ------------------------------------------------------------------------------
 
-def trip_range_backfill(spark: SparkSession, root: str, months: dict[str, tuple[str, str]] | None = None,
-                        out: str | None = None) -> DataFrame:
-    """Load every monthly file of a range per fleet into the stage; report loaded and rejected lines of each month.
-
-    Months without a file are reported with zeros. Stage rows of other files
-    stay, and a second load of the same files replaces their rows. Rejected
-    lines go to ``out/rejected`` with their text and reason.
-    """
-    prepare(spark)
-    months = months or BACKFILL_MONTHS
-    scratch = run_dir(spark, "trip_range_backfill")
-    out = out or f"{scratch}/out"
-    month = trip_files.file_month(F.col("path"))
-    in_range = F.lit(False)
-    for fleet, (first, last) in months.items():
-        in_range = in_range | month.between(f"{fleet} {first}", f"{fleet} {last}")
-    lines = read_table(spark, root, "trip_file_lines").where(in_range)
-
-    write_ingest(trip_files.classify_lines(lines), f"{scratch}/load")
-    loaded = read_stage(spark, stage_path(f"{scratch}/load"))
-    rejected = read_rejects(spark, f"{scratch}/load")
-    merge_trips(spark, loaded, stage_path(out), scratch)
-    (rejected.withColumn("file", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file").parquet(f"{out}/rejected"))
-
-    def counted(rows: DataFrame, is_loaded: int, is_rejected: int) -> DataFrame:
-        return rows.select("path", F.lit(is_loaded).alias("loaded"), F.lit(is_rejected).alias("rejected"))
-
-    files = (counted(lines, 0, 0).unionByName(counted(loaded, 1, 0)).unionByName(counted(rejected, 0, 1))
-             .groupBy("path").agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")))
-    totals = (files.groupBy(month.alias("file")).agg(F.count(F.lit(1)).alias("files"), F.sum("loaded").alias("loaded_rows"),
-                                                     F.sum("rejected").alias("rejected_rows")))
-    ranges = spark.createDataFrame([(fleet, first, last) for fleet, (first, last) in months.items()],
-                                   "taxi_type string, first string, last string")
-    each = F.explode(F.sequence(F.to_date("first", "yyyy-MM"), F.to_date("last", "yyyy-MM"), F.expr("INTERVAL 1 MONTH")))
-    wanted = ranges.select("taxi_type", each.alias("day")).select("taxi_type", F.date_format("day", "yyyy-MM").alias("file_month"))
-    return (wanted.join(totals, F.concat_ws(" ", "taxi_type", "file_month") == F.col("file"), "left").drop("file")
-            .fillna(0, ["files", "loaded_rows", "rejected_rows"]))
-
-
-def _all_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def all_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trip_file_lines").unionByName(read_table(spark, root, "trip_file_redeliveries"))
 
 
 def trip_file_layout_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per fleet and month, raw files and lines that do not keep the layout of their month, redelivered files included."""
     prepare(spark)
-    return trip_files.layout_drift(_all_deliveries(spark, root), read_table(spark, root, "trip_file_layouts"))
+    return trip_files.layout_drift(all_deliveries(spark, root), read_table(spark, root, "trip_file_layouts"))
 
 
 def combined_fleet_files(spark: SparkSession, root: str) -> DataFrame:
     """Rides of all raw files of both fleets by the names in their headers; unreadable lines keep their text."""
     prepare(spark)
-    return trip_files.trips_by_header(_all_deliveries(spark, root))
+    return trip_files.trips_by_header(all_deliveries(spark, root))
 
 
 # ---- end to end ----------------------------------------------------------------------------------------------

@@ -282,3 +282,21 @@ SELECT path, line_no, fleet AS taxi_type, {", ".join(_BY_NAME)},
             THEN text END AS error
 FROM t
 """
+
+# The ingest over the files that are current: redelivered ones with the header of their month, and what they don't correct.
+CORRECTED_FILE_RELOAD_SQL = rf"""
+WITH accepted AS (
+  SELECT path FROM trip_file_redeliveries r JOIN trip_file_layouts o
+    ON regexp_extract(path, '{FILE_NAME_PATTERN}', 1) = taxi_type
+   AND concat_ws('-', regexp_extract(path, '{FILE_NAME_PATTERN}', 2), regexp_extract(path, '{FILE_NAME_PATTERN}', 3)) BETWEEN first_month AND last_month
+  WHERE line_no = 1 AND lower(regexp_replace(line, '\r$', '')) = lower(o.header)
+), current_lines AS (
+  SELECT path, line_no, line FROM trip_file_redeliveries WHERE path IN (FROM accepted)
+  UNION ALL
+  SELECT path, line_no, line FROM trip_file_lines
+  WHERE regexp_replace(path, '^[^/]*/', '') NOT IN (SELECT regexp_replace(path, '^[^/]*/', '') FROM accepted)
+)
+SELECT taxi_type, trip_year, trip_month, COUNT(*) AS trips, COUNT(*) FILTER (WHERE path LIKE 'redelivered/%') AS redelivered_trips,
+       SUM(total_amount) AS total_amount
+FROM ({TRIP_FILE_INGEST_SQL.replace("trip_file_lines", "current_lines")}) GROUP BY 1, 2, 3
+"""

@@ -336,8 +336,8 @@ def trips_by_header(lines: DataFrame) -> DataFrame:
     return typed.select("path", "line_no", "taxi_type", *[column for column, _ in COMBINED_FIELDS.values()], error.alias("error"))
 
 
-def layout_drift(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per fleet and month, the files and data lines that differ from the layout their file name selects.
+def checked_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per file with its header, and whether that is another one than the layout its name selects.
 
     ``layouts`` has the field count and header of each fleet's periods. A
     file without a layout stops the job with an error naming its path.
@@ -347,9 +347,14 @@ def layout_drift(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     known = layouts.select("taxi_type", "first_month", "last_month", "field_count", F.col("header").alias("layout_header"))
     files = files.join(known, (F.col("fleet") == F.col("taxi_type")) & F.col("file_month").between(F.col("first_month"), F.col("last_month")), "left")
     unknown = F.raise_error(F.concat(F.lit("no layout for trip file: "), F.col("path"))).cast("int")
-    files = files.select("path", "header", F.col("fleet").alias("taxi_type"), "file_month",
-                         F.coalesce("field_count", unknown).alias("expected_fields"),
-                         (~F.lower("header").eqNullSafe(F.lower("layout_header"))).alias("wrong_header"))
+    return files.select("path", "header", F.col("fleet").alias("taxi_type"), "file_month",
+                        F.coalesce("field_count", unknown).alias("expected_fields"),
+                        (~F.lower("header").eqNullSafe(F.lower("layout_header"))).alias("wrong_header"))
+
+
+def layout_drift(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per fleet and month, the files and data lines that differ from the layout their file name selects."""
+    files = checked_files(lines, layouts)
     counts = (_data_lines(lines, files.select("path", "header", "expected_fields")).groupBy("path")
               .agg(F.count(F.lit(1)).alias("data"), F.count_if(F.size("fields") != F.col("expected_fields")).alias("wrong_count")))
     per_file = files.join(counts, "path", "left").fillna(0, ["data", "wrong_count"])
@@ -367,6 +372,11 @@ def file_month(path: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(path, r"(?:^|/)([a-z]+_tripdata_\d{4}-\d{2})\.csv$", 1), "_tripdata_", " ")
 
 
+def file_key(path: Column) -> Column:
+    """What a monthly file and its corrections have in common: the path below its first folder."""
+    return F.regexp_replace(path, "^[^/]*/", "")
+
+
 def file_batch(path: Column) -> Column:
     """Upload batch number from a ``batch=NNN`` folder in the path (NULL without one)."""
     b = F.regexp_extract(path, r"batch=(\d+)", 1)
@@ -432,32 +442,3 @@ def read_trip_csv(spark, paths: str | list[str], fleet: str, year: int, month: i
     rejects = typed.where(F.col("reason").isNotNull()).select("path", "line", "reason")
     return trips, rejects
 
-
-def backfill_trips(spark, root: str, fleet: str, start: tuple[int, int], end: tuple[int, int],
-                   on_missing: str = "error") -> DataFrame:
-    """Accepted trips of every ``<fleet>_tripdata_YYYY-MM.csv`` under ``root`` in an inclusive month range.
-
-    Months sharing a layout are read in one multi-path scan. A missing month
-    raises with ``on_missing="error"`` and is skipped with ``"skip"``.
-    """
-    from cabflow import fs
-
-    groups: dict[Layout, list[str]] = {}
-    y, m = start
-    while (y, m) <= end:
-        path = f"{root}/{fleet}_tripdata_{y:04d}-{m:02d}.csv"
-        if fs.exists(spark, path):
-            groups.setdefault(layout_for(fleet, y, m), []).append(path)
-        elif on_missing == "error":
-            raise FileNotFoundError(path)
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    parts = []
-    for layout, paths in groups.items():
-        first = int(layout.first)
-        parts.append(read_trip_csv(spark, paths, fleet, first // 100, first % 100)[0])
-    if not parts:
-        raise FileNotFoundError(f"no {fleet} trip files under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cabflow import fs
+from cabflow.sources.store import Store
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -68,49 +70,41 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
-    done = []
-    for name in fs.list_dirs(spark, path):
-        if name.startswith("v=") and fs.exists(spark, f"{path}/{name}/_SUCCESS"):
-            v = int(name[2:])
-            if v < before:
-                done.append(v)
-    return max(done) if done else None
-
-
-def upsert_sink(path: str, key: list[str], insert_only: list[str], update_cols: list[str]) -> BatchFn:
+def upsert_sink(path: str, key: list[str], insert_only: list[str], update_cols: list[str], buckets: int = 16) -> BatchFn:
     """Keep one row per key at ``path``, merging each micro-batch of changed rows.
 
     A key seen for the first time gets all columns; later batches change
     only ``update_cols`` and keep the ``insert_only`` columns from the first
-    write. Each batch writes a new version ``v=<batch_id>`` computed from the
-    latest completed version before it, so a replayed batch recomputes the
-    same version and is applied once. The target is bounded by the number
-    of keys, not by the stream's length.
+    write. Rows lie in ``buckets`` by the hash of their key. A batch reads and
+    rewrites only the buckets that it has keys of, and becomes visible in one
+    commit under its own number, so a replayed batch changes nothing.
     """
+    stores: dict[int, Store] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        store = stores.setdefault(0, Store(spark, path))
+        if batch_id <= store.last_commit():
+            return
         cols = key + insert_only + update_cols
-        updates = batch.select(*cols)
-        prev_v = _latest_version(spark, path, batch_id)
-        if prev_v is None:
-            merged = updates
-        else:
-            prev = spark.read.parquet(f"{path}/v={prev_v}").select(*cols, F.lit(True).alias("_old"))
-            u = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in insert_only + update_cols],
-                               F.lit(True).alias("_new"))
-            j = prev.join(u, key, "full_outer")
-            merged = j.select(
-                *key,
-                *[F.when(F.col("_old"), F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in insert_only],
-                *[F.when(F.col("_new"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in update_cols])
-        merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        schema = T.StructType([*[T.StructField(c, batch.schema[c].dataType) for c in cols], T.StructField("bucket", T.IntegerType())])
+        # written first: its folders tell which buckets are touched, and the stream's result is computed once
+        changes = store.write("changes", batch.select(*cols, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int").alias("bucket")), ["bucket"])
+        new = F.struct("*").alias("new")
+        old = store.read("rows", schema, changes.partitions).select(F.struct("*").alias("old"))
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in ("bucket", *key)]
+        both = old.join(store.read_written("changes", schema, changes).select(new), same, "full_outer")
+
+        def pick(first: str, other: str, c: str) -> Column:
+            return F.when(F.col(first).isNotNull(), F.col(f"{first}.{c}")).otherwise(F.col(f"{other}.{c}")).alias(c)
+
+        merged = both.select(*[pick("old", "new", c) for c in (*key, *insert_only)], *[pick("new", "old", c) for c in (*update_cols, "bucket")])
+        rows = store.write("rows", merged.repartition("bucket"), ["bucket"])
+        # listed as well, so that the store clears them once the next batch is in
+        store.commit({"rows": (rows, []), "changes": (changes, store.current().get("changes", {}))}, batch_id)
     return write
 
 
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The latest completed version written by ``upsert_sink``."""
-    v = _latest_version(spark, path, 1 << 62)
-    if v is None:
-        raise FileNotFoundError(f"no completed version under {path}")
-    return spark.read.parquet(f"{path}/v={v}")
+def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows kept by ``upsert_sink``, whose columns are those of ``schema``."""
+    return Store(spark, path).read("rows", T.StructType.fromDDL(schema))

@@ -51,9 +51,9 @@ def test_replayed_batch_adds_only_what_is_missing(spark, scratch):
 
 def test_unusual_messages_do_not_stop_a_job(spark):
     values = ['{"id":1,"event_date":1559520000000}', '{"id":2,"event_date":9000000000000000000}', '{"id":3} xx', '{"id":4,"tour_value":"NaN"}',
-              '{"id":5},{"id":6}', '[{"id":7}]', "", None]
+              '{"id":5},{"id":6}', '[{"id":7}]', "", None, '{"id":8}] xx', '{"id":9}]', '{"id":10},{"_end":true}] [', ' {"id":11} ']
     got = decode_payments(spark.createDataFrame([(v,) for v in values], "value string")).collect()
-    assert [r.id for r in got] == [1, 2, None, 4, None, None, None, None]
+    assert [r.id for r in got] == [1, 2, None, 4, *[None] * 7, 11]
     assert got[0].event_time and got[1].event_time is None and got[3].tour_value is None
     ping = decode_pings(spark.createDataFrame([('{"latitude":"NaN","longitude":1e7}',)], "value string"))
     row = geo.with_blocks(ping.withColumn("far", geo.grid_cell(F.lit(1e10), F.lit(-1e300)))).first()

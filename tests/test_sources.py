@@ -41,8 +41,6 @@ def test_trip_csv_files_are_read_by_layout(spark, scratch):
     assert len(rows) == 1 and rows[0].pickup_location_id == 200 and rows[0].total_amount == 54.3
     assert sorted((r.reason, r.line[:19]) for r in rejects.collect()) == [
         ("bad_value", "1,2017-01-21 06:10:"), ("field_count", "1,2017-01-22 23:45:")]
-    both = trip_files.backfill_trips(spark, folder, "green", (2016, 12), (2017, 1))
-    assert sorted((r.trip_year, r.trip_month) for r in both.collect()) == [("2016", "12"), ("2017", "01")]
 
 
 def test_inferred_csv_keeps_malformed_rows(spark, scratch):

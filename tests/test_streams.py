@@ -1,12 +1,15 @@
 """Streams: equal to batch over several triggers, restart from checkpoints, replay-safe sinks."""
 
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow.functions.messages import decode_payments
 from cabflow.operators import drivers
 from cabflow.plans import payments, rides
+from cabflow.sources.store import Store
 from cabflow.streaming import sinks
 from tests.conftest import data_dir
 
@@ -72,13 +75,43 @@ def test_watermark_emits_closed_windows_only(spark, scratch):
 
 
 def test_upsert_sink_inserts_then_updates_only_the_update_columns(spark, scratch):
-    sink = sinks.upsert_sink(f"{scratch}/target", ["k"], ["loc"], ["n"])
-    sink(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "k int, loc string, n long"), 0)
-    batch1 = spark.createDataFrame([(1, "changed", 10)], "k int, loc string, n long")
-    sink(batch1, 1)
-    sink(batch1, 1)
-    got = sorted(map(tuple, sinks.read_upserted(spark, f"{scratch}/target").collect()))
-    assert got == [(1, "a", 10), (2, "b", 2)]
+    schema, target = "k int, loc string, n long", f"{scratch}/target"
+    sink = sinks.upsert_sink(target, ["k"], ["loc"], ["n"], buckets=4)
+    sink(spark.createDataFrame([(k, "a", k) for k in range(20)] + [(None, "a", 7)], schema), 0)
+    before = Store(spark, target).current()["rows"]
+    change = spark.createDataFrame([(1, "changed", 10), (None, "changed", 8)], schema)
+    sink(change, 1)
+    after = Store(spark, target).current()["rows"]
+    # only the buckets of both keys were written again, and a replay does nothing, also in a new run
+    assert len(before) == 4 and 1 <= sum(before[b] != after[b] for b in before) <= 2
+    sinks.upsert_sink(target, ["k"], ["loc"], ["n"], buckets=4)(change, 1)
+    assert Store(spark, target).current()["rows"] == after
+    got = {r.k: (r.loc, r.n) for r in sinks.read_upserted(spark, target, schema).collect()}
+    assert got == {k: ("a", k) for k in range(20)} | {1: ("a", 10), None: ("a", 8)}
+    for n in range(2, 6):
+        sink(change, n)
+    copies = [d for d, _, files in os.walk(f"{target}/rows") if any(f.endswith(".parquet") for f in files)]
+    assert len(copies) <= 4 + 2  # one older copy of what changed last
+
+
+def test_arrivals_are_counted_once_after_a_failed_commit(spark, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/ride_event_lines.parquet")
+    for part in lines.randomSplit([1.0] * 3, 5):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/tables/ride_event_lines.parquet")
+    commit, calls = Store.commit, []
+
+    def fails_once(self, *args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("lost")
+        commit(self, *args)
+
+    monkeypatch.setattr(Store, "commit", fails_once)
+    with pytest.raises(Exception):
+        rides.arrival_totals(spark, f"{scratch}/tables", out=f"{scratch}/run", max_files_per_trigger=1)
+    got = rides.arrival_totals(spark, f"{scratch}/tables", out=f"{scratch}/run", max_files_per_trigger=1)
+    want = rides.arrival_totals(spark, data_dir("sf0.001"))
+    assert len(calls) > 3 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_arrival_documents_locate_the_cell_centre(spark, scratch):
