@@ -71,3 +71,21 @@ def top_drivers_by_area(events: DataFrame, k: int = 3, precision: int = 7) -> Da
     w = Window.partitionBy("area").orderBy(F.desc("orders"), F.asc("id_driver"))
     r = c.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return r.select("area", "rank", "id_driver", "orders")
+
+
+def with_bounds(events: DataFrame, latest: int | None = None, lateness: str = "60 seconds", slice_size: str = "10 seconds") -> DataFrame:
+    """Add ``bound``: the latest event time of all events before this one, less ``lateness``; NULL for the first.
+
+    Events are in the order of ``publish_time`` and ``offset``; ``latest`` is
+    the latest event time before them all, in microseconds. They are ordered within slices of
+    publishing time only, and each slice starts from the latest time of those
+    before it, so no task sees all events.
+    """
+    sliced = events.withColumn("slice", F.window("publish_time", slice_size)["start"])
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (sliced.groupBy("slice").agg(F.max("event_time").alias("latest"))
+              .select(F.col("slice").alias("of"), F.greatest(F.max("latest").over(before), F.timestamp_micros(F.lit(latest).cast("long"))).alias("latest_before")))
+    within = Window.partitionBy("slice").orderBy("publish_time", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest("latest_before", F.max("event_time").over(within))
+    return (sliced.join(slices, F.col("slice").eqNullSafe(F.col("of")))
+            .withColumn("bound", reached - F.expr(f"INTERVAL {lateness}")).drop("slice", "of", "latest_before"))

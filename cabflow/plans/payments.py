@@ -344,6 +344,14 @@ DRIVER_WINDOW_COUNTS_SQL = f"""
 SELECT id_driver, window_start, window_end, COUNT(*) AS trip_count FROM ({_windows_sql(3)}) GROUP BY 1, 2, 3
 """
 
+LATE_PAYMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT "offset", id_driver, event_time, window_start, tour_value, epoch_ms(reached) - 60000 - epoch_ms(window_end) AS late_ms FROM (
+    SELECT *, MAX(event_time) OVER (ORDER BY publish_time, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+    FROM ({_windows_sql(3)}) JOIN (SELECT "offset", publish_time FROM payment_events) USING ("offset")))
+WHERE late_ms >= 0
+"""
+
 ORDERS_BY_WINDOW_SQL = f"""
 SELECT window_start, window_end, COUNT(*) AS orders FROM ({_windows_sql(3)}) GROUP BY 1, 2
 """

@@ -107,4 +107,4 @@ def upsert_sink(path: str, key: list[str], insert_only: list[str], update_cols:
 
 def read_upserted(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows kept by ``upsert_sink``, whose columns are those of ``schema``."""
-    return Store(spark, path).read("rows", T.StructType.fromDDL(schema))
+    return Store(spark, path).read("rows", schema)

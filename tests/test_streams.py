@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.messages import decode_payments
 from cabflow.operators import drivers
-from cabflow.plans import payments, rides
+from cabflow.plans import lateness, payments, rides
 from cabflow.sources.store import Store
 from cabflow.streaming import sinks
 from tests.conftest import data_dir
@@ -243,3 +243,36 @@ def test_late_arrivals_and_other_events_close_windows(spark, scratch):
          .write.mode("append").parquet(f"{scratch}/tables/ride_event_lines.parquet"))
         got = rides.arrival_totals_windowed(spark, f"{scratch}/tables", out=f"{scratch}/out").collect()
     assert sorted((r.window_start.minute, r.passengers) for r in got) == [(0, 5), (3, 5)]
+
+
+def test_late_payments_and_windows_add_up_however_the_stream_is_cut(spark, scratch, monkeypatch):
+    src = spark.read.parquet(f"{data_dir('sf0.01')}/payment_events.parquet")
+    day = F.dayofmonth("publish_time")
+    chunks = [src.where(day <= 4), src.where(day == 5), src.where(day > 5)]
+    table = f"{scratch}/tables/payment_events.parquet"
+    for chunk in chunks[:2]:
+        chunk.coalesce(1).write.mode("append").parquet(table)
+    commit, calls = Store.commit, []
+
+    def fails_once(self, *args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("lost")
+        commit(self, *args)
+
+    monkeypatch.setattr(Store, "commit", fails_once)
+    with pytest.raises(Exception):
+        lateness.late_payments(spark, f"{scratch}/tables", f"{scratch}/run", max_files_per_trigger=1)
+    chunks[2].coalesce(1).write.mode("append").parquet(table)
+    got = lateness.late_payments(spark, f"{scratch}/tables", f"{scratch}/run", max_files_per_trigger=1)
+    once = lateness.late_payments(spark, data_dir("sf0.01"))
+    assert len(calls) > 3 and got.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+
+    keys = ["id_driver", "window_start", "trip_count"]
+    closed, still_open = lateness.closed_windows(spark, f"{scratch}/run"), lateness.open_windows(spark, f"{scratch}/run")
+    assert closed.count() == closed.select("id_driver", "window_start").distinct().count()
+    late = got.withColumn("trip_count", F.lit(1))
+    total = (closed.select(keys).unionByName(still_open.select(keys)).unionByName(late.select(keys))
+             .groupBy("id_driver", "window_start").agg(F.sum("trip_count")))
+    want = drivers.driver_window_counts(decode_payments(src)).select(keys)
+    assert sorted(map(tuple, total.collect())) == sorted(map(tuple, want.collect()))
