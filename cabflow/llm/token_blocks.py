@@ -12,8 +12,10 @@ Rows with a null text count as empty documents. A null ``doc_id`` comes first; r
 from __future__ import annotations
 
 import os
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,14 @@ BLOCK_SCHEMA = ("shard int, block int, block_start long, bits int, n_ids long, "
 BLOCK_IDS = 1 << 16
 #: Ids are packed in groups of 64, which fill a whole number of 64-bit words at any width.
 GROUP = 64
-END_MARKS = ".,;:!?|"
+END_MARKS = string.punctuation
+#: Letters before this one have been letters in every version of Unicode that a tokenizer may know.
+LAST_PLAIN = "\u0250"
 #: Words a Python worker learns before it forgets those it has not met since as many words ago.
 CACHED_WORDS = 500_000
 TEXTS_AT_ONCE = 64
+#: Bytes that are no visible Latin-1 character have names from U+0100 on in a byte-level vocabulary.
+BYTE_NAMES = {b: 256 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -63,6 +69,19 @@ def unpack_ids(packed: bytes, bits: int, start: int, length: int) -> np.ndarray:
     return groups.reshape(-1)[start - first * GROUP:][:length].astype("<u4")
 
 
+class KnownWords(dict):
+    """Ids of words; one that is missing is taken from those known ``before``, or else learned."""
+
+    def __init__(self, learn: Callable[[str], bytes], before: dict[str, bytes]):
+        super().__init__()
+        self.learn, self.before = learn, before
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        self[word] = ids = self.learn(word) if ids is None else ids
+        return ids
+
+
 class WordEncoder:
     """Encode whole texts, asking the tokenizer once for each word that recurs.
 
@@ -74,45 +93,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        model = self.tokenizer.model
-        self._plain_ids = lambda word: array("I", [t.id for t in model.tokenize(word.lower())]).tobytes()
-        #: Whether the tokenizer does no more to a word of ASCII letters than to lower its case.
-        self.lowers = self._ids(["Words"])[0] == self._plain_ids("Words")
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        #: Whether the tokenizer does no more to a word of letters than to lower its case and spell its bytes.
+        self.lowers = all(self._ids([w])[0] == self._plain_ids(w.lower()) for w in ("Words", "Ébène"))
+        self.known = KnownWords(self.learn, {})
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        known, before = self.known, self.before
-        parts = {}
-        for word in words:
-            if word in before:
-                known[word] = before[word]
-            else:
-                core = word.rstrip(END_MARKS)
-                parts[word] = (core, word[len(core):]) if core.isalpha() else (word, "")
-        pieces = {p for pair in parts.values() for p in pair if p and p not in known}
-        known.update((p, before[p]) for p in pieces if p in before)
-        new = [p for p in pieces if p not in before]
-        if self.lowers:
-            known.update((p, self._plain_ids(p)) for p in new if p.isascii() and p.isalpha())
-            new = [p for p in new if p not in known]
-        known.update(zip(new, self._ids(new)))
-        for word, (core, marks) in parts.items():
-            if marks:
-                known[word] = known[core] + known[marks]
+    def _plain_ids(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def learn(self, word: str) -> bytes:
+        """Ids of a new word: of plain letters in lower case and the marks behind them, or of the word as it is."""
+        core = word.rstrip(END_MARKS)
+        low = core.lower()
+        if self.lowers and low.isalpha() and (low.isascii() or max(core) < LAST_PLAIN and is_normalized("NFC", core)):
+            if low == word:
+                return self._plain_ids(low)
+            return self.known[low] + self.known[word[len(core):]] if len(core) < len(word) else self.known[low]
+        return self._ids([word])[0]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; at most the words of these texts are added to the cache."""
+        """Ids of each text; at most the words of these texts are added to those known."""
         if len(self.known) > CACHED_WORDS:
-            self.known, self.before = {}, self.known
-        odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        words = [[] if o else t.split() for t, o in zip(texts, odd)]
-        self._learn({w for ws in words for w in ws if w not in self.known})
-        return [np.frombuffer(self._ids([t])[0] if o else b"".join(map(self.known.__getitem__, ws)), "<u4")
-                for t, ws, o in zip(texts, words, odd)]
+            self.known = KnownWords(self.learn, dict(self.known))
+        return [np.frombuffer(self._ids([t])[0] if any(c in t for c in "\x1c\x1d\x1e\x1f") else
+                              b"".join(map(self.known.__getitem__, t.split())), "<u4") for t in texts]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

@@ -1,6 +1,7 @@
 """Packed token ids give back what the tokenizer returned for the whole text, at any position."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -33,6 +34,13 @@ def _expected(rows):
     return out
 
 
+def random_words():
+    """Made-up words of letters, marks and signs from many scripts, which some tokenizers join and others don't."""
+    rng = random.Random(4)
+    signs = "aAbBzZéÉİıßẞǅΣσжЖ中\u0301\u0307\u0345١2½ªº'’-.,!?#$%&*|_@<>/~^`´¨😀\u200d\u180e"
+    return ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 8))) for _ in range(20_000)]
+
+
 def test_odd_texts_equal_the_tokenizer_on_the_whole_text(spark, scratch):
     rows = [(-3, None), (0, ""), (2, " \t\n"), (5, "It's the DOGS' tail,  isn't it?!"), (6, "a\x1cb c d"),
             (7, "x<|endoftext|>y, <|endoftext|>"), (8, "Ünï-cødé ΟΔΟΣ, 12,5 %... 中文。"), (9, "word " * 70_000 + "end."),
