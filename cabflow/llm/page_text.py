@@ -35,19 +35,25 @@ from cabflow.sources.tables import read_table, stored
 CONSTANT_SHARE = 0.8
 LEAST_PAGES = 5
 
+#: What follows a tag's name; a quote counts only where a value may begin.
+ATTRIBUTES = r"(?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+"
+#: Comments; elements without text of the page, up to their end; the same for controls and drawings that end before the
+#: element around them does; and any other tag, with its slash, name and attributes.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|template|noscript|iframe|textarea|select|button|svg|object|head)\b(?:[^'\">]|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    rf"|<(script|style|template|noscript|iframe|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(button|select|svg|object)\b{ATTRIBUTES}(?<!/)>"
+    r"(?:[^<]++|<(?!/(?:div|p|section|article|main|body|html|li|ul|ol|td|tr|table|form|header|footer|aside|nav|h[1-6])\b))*?</\2\s*>"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("head area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an element of the same kind closes, up to the element that may hold both.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "nav ol p pre section table ul".split())
-OUTSIDE = frozenset("nav footer aside form dialog menu".split())
+OUTSIDE = frozenset("nav footer aside form dialog menu button select svg object".split())
 MAIN = frozenset(("article", "main"))
 #: Elements nested deeper share the slot of their parent.
 DEEPEST = 60
@@ -119,15 +125,15 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]], Counter]:
         if in_link:
             linked += found.start() - at
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "a":
-            in_link = not found[2] and "href" in found[4].lower()
+            in_link = not found[3] and "href" in found[5].lower()
         if not tag or tag in INLINE:
             continue
         if tag == "br":
             held.append(" ")
             continue
-        if found[2]:
+        if found[3]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
             pop_to(depth) if depth else close_block()
             continue
@@ -135,10 +141,10 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]], Counter]:
         closes = CLOSES.get(tag, ()) if tag not in ENDS_PARAGRAPH else ("p",)
         while stack[-1][0] in closes:
             stack.pop()
-        if tag in VOID:
+        if tag in VOID or tag == "svg" and found[5].endswith("/"):
             continue
         above = stack[-1][1]
-        name, named = _about(tag, found[4])
+        name, named = _about(tag, found[5])
         slot = known.get((above, name), len(nodes))
         if slot == len(nodes):
             parent = nodes[above]
@@ -269,14 +275,15 @@ def find_layouts(pages: DataFrame, folder: str) -> DataFrame:
     return shapes.join(mains, "host").join(nearest, ["host", "shape"], "left").select("host", "shape", layout.alias("layout"), "main")
 
 
-def learn_wrappers(pages: DataFrame, layouts: DataFrame) -> DataFrame:
+def learn_wrappers(pages: DataFrame, layouts: DataFrame, folder: str) -> DataFrame:
     """``(host, layout, reference, template)``: reference page and template slots of every layout that has any.
 
-    Votes on a slot are summed per task before they are shuffled.
+    Reference pages are stored first, so that Spark can deal the pages of a busy host to many tasks. Votes on a slot are
+    summed per task before they are shuffled.
     """
     hosted = with_shape(pages).where("html is not null").join(layouts, ["host", "shape"])
-    references = (hosted.where("shape = layout").groupBy("host", "layout")
-                  .agg(F.min_by("html", F.struct(F.xxhash64("page_id", "html"), "page_id")).alias("reference")))
+    references = stored(hosted.where("shape = layout").groupBy("host", "layout")
+                        .agg(F.min_by("html", F.struct(F.xxhash64("page_id", "html"), "page_id")).alias("reference")), f"{folder}/references")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,7 +312,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     folder = run_dir(pages.sparkSession, "page_wrappers")
     layouts = stored(find_layouts(pages, folder), f"{folder}/layouts")
-    wrappers = stored(learn_wrappers(pages, layouts), f"{folder}/wrappers")
+    wrappers = stored(learn_wrappers(pages, layouts, folder), f"{folder}/wrappers")
     learned = wrappers.select("host", "layout", F.lit(True).alias("learned"))
     used = stored(layouts.join(learned, ["host", "layout"], "left")
                   .select("host", "shape", F.when(F.col("learned"), F.col("layout")).otherwise(F.col("main")).alias("layout"))

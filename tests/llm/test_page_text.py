@@ -98,3 +98,13 @@ def test_articles_of_the_corpus(spark, scale):
         parts = re.split("</?(?:p|h1)>", re.sub("</?b>", "", article[1])) if article else []
         lines = [" ".join(entities.unescape(re.sub("<[^>]+>", " ", p)).split()) for p in parts]
         assert r.text == "\n".join(x for x in lines if x) and r.n_chars == len(r.text)
+
+
+def test_left_out_and_unclosed_tags_keep_the_text():
+    body = "<article><p>Hello world</p><p>Second</p></article>"  # made-up pages
+    for html in (f"<html><head><title>x</title><body>{body}", f"<head><title>x</title><script>'<body>'</script>{body}", f"<title>x</title>{body}",
+                 f"<body><div><button>Menu</div>{body}", f"<body><div><select><option>One</div>{body}", f"<body><p>{'<svg class=i />'}</p>{body}",
+                 f"<body><div><object data=x>none</div>{body}<svg><path d='M0'/></svg>"):
+        assert pt.main_text(html) == "Hello world\nSecond", html
+    assert pt.main_text("<p title=don't>One</p><p title='a > b'>Two</p><p title=\"it's\">Three</p>") == "One\nTwo\nThree"
+    assert pt.main_text("<p>Press <button><b>OK</b></button> now</p>") == "Press now"
