@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.operators import fares
 from cabflow.operators import trips as ops
 from cabflow.session import prepare
-from cabflow.sources.tables import INPUT_TABLES, read_table
+from cabflow.sources.tables import INPUT_TABLES, LOOKUP_TABLES, read_table, register_views
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +47,24 @@ def trip_dedup(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_trips(read_table(spark, root, "taxi_trips"))
 
 
+#: How much riders tip, by the borough where the trip began and the kind of payment.
+TIPS_BY_BOROUGH_SQL = """
+SELECT borough, description AS payment, COUNT(*) AS trips, SUM(fare_amount) AS fares, SUM(tip_amount) AS tips,
+       SUM(tip_amount) / NULLIF(SUM(fare_amount), 0) AS tip_share
+FROM taxi_trips t
+JOIN taxi_zones z ON t.pickup_location_id = TRY_CAST(z.location_id AS INTEGER)
+JOIN payment_types p ON t.payment_type = p.payment_type
+GROUP BY borough, description
+"""
+
+
+def trip_sql(spark: SparkSession, root: str, query: str = TIPS_BY_BOROUGH_SQL) -> DataFrame:
+    """Rows of any one SQL query, which knows the typed trips and the six lookups by their table names."""
+    prepare(spark)
+    register_views(spark, root, ["taxi_trips", *LOOKUP_TABLES])
+    return spark.sql(query)
+
+
 def fare_estimate(spark: SparkSession, root: str, since: str = "2018-10-01 00:00:00+00:00") -> DataFrame:
     """Quote a fare for each trip from ``since`` on, from its places and the fares of earlier trips."""
     prepare(spark)

@@ -300,3 +300,28 @@ SELECT taxi_type, trip_year, trip_month, COUNT(*) AS trips, COUNT(*) FILTER (WHE
        SUM(total_amount) AS total_amount
 FROM ({TRIP_FILE_INGEST_SQL.replace("trip_file_lines", "current_lines")}) GROUP BY 1, 2, 3
 """
+
+_TYPE_ORDER = "CASE WHEN bool_and(t IN ('int', 'bigint', 'double')) THEN ['int', 'bigint', 'double'][max(list_position(['int', 'bigint', 'double'], t))] " \
+              "WHEN bool_and(t = 'timestamp') THEN 'timestamp' WHEN count(t) > 0 THEN 'string' END"
+INFERRED_TRIP_LOAD_SQL = _ALL_DATA_LINES_SQL + rf"""
+, n AS (
+  SELECT path, fleet, f, string_split(lower(header), ',') AS names FROM k WHERE NOT other
+), v AS (
+  SELECT path, fleet, names[i] AS name, f[i] AS x FROM n, unnest(range(1, len(names) + 1)) AS u(i)
+  WHERE names[i] <> '' AND list_position(names, names[i]) = i
+), y AS (
+  SELECT path, fleet, name, CASE WHEN x IS NULL OR x = '' THEN NULL
+    WHEN regexp_full_match(x, '[+-]?\d+') AND TRY_CAST(x AS INTEGER) IS NOT NULL THEN 'int'
+    WHEN regexp_full_match(x, '[+-]?\d+') AND TRY_CAST(x AS BIGINT) IS NOT NULL THEN 'bigint'
+    WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
+    WHEN regexp_full_match(x, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d') AND try_strptime(x, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'timestamp'
+    ELSE 'string' END AS t
+  FROM v
+), o AS (
+  SELECT path, fleet, name, {_TYPE_ORDER} AS t FROM y GROUP BY ALL
+), m AS (
+  SELECT fleet, name, {_TYPE_ORDER} AS column_type, COUNT(*) AS files FROM o GROUP BY ALL
+)
+SELECT m.fleet AS taxi_type, m.name AS column_name, column_type, files, COUNT(*) FILTER (WHERE t IS NOT NULL AND t <> column_type) AS widened_files
+FROM m JOIN o USING (fleet, name) GROUP BY ALL
+"""
