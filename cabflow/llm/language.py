@@ -29,9 +29,10 @@ LONGEST_GRAM = 4
 PIECE = 1 << 12
 LANDMARKS = 384
 RIDGE = 0.1
-#: Labelled texts per language from which the model is fitted; the landmarks are drawn from them too.
-FITTED_PER_LANGUAGE = 500
-MOST_LANGUAGES = 200
+#: Labelled texts from which the model is fitted at most, shared out among all languages, and the longest that is taken.
+#: They bound the driver's memory; the landmarks are drawn from these texts too.
+FITTED_TEXTS = 2000
+LONGEST_FITTED = 200_000
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], "u4")
 
 
@@ -100,21 +101,23 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
 
 
-def fit_languages(docs: DataFrame, per_language: int = FITTED_PER_LANGUAGE) -> Model:
-    """Fit on at most ``per_language`` texts of each ``lang``, picked by a hash of their id.
+def fit_languages(docs: DataFrame, n_texts: int = FITTED_TEXTS) -> Model:
+    """Fit on at most ``n_texts`` texts, as many of each ``lang``, picked by a hash of their id.
 
-    Languages are those of the ``MOST_LANGUAGES`` most frequent labels. Ids are picked from ids and labels alone; only
-    the picked texts go to the driver, one for each id. Texts without a letter teach nothing.
+    If there are more labels than ``n_texts``, the most frequent ones get a text each. Ids are picked from ids and labels
+    alone; only the picked texts go to the driver, one for each id. Texts that have no letter or are longer than
+    ``LONGEST_FITTED`` characters teach nothing.
     """
     labelled = docs.where("lang is not null and doc_id is not null")
-    most = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    most = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(n_texts)
+    per_language = max(1, n_texts // max(1, most.count()))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # hashes are uniform, so the smallest ones of a language lie below a bound known from its count, and few are ranked
     below = F.least(2.0 * per_language / F.col("count"), F.lit(1.0)) * 2.0**64 - 2.0**63
     picked = (labelled.select("doc_id", "lang").join(F.broadcast(most), "lang")
               .where(F.xxhash64("doc_id").cast("double") <= below).select("doc_id", "lang")
               .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language).select("doc_id").distinct())
-    rows = (labelled.where(has_letter(F.col("text"))).join(F.broadcast(picked), "doc_id", "left_semi")
+    rows = (labelled.where(has_letter(F.col("text")) & (F.length("text") <= LONGEST_FITTED)).join(F.broadcast(picked), "doc_id", "left_semi")
             .groupBy(F.xxhash64("doc_id").alias("hash"), "doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).collect())
     rows = [r["row"] for r in sorted(rows, key=lambda r: (r["hash"], r["doc_id"]))]
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])

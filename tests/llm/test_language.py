@@ -42,6 +42,33 @@ def test_small_model_and_odd_rows(spark):
     assert {r.lang_pred for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_labels_of_many_are_learned(spark):
+    # 300 made-up languages of a few words each; the later ones have few texts, some of them repeated
+    rng, letters = np.random.default_rng(6), list("abcdefghijklmnopqrstuvwxyz")
+    words = [["".join(rng.choice(letters, 5)) for _ in range(6)] for _ in range(300)]
+    write = lambda k: " ".join(rng.choice(words[k], 40))
+    rows = [(n * 1000 + k, write(k), f"l{k:03}") for k in range(300) for n in range(12 if k < 150 else 4)]
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    assert len(model.languages) == 300
+    found, _ = language.predict(model, [write(k) for k in range(300)])
+    assert np.mean([f == f"l{k:03}" for k, f in enumerate(found)]) > 0.98 and found[299] == "l299"
+
+
+def test_folded_weights_equal_the_landmark_kernel():
+    # with every text as a landmark the approximation is exact: kernel ridge regression on the same texts, solved directly
+    rng = np.random.default_rng(7)
+    texts = ["".join(rng.choice(list("abcd efgh" if k % 2 else "hijk lmna"), 80)) for k in range(40)]
+    labels = ["x" if k % 2 else "y" for k in range(40)]
+    model = language.fit(texts, labels)
+    rows = language.text_rows(texts).astype("f8")
+    kernel, new = rows @ rows.T, language.text_rows(["abcd hijk", "efgh efgh ab"]).astype("f8")
+    target = np.where(np.array(labels) == "x", 1.0, -1.0)
+    # both labels weigh the same here, 1/20 for each text
+    dual = np.linalg.solve(kernel / 20 + language.RIDGE / 40 * np.eye(40), target / 20)
+    assert np.allclose((new @ model.weights)[:, model.languages.index("x")], new @ rows.T @ dual, atol=1e-3)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_held_out_accuracy(spark, scale):
     root = data_dir(scale)
