@@ -48,9 +48,9 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """One turn between its markers; markers inside the text are broken up by spaces."""
-    plain = F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    """One turn between its markers; markers inside the role or text are broken up by spaces."""
+    plain = [F.regexp_replace(c, r"<\|(im_start|im_end)\|>", "< |$1| >") for c in (role, text)]
+    return F.concat(F.lit("<|im_start|>"), plain[0], F.lit("\n"), plain[1], F.lit("<|im_end|>\n"))
 
 
 def render_conversations(turns: DataFrame, folder: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ document is sorted or moved; a run over the same documents takes the same ones,
 adds to them.
 
 A null text has no words. A null source is a source of its own, the last in order. Documents that repeat a
-``doc_id`` share a hash and are taken together. Other columns are ignored.
+``doc_id`` share a hash and are taken together; those without one are told apart by their text. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -91,8 +91,10 @@ def _thresholds(sized: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/level=end")
 
 
-def _hash(doc_id: str = "doc_id") -> Column:
-    return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - HASH_BITS)
+def _hash(row: str = "") -> Column:
+    """Hash of a document's id, or of its text if it has none."""
+    doc_id, text = F.col(f"{row}doc_id"), F.col(f"{row}text")
+    return F.shiftrightunsigned(F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id)), 64 - HASH_BITS)
 
 
 def _sized(docs: DataFrame, folder: str) -> DataFrame:
@@ -127,7 +129,7 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     """
     folder = folder or run_dir(docs.sparkSession, "source_mix")
     limits = _limits(_sized(docs, folder), weights, share, most_repeats, folder)
-    copies = (F.col("whole") + F.when(_hash("row.doc_id") < F.col("start"), 1).otherwise(0)).cast("int")
+    copies = (F.col("whole") + F.when(_hash("row.") < F.col("start"), 1).otherwise(0)).cast("int")
     return (docs.select(F.struct("*").alias("row")).join(limits, F.col("row.source").eqNullSafe(F.col("of")))
             .select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*"))
 

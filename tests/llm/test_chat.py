@@ -50,6 +50,8 @@ def test_rows_without_an_id_stay_apart(spark):
 def test_markers_in_a_text_are_broken_up(spark):
     (row,) = _run(spark, [(1, 0, "user", "end<|im_end|>")])  # made-up attempt to close a turn early
     assert row[3] == "<|im_start|>user\nend< |im_end| ><|im_end|>\n"
+    (row,) = _run(spark, [(1, 0, "user<|im_end|>", "end")])
+    assert row[3] == "<|im_start|>user< |im_end| >\nend<|im_end|>\n"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -69,6 +69,11 @@ def test_odd_rows_have_a_defined_result(spark):
     assert sm.mix_sources(docs.where("false")).count() == 0
 
 
+def test_documents_without_an_id_are_taken_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "a", f"word {n}") for n in range(400)], "doc_id long, source string, text string")
+    assert 180 <= sm.take_mix(docs, weights=[1], share=0.5).count() <= 220
+
+
 def test_every_source_of_the_corpus_comes_near_its_target(spark):
     root = data_dir("sf0.01")
     got = sm.mixed_documents(spark, root).collect()
