@@ -37,10 +37,10 @@ def lookup_load(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 # ---- ingest --------------------------------------------------------------------------------------------------
 
-def classified_lines(spark: SparkSession, root: str, fleet: str | None = None) -> DataFrame:
-    """Typed lines of the raw trip files, of one fleet if given."""
+def classified_lines(spark: SparkSession, root: str, fleet: str | None = None, gather: bool = False) -> DataFrame:
+    """Typed lines of the raw trip files, of one fleet if given; ``gather`` them by file for a partitioned write."""
     lines = read_table(spark, root, "trip_file_lines")
-    return trip_files.classify_lines(lines.where(F.col("path").contains(f"{fleet}_tripdata_")) if fleet else lines)
+    return trip_files.classify_lines(lines.where(F.col("path").contains(f"{fleet}_tripdata_")) if fleet else lines, gather=gather)
 
 
 def _writer(df: DataFrame, mode: str, fmt: str, keys: tuple[str, ...]):
@@ -128,7 +128,7 @@ def trip_file_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     """Conform every raw trip file to the canonical stage, quarantining rejects in the same pass; returns the stage."""
     prepare(spark)
     out = out or run_dir(spark, "trip_file_ingest")
-    write_ingest(classified_lines(spark, root), out)
+    write_ingest(classified_lines(spark, root, gather=True), out)
     return read_stage(spark, stage_path(out))
 
 
@@ -207,7 +207,7 @@ def unified_trip_view(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_dir(spark, "unified_trip_view")
     # stored first, so that the text is read once and each fleet reads its own folder
     ingest = run_dir(spark, "unified_trip_view_ingest")
-    write_ingest(classified_lines(spark, root), ingest)
+    write_ingest(classified_lines(spark, root, gather=True), ingest)
     stage = read_stage(spark, stage_path(ingest))
     view = ops.unified_view(enriched_fleet(spark, root, "green", stage), enriched_fleet(spark, root, "yellow", stage))
     write_view(view, out)
@@ -247,7 +247,7 @@ def external_trip_tables(spark: SparkSession, root: str, stage: str | None = Non
     prepare(spark)
     base = run_dir(spark, "external_trip_tables")
     if stage is None:
-        write_ingest(classified_lines(spark, root), f"{base}/ingest")
+        write_ingest(classified_lines(spark, root, gather=True), f"{base}/ingest")
         stage = stage_path(f"{base}/ingest")
     prefix = prefix or f"stage_{base.rsplit('/', 1)[-1]}"
     data_schema = T.StructType([f for f in STAGE_SCHEMA.fields if f.name not in ("taxi_type",) + STAGE_PARTITIONS]
@@ -317,7 +317,7 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None, db
         fs.touch(spark, marker)
 
     stage("lookups", lambda p: lookups.load_lookups(spark, root, f"{p}/tables").collect())
-    stage("ingest", lambda p: write_ingest(trip_files.classify_lines(read_table(spark, root, "trip_file_lines")), p))
+    stage("ingest", lambda p: write_ingest(classified_lines(spark, root, gather=True), p))
     lk = lookups.read_lookups(spark, f"{out}/lookups/tables")
     staged = read_stage(spark, stage_path(f"{out}/ingest"))
     stage("green", lambda p: ops.write_monthly_files(ops.enrich_green(staged, lk), f"{p}/trips"))

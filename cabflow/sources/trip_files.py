@@ -224,15 +224,16 @@ def line_kind() -> Column:
             .otherwise(F.lit("data")))
 
 
-def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True) -> DataFrame:
+def classify_lines(lines: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, strict: bool = True, gather: bool = False) -> DataFrame:
     """Tag each line as ``header``, ``blank`` or ``data`` and type the data lines.
 
-    Lines are gathered by file first, so a partitioned write of the result
-    opens few files per task; adaptive execution splits a file too large for
-    one task. The per-file table is joined back by path.
+    ``gather`` brings the lines of a file together first, so that a
+    partitioned write of the result opens few files per task; adaptive
+    execution splits a file too large for one task. Other jobs read the text
+    where it lies. The per-file table is joined back by path.
     """
-    gathered = lines.hint("rebalance", "path").withColumn("text", strip_cr(F.col("line")))
-    t = gathered.join(file_table(lines, layouts, strict), "path", "left")
+    gathered = lines.hint("rebalance", "path") if gather else lines
+    t = gathered.withColumn("text", strip_cr(F.col("line"))).join(file_table(lines, layouts, strict), "path", "left")
     parsed = parse_fields(t.withColumn("kind", line_kind()), layouts)
     return parsed.withColumn("reason", F.when(F.col("kind") == F.lit("data"), F.col("reason")))
 

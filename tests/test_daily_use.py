@@ -74,6 +74,6 @@ def test_the_period_is_in_utc_whatever_the_machine_says(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job", [warehouse.trip_file_rejects, warehouse.trip_file_audit])
-def test_small_and_large_inputs_get_one_plan(spark, job):
+def test_raw_text_is_read_where_it_lies(spark, job):
     plans = [job(spark, data_dir(s))._jdf.queryExecution().optimizedPlan().toString() for s in ("sf0.001", "sf0.1")]
-    assert all("RebalancePartitions" in p and "InMemoryRelation" not in p for p in plans)
+    assert all("RebalancePartitions" not in p and "InMemoryRelation" not in p for p in plans)
