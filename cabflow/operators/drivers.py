@@ -73,6 +73,27 @@ def top_drivers_by_area(events: DataFrame, k: int = 3, precision: int = 7) -> Da
     return r.select("area", "rank", "id_driver", "orders")
 
 
+def driver_shifts(events: DataFrame, pause_minutes: int = 60) -> DataFrame:
+    """Shifts of each driver: tours no more than ``pause_minutes`` apart, with their number and value.
+
+    Complete events with the same id are one tour, told by the one with the
+    smallest offset. Tours are first summed per driver and clock interval of
+    that length, within which no pause can be long enough to end a shift; so the window
+    that finds the pauses sees one row per interval, however busy the driver.
+    """
+    pause = pause_minutes * 60_000_000
+    tours = (complete_events(events).groupBy("id")
+             .agg(F.min(F.struct("offset", "id_driver", F.unix_micros("event_time").alias("at"), "tour_value")).alias("t")).select("t.*"))
+    busy = tours.groupBy("id_driver", F.floor(F.col("at") / F.lit(pause)).alias("interval")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("tours"), F.sum("tour_value").alias("earnings"))
+    in_order = Window.partitionBy("id_driver").orderBy("interval")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > pause, F.lit(True))
+    shifts = busy.withColumn("begins", begins.cast("int")).withColumn("shift", F.sum("begins").over(in_order))
+    return (shifts.groupBy("id_driver", "shift")
+            .agg(F.timestamp_micros(F.min("first")).alias("shift_start"), F.timestamp_micros(F.max("last")).alias("shift_end"),
+                 F.sum("tours").alias("tours"), F.sum("earnings").alias("earnings")).drop("shift"))
+
+
 def with_bounds(events: DataFrame, latest: int | None = None, lateness: str = "60 seconds", slice_size: str = "10 seconds") -> DataFrame:
     """Add ``bound``: the latest event time of all events before this one, less ``lateness``; NULL for the first.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.functions.geo import geohash_sql
-from cabflow.functions.messages import VALIDITY_RULES, decode_payments, has_all
+from cabflow.functions.messages import VALIDITY_RULES, complete_events, decode_payments, has_all
 from cabflow.operators import drivers as ops
 from cabflow.session import prepare, run_dir
 from cabflow.sources import topics
@@ -148,6 +148,20 @@ def top_drivers_by_area(spark: SparkSession, root: str, k: int = 3) -> DataFrame
     return ops.top_drivers_by_area(decode_payments(read_table(spark, root, "payment_events")), k)
 
 
+def driver_shifts(spark: SparkSession, root: str | DataFrame, pause_minutes: int = 60, out: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Work shifts of every driver with their tours and earnings; a pause longer than ``pause_minutes`` ends a shift.
+
+    Complete events are kept as they arrive, and shifts are drawn from all of
+    them. So a late tour can join two shifts, and a restart goes on with open ones.
+    """
+    prepare(spark)
+    base = out or run_dir(spark, "driver_shifts")
+    events = complete_events(_stream(spark, root, max_files_per_trigger)).select("offset", "id", "id_driver", "id_passenger", "event_time", "tour_value")
+    sinks.run_to_end(events, sinks.batch_append_sink(f"{base}/events"), f"{base}/checkpoint")
+    return ops.driver_shifts(sinks.read_batches(spark, f"{base}/events", events.schema), pause_minutes)
+
+
 RELAY_FIELDS = ["id", "event_date", "tour_value", "id_driver", "id_passenger", "location"]
 
 
@@ -376,4 +390,18 @@ SELECT area, CAST(rank AS INTEGER) AS rank, id_driver, orders FROM (
 WHERE rank <= 3
 """
 
+DRIVER_SHIFTS_SQL = f"""
+WITH tours AS (
+  SELECT * FROM ({PAYMENT_EVENT_DECODE_SQL}) WHERE {_COMPLETE}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset") = 1
+), paused AS (
+  SELECT *, COALESCE(event_time - lag(event_time) OVER (PARTITION BY id_driver ORDER BY event_time, id) > INTERVAL 60 MINUTE, TRUE) AS begins
+  FROM tours
+), shifts AS (
+  SELECT *, SUM(begins::INTEGER) OVER (PARTITION BY id_driver ORDER BY event_time, id) AS shift FROM paused
+)
+SELECT id_driver, MIN(event_time) AS shift_start, MAX(event_time) AS shift_end, COUNT(*) AS tours, SUM(tour_value) AS earnings
+FROM shifts GROUP BY id_driver, shift
+"""
+
 PAYMENT_TOPIC_REPLAY_SQL = 'SELECT "partition", "offset", publish_time, value FROM payment_events'

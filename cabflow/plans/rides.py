@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions import geo
 from cabflow.functions.messages import decode_pings
+from cabflow.operators import dispatch
 from cabflow.operators import rides as ops
 from cabflow.operators.hotspots import keyable_pings
 from cabflow.plans.hotspots import PING_DECODE_SQL
@@ -143,6 +145,21 @@ def live_supply_demand(spark: SparkSession, root: str, out: str | None = None, m
         _landed(spark, _ride_stream(spark, root, max_files_per_trigger), f"{base}/rides"))
 
 
+def nearest_vehicles(spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """For every ride that starts in the city, the nearest vehicle that reported its position in the ten minutes before.
+
+    Pings and ride events are kept as they arrive, each once, and a restart
+    reads only new ones. A late event is therefore used like any other.
+    """
+    prepare(spark)
+    base = out or run_dir(spark, "nearest_vehicles")
+    pings = keyable_pings(decode_pings(stream_table(spark, root, "vehicle_pings", max_files_per_trigger)))
+    seen = _landed(spark, pings.select("vehicle_id", "ping_time", "longitude", "latitude"), f"{base}/pings")
+    rides = ops.completed_rides(_landed(spark, _ride_stream(spark, root, max_files_per_trigger), f"{base}/rides"))
+    started = rides.where(geo.in_city(F.col("start_lon"), F.col("start_lat")))
+    return dispatch.nearest_vehicles(started, seen, run_dir(spark, "nearest_vehicles_search"))
+
+
 RIDE_PARSE_SQL = r"""
 SELECT source, line, f,
        TRY_CAST(f[1] AS BIGINT) AS ride_id,
@@ -224,3 +241,23 @@ FROM (SELECT ping_time AS t, longitude, latitude, vehicle_id, NULL AS ride_id FR
 WHERE longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0
 GROUP BY 1, 2, 3
 """
+
+NEAREST_VEHICLES_SQL = f"""
+WITH r AS (
+  SELECT ride_id, start_time, start_lon, start_lat FROM ({COMPLETED_RIDES_SQL})
+  WHERE start_lon BETWEEN -74.05 AND -73.7 AND start_lat BETWEEN 40.5 AND 41.0
+), p AS (
+  SELECT DISTINCT vehicle_id, ping_time, longitude, latitude FROM ({PING_DECODE_SQL})
+  WHERE vehicle_id IS NOT NULL AND longitude BETWEEN -74.05 AND -73.7 AND latitude BETWEEN 40.5 AND 41.0
+), latest AS (
+  SELECT r.*, vehicle_id, ping_time, longitude, latitude
+  FROM r JOIN p ON ping_time BETWEEN start_time - INTERVAL 10 MINUTE AND start_time
+  QUALIFY row_number() OVER (PARTITION BY ride_id, vehicle_id ORDER BY ping_time DESC, longitude, latitude) = 1
+), nearest AS (
+  SELECT *, 2 * 6371000.0 * asin(sqrt(pow(sin(radians(latitude - start_lat) / 2), 2)
+              + cos(radians(start_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - start_lon) / 2), 2))) AS distance_m
+  FROM latest
+  QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY distance_m, vehicle_id) = 1
+)
+SELECT r.ride_id, r.start_time, vehicle_id, ping_time, distance_m FROM r LEFT JOIN nearest USING (ride_id)
+"""
