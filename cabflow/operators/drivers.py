@@ -56,6 +56,21 @@ def latest_top_driver(window_counts: DataFrame) -> DataFrame:
             .select("window_start", "window_end", "id_driver", "trip_count"))
 
 
+def area_orders(events: DataFrame, precision: int = 7) -> DataFrame:
+    """Geo-tagged complete events per geohash area and driver."""
+    e = complete_events(events).where(
+        (F.size("location") == 2) & F.col("location")[0].isNotNull() & F.col("location")[1].isNotNull())
+    e = e.withColumns({"_lat": F.col("location")[1], "_lon": F.col("location")[0]})
+    e = geo.with_geohash(e, "_lat", "_lon", "area", precision).drop("_lat", "_lon")
+    return e.groupBy("area", "id_driver").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def area_leaders(orders: DataFrame, k: int = 3) -> DataFrame:
+    """The k drivers with the most orders in each area, ranked from 1; other columns are kept."""
+    w = Window.partitionBy("area").orderBy(F.desc("orders"), F.asc("id_driver"))
+    return orders.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
 def top_drivers_by_area(events: DataFrame, k: int = 3, precision: int = 7) -> DataFrame:
     """The k drivers with the most geo-tagged complete events per geohash area.
 
@@ -63,14 +78,7 @@ def top_drivers_by_area(events: DataFrame, k: int = 3, precision: int = 7) -> Da
     sees one row per driver of an area and Spark limits each area to k rows
     before the shuffle.
     """
-    e = complete_events(events).where(
-        (F.size("location") == 2) & F.col("location")[0].isNotNull() & F.col("location")[1].isNotNull())
-    e = e.withColumns({"_lat": F.col("location")[1], "_lon": F.col("location")[0]})
-    e = geo.with_geohash(e, "_lat", "_lon", "area", precision).drop("_lat", "_lon")
-    c = e.groupBy("area", "id_driver").agg(F.count(F.lit(1)).alias("orders"))
-    w = Window.partitionBy("area").orderBy(F.desc("orders"), F.asc("id_driver"))
-    r = c.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return r.select("area", "rank", "id_driver", "orders")
+    return area_leaders(area_orders(events, precision), k).select("area", "rank", "id_driver", "orders")
 
 
 def driver_shifts(events: DataFrame, pause_minutes: int = 60) -> DataFrame:
