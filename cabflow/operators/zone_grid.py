@@ -50,7 +50,8 @@ def all_cells(known: DataFrame) -> DataFrame:
     last = F.lit(geo.GRID_COLUMNS - 1)
     reach = F.coalesce(F.ceil(F.sqrt(F.floor(F.col("near") / F.lit(ZONE_IDS)))).cast("int"), last)
     around = F.sequence(F.greatest(F.col("x") - reach, F.lit(0)), F.least(F.col("x") + reach, last))
-    asked = in_column.select(F.col("x").alias("of"), "y", F.explode(around).alias("x"))
+    # a fixed number of partitions: few rows that grow into many would else share one task
+    asked = in_column.repartition(32, "x", "y").select(F.col("x").alias("of"), "y", F.explode(around).alias("x"))
     nearest = (asked.join(in_column.where("near is not null"), ["x", "y"]).groupBy(F.col("of").alias("x"), "y")
                .agg(F.min(F.col("near") + _ranked(F.col("x") - F.col("of"), F.lit(0))).alias("near")))
     return nearest.select("x", "y", (F.col("near") % ZONE_IDS).cast("int").alias("zone"))
