@@ -216,6 +216,16 @@ def test_payment_jobs_take_a_stream_of_messages(spark):
     assert got.collect() == payments.driver_trip_counts(spark, root).collect()
 
 
+def test_console_gets_only_the_first_rows_of_each_batch(spark, scratch, capsys):
+    _, chunks = _split_payments(spark, scratch, 2)
+    for chunk in chunks:
+        chunk.coalesce(1).write.mode("append").parquet(f"{scratch}/tables/payment_events.parquet")
+    got = payments.payment_event_decode(spark, f"{scratch}/tables", out=f"{scratch}/run", max_files_per_trigger=1)
+    assert got.count() == sum(c.count() for c in chunks)
+    shown = capsys.readouterr().out
+    assert "Batch: 0" in shown and "Batch: 1" in shown and shown.count("only showing top 5 rows") == 2
+
+
 def test_every_batch_of_messages_is_profiled(spark):
     root = data_dir("sf0.001")
     report = payments.payment_event_profile(spark, root).collect()
