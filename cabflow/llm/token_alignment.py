@@ -38,6 +38,8 @@ CHARS_AT_ONCE = 1 << 18
 KNOWN_CHARS = 2_000_000
 #: Pairs of ids, one for each document that has them, after which a chunk of documents is closed.
 CHUNK_PAIRS = 1 << 19
+#: Chunks in a file. A task that reads a file holds all of them, however many documents it was written from.
+CHUNKS_PER_FILE = 4
 #: A pair of ids is one number: the first tokenizer's id times this, plus the second one's.
 SHIFT = 20
 
@@ -392,33 +394,32 @@ def alignment_report(docs: DataFrame, tokenizers: Tokenizers, folder: str | None
     are joined with the corpus-wide counts, and a chunk holds a bounded number of them beside its last document.
     """
     folder = folder or run_dir(docs.sparkSession, "token_alignment")
-    chunks = stored(_chunks(docs, tokenizers), f"{folder}/chunks")
+    chunks = stored(_chunks(docs, tokenizers), f"{folder}/chunks", CHUNKS_PER_FILE)
     counts = stored(pair_counts(chunks), f"{folder}/counts")
     counted = (chunks.select("chunk", F.posexplode("pairs").alias("place", "pair")).join(counts, "pair")
                .groupBy("chunk").agg(F.collect_list(F.struct("place", "count", "best")).alias("counts")))
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                ends = np.cumsum(row["n_pairs"].values.to_numpy())
-                times = np.frombuffer(row["times"].as_buffer(), "<i8")
-                sums = np.zeros((2, len(ends)), "i8")
-                if len(times):
-                    place, count, best = (row["counts"].values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                    in_order = np.zeros((2, len(place)), "i8")
-                    in_order[:, place] = best, count
-                    # one more entry, so that documents without links at the end have a place to start from
-                    each = np.zeros((2, len(times) + 1), "i8")
-                    each[:, :-1] = in_order[:, np.frombuffer(row["pair_of"].as_buffer(), "<i4")] * times
-                    upto = np.concatenate([np.zeros((2, 1), "i8"), np.cumsum(each, 1)], 1)
-                    sums = upto[:, ends] - upto[:, np.concatenate([[0], ends[:-1]])]
-                yield pa.RecordBatch.from_arrays(
-                    [row[c].values for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
-                    + [pa.array(sums[0]), pa.array(sums[1]), row["hashes"].values],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return chunks.drop("pairs", "docs").join(counted, "chunk", "left").mapInArrow(report, REPORT_SCHEMA)
+    def report(chunk: pa.Table) -> pa.Table:
+        row = {name: chunk.column(name)[0] for name in chunk.column_names}
+        ends = np.cumsum(row["n_pairs"].values.to_numpy())
+        times = np.frombuffer(row["times"].as_buffer(), "<i8")
+        sums = np.zeros((2, len(ends)), "i8")
+        if len(times):
+            place, count, best = (row["counts"].values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            in_order = np.zeros((2, len(place)), "i8")
+            in_order[:, place] = best, count
+            # one more entry, so that documents without links at the end have a place to start from
+            each = np.zeros((2, len(times) + 1), "i8")
+            each[:, :-1] = in_order[:, np.frombuffer(row["pair_of"].as_buffer(), "<i4")] * times
+            upto = np.concatenate([np.zeros((2, 1), "i8"), np.cumsum(each, 1)], 1)
+            sums = upto[:, ends] - upto[:, np.concatenate([[0], ends[:-1]])]
+        return pa.Table.from_arrays(
+            [row[c].values for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
+            + [pa.array(sums[0]), pa.array(sums[1]), row["hashes"].values],
+            ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+
+    # by chunk, so that a worker holds one at a time
+    return chunks.drop("pairs", "docs").join(counted, "chunk", "left").groupBy("chunk").applyInArrow(report, REPORT_SCHEMA)
 
 
 def aligned_documents(spark: SparkSession, tables_root: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:

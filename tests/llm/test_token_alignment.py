@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -114,3 +115,12 @@ def test_all_documents(spark, tokenizers, scale):
 
 def test_empty_table(spark, tokenizers):
     assert ta.alignment_report(spark.createDataFrame([], "doc_id long, text string"), tokenizers).collect() == []
+
+
+def test_no_file_holds_many_chunks(spark, tokenizers, scratch, monkeypatch):
+    docs = spark.range(0, 60, 1, 1).selectExpr("id AS doc_id", "concat_ws(' ', 'Number', id, 'and', id * id) AS text")
+    want = sorted(map(tuple, ta.alignment_report(docs, tokenizers).collect()))
+    monkeypatch.setattr(ta, "CHUNK_PAIRS", 20)
+    assert sorted(map(tuple, ta.alignment_report(docs, tokenizers, scratch).collect())) == want
+    per_file = [r["count"] for r in spark.read.parquet(f"{scratch}/chunks").groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) > 10 and max(per_file) <= ta.CHUNKS_PER_FILE
