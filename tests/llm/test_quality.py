@@ -47,6 +47,24 @@ def test_small_model_and_odd_rows(spark):
     assert quality.with_quality(docs.where("false"), nothing).collect() == []
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    # invented texts: calm prose is preferred, shouted lines are not; there are few of these
+    texts = [["A quiet line of prose, and another. ", "BUY!! NOW!! CHEAP!! "][i % 10 == 0] * (1 + i % 5) + f"{i * i}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.range(600).selectExpr("id AS doc_id", "int(id % 10 != 0) AS quality")
+    x = np.array([quality.describe(t) for t in texts])
+    bad = np.arange(600) % 10 == 0
+    whole, one_group = quality.fit(x[~bad], x[bad], 0.1), quality.fit_quality(docs, labels)
+    assert np.allclose(whole.weights, one_group.weights, atol=1e-2) and np.isclose(whole.threshold, one_group.threshold, atol=1e-2)
+    monkeypatch.setattr(quality, "GROUP", 50)
+    monkeypatch.setattr(quality, "RARER", 20)
+    seen = []
+    monkeypatch.setattr(quality, "fit_weights", lambda total: seen.append(total(lambda wins: np.full((1, quality.N_FEATURES), len(wins)))) or whole.weights)
+    many_groups = quality.fit_quality(docs, labels)
+    assert seen[0][0, 0] >= 540 * quality.RIVALS
+    assert np.isclose(many_groups.threshold, whole.threshold, atol=1e-4) and np.isclose(many_groups.spread, whole.spread, atol=1e-4)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_held_out_labels(spark, scale):
     root = data_dir(scale)
