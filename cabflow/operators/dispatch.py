@@ -11,9 +11,9 @@ from cabflow.functions import geo
 from cabflow.sources.tables import stored
 
 EARTH_RADIUS_M = 6_371_000.0
-# Cells searched around a ride, as multiples of a city grid cell; nine of the last ones cover the whole city box.
-SEARCH_SIZES = (4, 32, 512)
-# A grid cell is at least this wide everywhere in the city box; every vehicle nearer than it lies in the ride's cell or one beside it.
+# Searches in turn: the width of a cell in city grid cells, and how many cells are searched along each axis.
+SEARCHES = ((8, 1), (16, 2), (128, 2))
+# A grid cell is at least this wide everywhere in the city box.
 CELL_REACH_M = 115.0
 
 
@@ -44,17 +44,29 @@ def standing_vehicles(pings: DataFrame, minutes: int = 10) -> DataFrame:
     return held.select("vehicle_id", "since", F.least("next", F.col("since") + span + 1).alias("until"), "place.longitude", "place.latitude")
 
 
-def _cells(df: DataFrame, size: int) -> DataFrame:
-    return df.withColumns({"x": F.floor(geo.grid_x(F.col("longitude")) / F.lit(size)), "y": F.floor(geo.grid_y(F.col("latitude")) / F.lit(size))})
+def _position(size: int) -> dict[str, Column]:
+    """Column and row of a place in cells of ``size`` city grid cells, with fractions."""
+    return {"x": (F.lit(geo.CITY_WEST) - F.abs("longitude")) / F.lit(geo.CELL_WIDTH * size),
+            "y": (F.lit(geo.CITY_NORTH) - F.col("latitude")) / F.lit(geo.CELL_HEIGHT * size)}
+
+
+def _searched(at: Column, across: int) -> tuple[Column, Column]:
+    """The cells searched along one axis, and how far away the nearest place outside them is, in cells."""
+    own, within = F.floor(at), at - F.floor(at)
+    if across == 1:
+        return F.array(own), F.least(within, 1 - within)
+    return F.array(own, own + F.when(within < 0.5, -1).otherwise(1)), F.greatest(within, 1 - within)
 
 
 def nearest_vehicles(rides: DataFrame, pings: DataFrame, folder: str, minutes: int = 10) -> DataFrame:
     """For each ride ``(ride_id, start_time, start_lon, start_lat)`` the nearest vehicle that reported within ``minutes``.
 
-    Only positions inside the city count. A ride is compared with the vehicles
-    in the cells around it. If none of them is near enough to rule out all
-    others, larger cells are searched, up to the whole city, so the result is exact while
-    most rides meet few vehicles. ``folder`` is a new one for what the searches share.
+    Only positions inside the city count. A ride is first compared with the
+    vehicles in its own cell. If none of them is near enough to rule out all
+    others, the cells at its nearest corner are searched, then larger ones and
+    in the end the whole city, so the result is exact while most rides go to
+    one cell and meet few vehicles. ``folder`` is a new one for what the
+    searches share.
     """
     span = minutes * 60_000_000
     inside = pings.where(geo.in_city(F.col("longitude"), F.col("latitude")))
@@ -63,17 +75,21 @@ def nearest_vehicles(rides: DataFrame, pings: DataFrame, folder: str, minutes: i
     at = F.unix_micros("start_time")
     left = stored(rides.select("ride_id", "start_time", F.col("start_lon").alias("longitude"), F.col("start_lat").alias("latitude")), f"{folder}/rides")
     found = []
-    for size in SEARCH_SIZES:
-        near = _cells(left, size).withColumns({"at": at, "slice": F.floor(at / F.lit(span))})
-        for axis in ("x", "y"):
-            near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
-        v = _cells(vehicles, size).withColumnsRenamed({"longitude": "v_lon", "latitude": "v_lat"})
+    for size, across in (*SEARCHES, (0, 0)):
+        near, v, keys, sure = left.withColumns({"at": at, "slice": F.floor(at / F.lit(span))}), vehicles, ["slice"], F.lit(True)
+        if size:
+            axes = {axis: _searched(place, across) for axis, place in _position(size).items()}
+            for axis, (cells, _) in axes.items():
+                near = near.withColumn(axis, F.explode(cells))
+            v = v.withColumns({axis: F.floor(place) for axis, place in _position(size).items()})
+            keys += axes
+            reach = F.least(*[outside for _, outside in axes.values()]) * F.lit(CELL_REACH_M * size)
+            sure = F.coalesce(F.col("best.distance_m") < reach, F.lit(False))
+        v = v.withColumnsRenamed({"longitude": "v_lon", "latitude": "v_lat"})
         metres = great_circle_m(F.col("longitude"), F.col("latitude"), F.col("v_lon"), F.col("v_lat"))
-        best = (near.join(v, ["slice", "x", "y"]).where("since <= at and at < until").groupBy("ride_id")
+        best = (near.join(v, keys).where("since <= at and at < until").groupBy("ride_id")
                 .agg(F.min(F.struct(metres.alias("distance_m"), "vehicle_id", "since")).alias("best")))
-        last = size == SEARCH_SIZES[-1]
-        sure = F.lit(True) if last else F.coalesce(F.col("best.distance_m") < CELL_REACH_M * size, F.lit(False))
-        searched = stored(left.join(best, "ride_id", "left").withColumn("sure", sure), f"{folder}/within_{size}")
+        searched = stored(left.join(best, "ride_id", "left").withColumn("sure", sure), f"{folder}/within_{size or 'city'}")
         found.append(searched.where("sure"))
         left = searched.where("not sure").drop("best", "sure")
     return reduce(DataFrame.unionByName, found).select(

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from cabflow.operators import dispatch
 from cabflow.plans import area_leaders, payments, rides
 
@@ -35,6 +37,22 @@ def test_ties_go_to_the_smallest_vehicle_id(spark, scratch):
     assert r[1].vehicle_id == "B"
 
 
+def test_most_rides_are_settled_in_their_own_cell(spark, scratch):
+    # made-up places, many in a small part of the city and some far off
+    def places(n, seed):
+        near = spark.range(n).selectExpr("id", f"-73.99 + 0.03 * rand({seed}) AS lon", f"40.74 + 0.03 * rand({seed + 1}) AS lat")
+        far = spark.range(n, n + n // 20).selectExpr("id", f"-74.05 + 0.35 * rand({seed + 2}) AS lon", f"40.5 + 0.5 * rand({seed + 3}) AS lat")
+        return near.union(far).localCheckpoint()
+
+    rides = places(400, 1).selectExpr("id AS ride_id", "timestamp'2019-06-03 12:00:00' AS start_time", "lon AS start_lon", "lat AS start_lat")
+    pings = places(2000, 5).selectExpr("string(id) AS vehicle_id", "timestamp'2019-06-03 11:55:00' AS ping_time", "lon AS longitude", "lat AS latitude")
+    got = {r.ride_id: (r.vehicle_id, r.distance_m) for r in dispatch.nearest_vehicles(rides, pings, f"{scratch}/search").collect()}
+    metres = dispatch.great_circle_m(*map(F.col, ("start_lon", "start_lat", "longitude", "latitude")))
+    want = rides.crossJoin(pings).groupBy("ride_id").agg(F.min(F.struct(metres.alias("m"), "vehicle_id")).alias("best"))
+    assert got == {r.ride_id: (r.best.vehicle_id, r.best.m) for r in want.collect()}
+    assert spark.read.parquet(f"{scratch}/search/within_8").where("sure").count() > 250
+
+
 def write_part(spark, root, table, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
 
