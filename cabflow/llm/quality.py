@@ -138,9 +138,9 @@ def _described_groups(docs: DataFrame, labels: DataFrame, totals: dict[int, int]
     rarer = min(totals, key=totals.get)
     copies = min(n_groups, -(-RARER * n_groups // totals[rarer]))
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: describe(t).astype("f4"))
+        return texts.map(describe)
 
     def gather(group: pa.Table) -> pa.Table:
         x = group["x"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
@@ -160,7 +160,7 @@ def _described_groups(docs: DataFrame, labels: DataFrame, totals: dict[int, int]
 def _read_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for x, quality, own in zip(*(batch.column(name) for name in ("x", "quality", "own"))):
-            yield (np.frombuffer(x.as_buffer(), "f4").reshape(-1, N_FEATURES).astype("f8"),
+            yield (np.frombuffer(x.as_buffer(), "f8").reshape(-1, N_FEATURES),
                    np.frombuffer(quality.as_buffer(), "u1") == 1, np.frombuffer(own.as_buffer(), "u1") == 1)
 
 
