@@ -12,7 +12,7 @@ from cabflow.sources.tables import stored
 
 EARTH_RADIUS_M = 6_371_000.0
 # Searches in turn: the width of a cell in city grid cells, and how many cells are searched along each axis.
-SEARCHES = ((8, 1), (16, 2), (128, 2))
+SEARCHES = ((8, 1), (8, 2), (64, 2))
 # A grid cell is at least this wide everywhere in the city box.
 CELL_REACH_M = 115.0
 
@@ -89,7 +89,7 @@ def nearest_vehicles(rides: DataFrame, pings: DataFrame, folder: str, minutes: i
         metres = great_circle_m(F.col("longitude"), F.col("latitude"), F.col("v_lon"), F.col("v_lat"))
         best = (near.join(v, keys).where("since <= at and at < until").groupBy("ride_id")
                 .agg(F.min(F.struct(metres.alias("distance_m"), "vehicle_id", "since")).alias("best")))
-        searched = stored(left.join(best, "ride_id", "left").withColumn("sure", sure), f"{folder}/within_{size or 'city'}")
+        searched = stored(left.join(best, "ride_id", "left").withColumn("sure", sure), f"{folder}/within_{size}x{across}")
         found.append(searched.where("sure"))
         left = searched.where("not sure").drop("best", "sure")
     return reduce(DataFrame.unionByName, found).select(

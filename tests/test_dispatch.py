@@ -50,7 +50,7 @@ def test_most_rides_are_settled_in_their_own_cell(spark, scratch):
     metres = dispatch.great_circle_m(*map(F.col, ("start_lon", "start_lat", "longitude", "latitude")))
     want = rides.crossJoin(pings).groupBy("ride_id").agg(F.min(F.struct(metres.alias("m"), "vehicle_id")).alias("best"))
     assert got == {r.ride_id: (r.best.vehicle_id, r.best.m) for r in want.collect()}
-    assert spark.read.parquet(f"{scratch}/search/within_8").where("sure").count() > 250
+    assert spark.read.parquet(f"{scratch}/search/within_8x1").where("sure").count() > 250
 
 
 def write_part(spark, root, table, rows, schema):
