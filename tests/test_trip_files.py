@@ -79,6 +79,12 @@ def test_rejects_carry_reasons_and_unchanged_text(lines):
     assert rej[5].line == LINES[4][2]
 
 
+def test_a_line_is_split_once_for_all_its_columns(spark):
+    rows = spark.createDataFrame([("1,2", 0)], "text string, layout_id int")
+    plan = trip_files.parse_fields(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_audit_counts_every_kind_of_line(lines):
     a = {r.path: r for r in trip_files.audit(trip_files.classify_lines(lines)).collect()}[GREEN_13]
     assert (a.expected_fields, a.lines, a.header_lines, a.blank_lines, a.data_lines) == (22, 8, 2, 1, 5)
